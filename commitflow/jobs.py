@@ -2,38 +2,765 @@
 
 Every job reads the tables it needs with their declared schemas, runs the operators and
 returns the result DataFrame without collecting it.  Parameters default to the values a
-routine run uses and can be passed as keyword arguments.
+routine run uses and can be passed as keyword arguments.  Jobs that write files (the
+export, the table loader, incremental state) write into ``out_dir``; when none is given
+they take a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import os
+import re
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from commitflow.functions.columns import is_sha1_oid
+from commitflow.operators import checkpoints as cp
+from commitflow.operators import enrich as en
+from commitflow.operators import graph, lines, refs as refops, rotation, trees
+from commitflow.operators.records import (
+    commit_records,
+    file_record_struct,
+    json_line,
+    local_timestamps as local_timestamps_op,
+    record_struct,
+    repository_names as repository_names_op,
+    split_messages as split_messages_op,
+    validate_repositories as validate_repositories_op,
+)
+from commitflow.plans import extract, reports
+from commitflow.session import checkpoint_frame, fresh_output_dir
+from commitflow.sources.jsonl import run_stamp, write_jsonl
+from commitflow.sources.tables import SCHEMAS, HistoryTables, read_table
+
+COMMIT_RECORD_COLUMNS = [
+    "subject",
+    "body",
+    "author_name",
+    "author_email",
+    "author_ts",
+    "committer_name",
+    "committer_email",
+    "committer_ts",
+    "parents",
+    "repo_name",
+    "repo_url",
+]
+DEFAULT_FIELDS = {"branch": "develop", "run_id": 1234, "is_backfill": False, "notes": None}
+
+
+def _tables(spark, tables_dir) -> HistoryTables:
+    return HistoryTables(spark, tables_dir)
+
+
+# Projections and scalar functions ------------------------------------------------------
+
+
+def split_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subject (first line, untrimmed) and trimmed body of every commit message."""
+    return split_messages_op(_tables(spark, tables_dir).commits)
+
+
+def local_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Author and committer instants as ISO-8601 wall time in their own offsets."""
+    return local_timestamps_op(_tables(spark, tables_dir).commits)
+
+
+def repository_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display name and URL of every repository, overrides applied."""
+    t = _tables(spark, tables_dir)
+    return repository_names_op(t.repos, t.repo_labels)
+
+
+def validate_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories whose object format is not sha1, with the effective format."""
+    return validate_repositories_op(_tables(spark, tables_dir).repos)
+
+
+def commit_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every commit projected into its output record."""
+    t = _tables(spark, tables_dir)
+    rec = commit_records(t.commits, repository_names_op(t.repos, t.repo_labels))
+    return rec.select("repo_id", "oid", *COMMIT_RECORD_COLUMNS)
+
+
+def record_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every commit record serialized as one compact JSON line."""
+    rec = commit_records_job(spark, tables_dir)
+    return rec.select("repo_id", "oid", json_line(record_struct()).alias("line"))
+
+
+def oid_shape_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object ids that are not 40 lower-case hex digits in refs, checkpoints and the push log."""
+    t = _tables(spark, tables_dir)
+    parts = [
+        t.raw("refs").select(F.lit("refs.target_oid").alias("source"), "repo_id", F.col("target_oid").alias("value")),
+        t.checkpoints.select(F.lit("checkpoints.tip_oid").alias("source"), "repo_id", F.col("tip_oid").alias("value")),
+        t.raw("ref_updates").select(F.lit("ref_updates.old_oid").alias("source"), "repo_id", F.col("old_oid").alias("value")),
+        t.raw("ref_updates").select(F.lit("ref_updates.new_oid").alias("source"), "repo_id", F.col("new_oid").alias("value")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.filter(~is_sha1_oid("value")).distinct()
+
+
+def since_date_filter(spark: SparkSession, tables_dir: str, since: str = "2024-01-01T00:00:00Z") -> DataFrame:
+    """Commits whose committer instant is strictly after ``since`` (milliseconds)."""
+    c = _tables(spark, tables_dir).commits
+    since_ms = _epoch_ms(since)
+    return c.filter(F.col("committer.epoch_s") * 1000 > F.lit(since_ms)).select(
+        "repo_id", "oid", F.col("committer.epoch_s").alias("committer_epoch_s")
+    )
+
+
+def _epoch_ms(instant: str) -> int:
+    t = datetime.fromisoformat(instant.replace("Z", "+00:00"))
+    return int(round(t.timestamp() * 1000))
+
+
+def output_file_names(
+    spark: SparkSession, tables_dir: str, run_ts: str = "2024-01-15T09:05:00Z", n: int = 3, prefix: str | None = None
+) -> DataFrame:
+    """The first ``n`` export file names of every repository."""
+    t = _tables(spark, tables_dir)
+    names = repository_names_op(t.repos, t.repo_labels, overrides=False)
+    p = F.lit(prefix) if prefix else F.col("repo_name")
+    seqs = names.select("repo_id", p.alias("prefix"), F.explode(F.sequence(F.lit(1), F.lit(n))).alias("seq"))
+    return seqs.select(
+        "repo_id", F.col("seq").cast("int"), F.format_string("%s-%s-%06d.jsonl", "prefix", F.lit(run_stamp(run_ts)), "seq").alias("name")
+    )
+
+
+# Refs ---------------------------------------------------------------------------------------
+
+
+def resolve_requested_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requested ref resolved to its head commit and classified."""
+    t = _tables(spark, tables_dir)
+    return refops.resolve_refs(t.requests, t.refs, t.tags, t.commits)
+
+
+def peel_tag_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tag ref mapped to the commit it finally points at."""
+    t = _tables(spark, tables_dir)
+    return refops.peel_tag_refs(t.refs, t.tags, t.commits)
+
+
+def dangling_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refs whose targets are missing or lead to no commit."""
+    t = _tables(spark, tables_dir)
+    return refops.dangling_refs(t.refs, t.tags, t.commits, t.tree_entries)
+
+
+# Graph --------------------------------------------------------------------------------------
+
+
+def _resolved(t: HistoryTables) -> DataFrame:
+    return refops.resolve_refs(t.requests, t.refs, t.tags, t.commits)
+
+
+def ancestor_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R(head) of every resolved request, with least depth and missing-parent flags."""
+    t = _tables(spark, tables_dir)
+    heads = _resolved(t).filter("resolved").select(
+        "repo_id", F.col("ref_order").cast("long").alias("key"), F.col("head_oid").alias("oid")
+    )
+    reach = graph.reachable(t.commits, heads)
+    miss = graph.missing_parents(t.commits).select("repo_id", "oid").distinct().withColumn("missing", F.lit(True))
+    return reach.join(miss, ["repo_id", "oid"], "left").select(
+        "repo_id",
+        F.col("key").cast("int").alias("ref_order"),
+        "oid",
+        "depth",
+        F.coalesce("missing", F.lit(False)).alias("missing"),
+    )
+
+
+def dedupe_across_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Union of request closures with shared history once, under the first request."""
+    t = _tables(spark, tables_dir)
+    resolved = _resolved(t)
+    heads = resolved.filter("resolved").select(
+        "repo_id", F.col("ref_order").cast("long").alias("key"), F.col("head_oid").alias("oid")
+    )
+    reach = graph.reachable(t.commits, heads)
+    g = reach.groupBy("repo_id", "oid").agg(
+        F.min("key").cast("int").alias("ref_order"), F.countDistinct("key").cast("int").alias("shared")
+    )
+    return g.join(resolved.select("repo_id", "ref_order", "ref"), ["repo_id", "ref_order"]).select(
+        "repo_id", "oid", "ref_order", "ref", "shared"
+    )
 
-from commitflow.operators.records import commit_records, repository_names
-from commitflow.plans import extract
-from commitflow.sources.tables import HistoryTables
+
+def _incremental(t: HistoryTables, missing_state: str = "error") -> extract.IncrementalRun:
+    return extract.incremental_selection(t.repos, t.requests, t.refs, t.tags, t.commits, t.checkpoints, missing_state)
+
+
+def validate_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first state violation of every repository whose checkpoints are invalid."""
+    t = _tables(spark, tables_dir)
+    return cp.validate_checkpoints(t.checkpoints, t.repos)
+
+
+def new_branch_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge base of all checkpointed branch tips per repository."""
+    t = _tables(spark, tables_dir)
+    return cp.new_branch_boundaries(t.checkpoints, t.commits)
+
+
+def extraction_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exclusion boundary of every resolved request of repositories with valid state."""
+    t = _tables(spark, tables_dir)
+    return cp.extraction_boundaries(_resolved(t), t.checkpoints, t.repos, t.commits)
+
+
+def repair_stale_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boundaries whose commit or history is missing."""
+    t = _tables(spark, tables_dir)
+    b = cp.extraction_boundaries(_resolved(t), t.checkpoints, t.repos, t.commits)
+    return cp.repair_stale_boundaries(b, t.commits)
+
+
+def commit_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R(head) minus R(boundary) per request, boundaries repaired."""
+    t = _tables(spark, tables_dir)
+    b = cp.extraction_boundaries(_resolved(t), t.checkpoints, t.repos, t.commits)
+    b = cp.apply_repairs(b, cp.repair_stale_boundaries(b, t.commits))
+    heads = b.select("repo_id", (F.col("ref_order").cast("long") * 2).alias("key"), F.col("head_oid").alias("oid"))
+    excl = b.filter(F.col("exclude_oid").isNotNull()).select(
+        "repo_id", (F.col("ref_order").cast("long") * 2 + 1).alias("key"), F.col("exclude_oid").alias("oid")
+    )
+    reach = graph.reachable(t.commits, heads.unionByName(excl)).select(
+        "repo_id", F.floor(F.col("key") / 2).cast("int").alias("ref_order"), "oid", (F.col("key") % 2).alias("side")
+    )
+    return (
+        reach.filter(F.col("side") == 0)
+        .drop("side")
+        .join(reach.filter(F.col("side") == 1).drop("side"), ["repo_id", "ref_order", "oid"], "left_anti")
+    )
+
+
+def merge_base_of_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge base, ahead and behind of every branch against the main branch."""
+    t = _tables(spark, tables_dir)
+    return reports.merge_base_of_branches(t.refs, t.commits)
+
+
+def reachable_counts_per_ref(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History size, merges and roots of every ref that peels to a commit."""
+    t = _tables(spark, tables_dir)
+    return reports.reachable_counts_per_ref(refops.peeled_ref_tips(t.refs, t.tags, t.commits), t.commits)
+
+
+def unreachable_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits no ref reaches."""
+    t = _tables(spark, tables_dir)
+    return reports.unreachable_commits(refops.peeled_ref_tips(t.refs, t.tags, t.commits), t.commits)
+
+
+def fork_shared_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits present in more than one repository."""
+    return reports.fork_shared_history(_tables(spark, tables_dir).commits)
+
+
+def clock_skew_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits whose committer time is earlier than a parent's."""
+    return reports.clock_skew_commits(_tables(spark, tables_dir).commits)
+
+
+# Extraction at commit grain -----------------------------------------------------------------
+
+
+def _records_of(t: HistoryTables, selected: DataFrame) -> DataFrame:
+    base = t.commits.join(selected, ["repo_id", "oid"])
+    return commit_records(base, repository_names_op(t.repos, t.repo_labels))
 
 
 def snapshot_extract_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full extraction at commit grain: every commit reachable from the requested refs, once."""
-    t = HistoryTables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
+    sel = extract.snapshot_selection(t.repos, t.requests, t.refs, t.tags, t.commits)
+    return _records_of(t, sel.commits).select("repo_id", "ref_order", "oid", *COMMIT_RECORD_COLUMNS)
+
+
+def since_ref_extract_commits(spark: SparkSession, tables_dir: str, since_ref: str = "origin/main") -> DataFrame:
+    """Snapshot extraction bounded by one since-ref applied to every request."""
+    t = _tables(spark, tables_dir)
+    sel = extract.since_ref_selection(t.repos, t.requests, t.refs, t.tags, t.commits, since_ref)
+    return _records_of(t, sel.commits).select(
+        "repo_id", "ref_order", "oid", "subject", "body", "committer_ts", "parents", "repo_name"
+    )
+
+
+def since_date_extract_commits(spark: SparkSession, tables_dir: str, since: str = "2024-01-01T00:00:00Z") -> DataFrame:
+    """Snapshot extraction keeping commits strictly after ``since``, over full reachability."""
+    t = _tables(spark, tables_dir)
+    sel = extract.snapshot_selection(t.repos, t.requests, t.refs, t.tags, t.commits)
+    rec = _records_of(t, sel.commits)
+    epochs = t.commits.select("repo_id", "oid", F.col("committer.epoch_s").alias("_epoch"))
+    rec = rec.join(epochs, ["repo_id", "oid"]).filter(F.col("_epoch") * 1000 > F.lit(_epoch_ms(since)))
+    return rec.select("repo_id", "ref_order", "oid", "subject", "committer_ts", "parents", "repo_name")
+
+
+def extract_all_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every local branch's history, once, under the first branch in name order."""
+    t = _tables(spark, tables_dir)
+    sel = extract.all_branches_selection(t.refs, t.commits)
+    rec = _records_of(t, sel)
+    return rec.select("repo_id", "oid", "branch", "subject", "committer_ts", "incomplete")
+
+
+def ref_major_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot records numbered so each requested ref's records precede the next ref's."""
+    t = _tables(spark, tables_dir)
     sel = extract.snapshot_selection(t.repos, t.requests, t.refs, t.tags, t.commits)
-    base = t.commits.join(sel.commits, ["repo_id", "oid"])
-    rec = commit_records(base, repository_names(t.repos, t.repo_labels))
-    return rec.select(
+    epochs = t.commits.select("repo_id", "oid", F.col("committer.epoch_s").alias("_epoch"))
+    r = sel.commits.join(epochs, ["repo_id", "oid"])
+    pos = rotation.dense_positions(r, [F.col("ref_order"), F.col("_epoch").desc(), F.col("oid")])
+    return pos.select("repo_id", "oid", "ref_order", "position")
+
+
+def incremental_extract_commits(spark: SparkSession, tables_dir: str, missing_state: str = "error") -> DataFrame:
+    """Per requested ref, only the commits new since its checkpointed tip."""
+    t = _tables(spark, tables_dir)
+    run = _incremental(t, missing_state)
+    return _records_of(t, run.commits).select("repo_id", "ref_order", "oid", *COMMIT_RECORD_COLUMNS)
+
+
+def run_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings and errors of an incremental run that falls back to snapshots."""
+    t = _tables(spark, tables_dir)
+    return _incremental(t, "snapshot").diagnostics
+
+
+def advance_checkpoints(spark: SparkSession, tables_dir: str, run_ts: str = "2027-01-08T00:00:00Z") -> DataFrame:
+    """State after a successful incremental run: resolved heads replace each repository's state."""
+    t = _tables(spark, tables_dir)
+    run = _incremental(t)
+    return cp.advance_checkpoints(t.checkpoints, run.resolved, run.succeeded, t.repos, run_ts)
+
+
+# File grain ------------------------------------------------------------------------------
+
+
+def first_parent_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files every commit adds, modifies or deletes against its first parent."""
+    t = _tables(spark, tables_dir)
+    return trees.first_parent_file_changes(t.commits, t.commits, t.tree_entries)
+
+
+def _all_counts(t: HistoryTables, max_diff_size: int | None = None) -> DataFrame:
+    ch = trees.first_parent_file_changes(t.commits, t.commits, t.tree_entries)
+    return lines.line_change_counts(ch, t.blobs, max_diff_size)
+
+
+def line_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Added and deleted lines of every changed file; null for binary content."""
+    c = _all_counts(_tables(spark, tables_dir))
+    return c.select("repo_id", "oid", "path", "additions", "deletions")
+
+
+def diff_size_guard(spark: SparkSession, tables_dir: str, limit: int = 100000) -> DataFrame:
+    """Line counts masked where a side's blob is strictly larger than ``limit`` bytes."""
+    c = _all_counts(_tables(spark, tables_dir), limit)
+    return c.select("repo_id", "oid", "path", "guarded", F.col("additions").isNull().alias("skipped"), "additions", "deletions")
+
+
+def binary_blob_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every blob flagged binary when a NUL occurs in its first 8,000 bytes."""
+    return lines.binary_blob_flags(_tables(spark, tables_dir).blobs)
+
+
+def text_encoding_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoding facts of every text blob."""
+    return lines.text_encoding_issues(_tables(spark, tables_dir).blobs)
+
+
+def file_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each changed file with every field of its commit's record."""
+    t = _tables(spark, tables_dir)
+    counts = _all_counts(t)
+    rec = commit_records(t.commits, repository_names_op(t.repos, t.repo_labels))
+    j = counts.select("repo_id", "oid", "path", "status", "additions", "deletions").join(rec, ["repo_id", "oid"])
+    return j.select(
         "repo_id",
-        "ref_order",
         "oid",
+        "path",
+        "status",
+        "additions",
+        "deletions",
         "subject",
         "body",
         "author_name",
         "author_email",
         "author_ts",
-        "committer_name",
-        "committer_email",
         "committer_ts",
         "parents",
         "repo_name",
         "repo_url",
     )
+
+
+def empty_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits that change no file against their first parent."""
+    t = _tables(spark, tables_dir)
+    c = t.commits.select("repo_id", "oid", "parents", F.get(F.col("parents"), 0).alias("first_parent"))
+    known = t.commits.select("repo_id", F.col("oid").alias("first_parent")).distinct()
+    with_parent = c.join(known, ["repo_id", "first_parent"], "left_semi")
+    changed = trees.first_parent_file_changes(with_parent, t.commits, t.tree_entries).select("repo_id", "oid").distinct()
+    return with_parent.join(changed, ["repo_id", "oid"], "left_anti").select(
+        "repo_id", "oid", (F.size("parents") >= 2).alias("merge")
+    )
+
+
+def files_at_ref_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full file listing of every branch tip's tree, with blob sizes."""
+    t = _tables(spark, tables_dir)
+    heads = t.refs.filter(F.col("full_name").startswith("refs/heads/")).select("repo_id", "full_name", F.col("target_oid").alias("oid"))
+    roots = heads.join(t.commits.select("repo_id", "oid", F.col("tree_oid").alias("tree")), ["repo_id", "oid"]).select(
+        "repo_id", "full_name", "tree"
+    )
+    listing = trees.flatten_trees(roots, t.tree_entries)
+    sizes = t.blobs.select("repo_id", "oid", "size").dropDuplicates(["repo_id", "oid"])
+    j = listing.join(sizes, ["repo_id", "oid"], "left")
+    return j.select(
+        "repo_id", "full_name", "path", "kind", "oid", F.when(F.col("kind") == "blob", F.col("size")).alias("size")
+    )
+
+
+def _snapshot_files(t: HistoryTables, max_diff_size: int | None = None):
+    sel = extract.snapshot_selection(t.repos, t.requests, t.refs, t.tags, t.commits)
+    ch = trees.first_parent_file_changes(sel.commits, t.commits, t.tree_entries)
+    counts = lines.line_change_counts(ch, t.blobs, max_diff_size)
+    return sel, counts.join(sel.commits, ["repo_id", "oid"])
+
+
+def snapshot_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full extraction at file grain with line counts."""
+    t = _tables(spark, tables_dir)
+    sel, counts = _snapshot_files(t)
+    rec = _records_of(t, sel.commits.select("repo_id", "oid"))
+    j = counts.join(rec.select("repo_id", "oid", "subject", "committer_ts", "repo_name"), ["repo_id", "oid"])
+    return j.select(
+        "repo_id", "ref_order", "oid", "subject", "committer_ts", "path", "status", "additions", "deletions", "repo_name"
+    )
+
+
+def incremental_extract_files(
+    spark: SparkSession, tables_dir: str, missing_state: str = "error", max_diff_size: int | None = None
+) -> DataFrame:
+    """Changed files of the commits new since each ref's checkpoint, with line counts."""
+    t = _tables(spark, tables_dir)
+    run = _incremental(t, missing_state)
+    ch = trees.first_parent_file_changes(run.commits, t.commits, t.tree_entries)
+    counts = lines.line_change_counts(ch, t.blobs, max_diff_size).join(run.commits, ["repo_id", "oid"])
+    rec = _records_of(t, run.commits.select("repo_id", "oid"))
+    j = counts.join(rec.select("repo_id", "oid", "subject", "committer_ts", "repo_name"), ["repo_id", "oid"])
+    return j.select(
+        "repo_id", "ref_order", "oid", "subject", "committer_ts", "path", "status", "additions", "deletions", "repo_name"
+    )
+
+
+def run_summary(spark: SparkSession, tables_dir: str, max_diff_size: int = 100000) -> DataFrame:
+    """Per-repository counters of a file-grain snapshot run."""
+    t = _tables(spark, tables_dir)
+    sel, counts = _snapshot_files(t, max_diff_size)
+    rec = _records_of(t, sel.commits.select("repo_id", "oid"))
+    files = counts.join(rec, ["repo_id", "oid"]).withColumn("_line", json_line(file_record_struct()))
+    per_files = files.groupBy("repo_id").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("additions").isNull()).alias("skipped_diffs"),
+        F.sum(F.octet_length("_line") + 1).alias("bytes"),
+    )
+    per_commits = sel.commits.groupBy("repo_id").agg(F.count("*").alias("commits"))
+    per_refs = sel.resolved.filter("resolved").groupBy("repo_id").agg(F.count("*").alias("resolved_refs"))
+    j = t.repos.select("repo_id").join(per_refs, "repo_id", "left").join(per_commits, "repo_id", "left").join(per_files, "repo_id", "left")
+    def z(c: str):
+        return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+
+    return j.select(
+        "repo_id", z("resolved_refs"), z("commits"), z("records"), F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("files"), z("skipped_diffs"), z("bytes")
+    )
+
+
+# Enrichment -----------------------------------------------------------------------------
+
+
+def conventional_commit_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conventional-commit type, scope and subject of every commit header."""
+    return en.conventional_commit_fields(_tables(spark, tables_dir).commits)
+
+
+def commit_references_and_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body, footer, notes, references, mentions, merge and revert facts of every message."""
+    c = _tables(spark, tables_dir).commits
+    return c.select("repo_id", "oid", *en.message_facts("message"))
+
+
+def breaking_change_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits declaring a breaking change by a '!' marker or a BREAKING CHANGE note."""
+    return en.breaking_change_commits(_tables(spark, tables_dir).commits)
+
+
+def custom_fields(spark: SparkSession, tables_dir: str, fields: dict | None = None) -> DataFrame:
+    """The same validated static fields on every commit."""
+    fields = DEFAULT_FIELDS if fields is None else fields
+    cols = en.custom_field_columns(fields)
+    return _tables(spark, tables_dir).commits.select("repo_id", "oid", *cols)
+
+
+def commit_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of conventional-commit types per repository and year."""
+    return reports.commit_type_mix(_tables(spark, tables_dir).commits)
+
+
+def enriched_file_extract(spark: SparkSession, tables_dir: str, fields: dict | None = None) -> DataFrame:
+    """File-grain snapshot with conventional-commit and custom fields on every row."""
+    fields = {k: v for k, v in DEFAULT_FIELDS.items() if k != "notes"} if fields is None else fields
+    cf = en.custom_field_columns(fields, prefix="cf_")
+    t = _tables(spark, tables_dir)
+    sel, counts = _snapshot_files(t)
+    # Parsed once per commit, then carried to each of its file rows.
+    cc = t.commits.join(sel.commits.select("repo_id", "oid"), ["repo_id", "oid"], "left_semi").select(
+        "repo_id", "oid", *en.conventional_fields("message")
+    )
+    j = counts.join(cc, ["repo_id", "oid"], "left")
+    return j.select(
+        "repo_id",
+        "oid",
+        "path",
+        "status",
+        "additions",
+        "deletions",
+        F.col("type").alias("cc_type"),
+        F.col("scope").alias("cc_scope"),
+        F.col("subject").alias("cc_subject"),
+        *cf,
+    )
+
+
+def _default_enrichers() -> list:
+    return [
+        en.ColumnEnricher("conventional-commits", lambda: en.conventional_commits_payload("message")),
+        en.ColumnEnricher("custom-field", lambda: en.custom_fields_payload({"branch": "develop", "run_id": 1234})),
+    ]
+
+
+def namespaced_enrichment(spark: SparkSession, tables_dir: str, enrichers: list | None = None) -> DataFrame:
+    """Commit records with an ``extensions`` struct, one field per enricher namespace."""
+    t = _tables(spark, tables_dir)
+    rec = commit_records(t.commits, repository_names_op(t.repos, t.repo_labels)).join(
+        t.commits.select("repo_id", "oid", "message"), ["repo_id", "oid"]
+    )
+    out, _ = en.enrich(rec, enrichers or _default_enrichers())
+    return out.select("repo_id", "oid", "subject", "extensions")
+
+
+def _conventional_only(message: str):
+    """Example enricher: the commit type, skipping messages that are not conventional."""
+    m = re.match(r"([A-Za-z0-9_]*)(?:\([^)\r\n]*\))?: ", message or "")
+    if not m:
+        return "skip", "not a conventional commit"
+    return "success", m.group(1)
+
+
+def enrichment_failure_policy(spark: SparkSession, tables_dir: str, policy: str = "skip-fact") -> DataFrame:
+    """Outcome per commit of an enricher that skips non-conventional messages, under ``policy``."""
+    t = _tables(spark, tables_dir)
+    enricher = en.PythonEnricher(
+        "commit-type", lambda r: _conventional_only(r["message"]), data_type=T.StringType()
+    )
+    recs = t.commits.select("repo_id", "oid", "message")
+    out, warnings = en.enrich(recs, [enricher], policy=policy)
+    w = warnings.select("repo_id", F.col("subject").alias("oid"), F.col("message").alias("warning"))
+    return out.select("repo_id", "oid", F.col("extensions").getField("commit-type").alias("payload")).join(
+        w, ["repo_id", "oid"], "left"
+    )
+
+
+# Reports ------------------------------------------------------------------------------------
+
+
+def commits_per_author_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits and merges per exact author email and UTC month."""
+    return reports.commits_per_author_month(_tables(spark, tables_dir).commits)
+
+
+def new_contributors_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors whose first commit in a repository falls in each month, with a running total."""
+    return reports.new_contributors_per_month(_tables(spark, tables_dir).commits)
+
+
+def weekly_commit_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits and authors per ISO week of the main branch's history."""
+    t = _tables(spark, tables_dir)
+    return reports.weekly_commit_cadence(t.refs, t.commits)
+
+
+def time_between_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between consecutive release tags and commits landed in each release."""
+    t = _tables(spark, tables_dir)
+    tips = refops.peel_tag_refs(t.refs, t.tags, t.commits).filter(F.col("commit_oid").isNotNull())
+    return reports.time_between_releases(tips.select("repo_id", "full_name", "commit_oid"), t.commits)
+
+
+def fleet_repository_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per repository with history size, people and time span."""
+    t = _tables(spark, tables_dir)
+    return reports.fleet_repository_overview(t.repos, repository_names_op(t.repos, t.repo_labels), t.commits, t.refs)
+
+
+def hot_files_topk(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most frequently changed paths per repository."""
+    t = _tables(spark, tables_dir)
+    return reports.hot_files_topk(trees.first_parent_file_changes(t.commits, t.commits, t.tree_entries), k)
+
+
+def timezone_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits per committer UTC offset per repository."""
+    return reports.timezone_mix(_tables(spark, tables_dir).commits)
+
+
+def largest_blobs_topk(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest blobs per repository with an example file name."""
+    t = _tables(spark, tables_dir)
+    return reports.largest_blobs_topk(t.blobs, t.tree_entries, k)
+
+
+def file_churn_per_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime changes and moved lines per path."""
+    return reports.file_churn_per_path(_all_counts(_tables(spark, tables_dir)))
+
+
+def change_volume_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines added and deleted per top-level directory and month."""
+    t = _tables(spark, tables_dir)
+    return reports.change_volume_by_area(_all_counts(t), t.commits)
+
+
+# Rotation and export ---------------------------------------------------------------------
+
+
+def _commit_order(t: HistoryTables) -> list:
+    return [F.col("_epoch").desc(), F.col("oid")]
+
+
+def rotate_by_lines(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+    """File of every commit record when each file holds at most ``n`` lines."""
+    t = _tables(spark, tables_dir)
+    c = t.commits.select("repo_id", "oid", F.col("committer.epoch_s").alias("_epoch"))
+    pos = rotation.dense_positions(c, _commit_order(t))
+    return rotation.rotate_by_lines(pos, n).select("repo_id", "oid", "file_seq")
+
+
+def _json_records(t: HistoryTables) -> DataFrame:
+    rec = commit_records(t.commits, repository_names_op(t.repos, t.repo_labels))
+    epochs = t.commits.select("repo_id", "oid", F.col("committer.epoch_s").alias("_epoch"))
+    return rec.join(epochs, ["repo_id", "oid"]).select("repo_id", "oid", "_epoch", json_line(record_struct()).alias("line"))
+
+
+def rotate_by_bytes(spark: SparkSession, tables_dir: str, max_bytes: int = 1048576, max_lines: int | None = None) -> DataFrame:
+    """File of every commit record when a file closes once its bytes reach ``max_bytes``."""
+    t = _tables(spark, tables_dir)
+    recs = _json_records(t).withColumn("_bytes", F.octet_length("line") + 1)
+    pos = rotation.dense_positions(recs, _commit_order(t))
+    return rotation.rotate_by_bytes(pos, "_bytes", max_bytes, max_lines).select("repo_id", "oid", "file_seq")
+
+
+def export_jsonl_rotated(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    run_ts: str = "2024-01-15T09:05:00Z",
+    prefix: str | None = None,
+    max_lines: int | None = None,
+    max_bytes: int | None = 1048576,
+) -> DataFrame:
+    """Write the snapshot's commit records as rotating JSON Lines files; return the lines read back."""
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or fresh_output_dir(spark, "export")
+    sel = extract.snapshot_selection(t.repos, t.requests, t.refs, t.tags, t.commits)
+    rec = _records_of(t, sel.commits)
+    epochs = t.commits.select("repo_id", "oid", F.col("committer.epoch_s").alias("_epoch"))
+    rec = rec.join(epochs, ["repo_id", "oid"]).withColumn("line", json_line(record_struct()))
+    rec = rec.withColumn("_bytes", F.octet_length("line") + 1)
+    pos = rotation.dense_positions(rec, [F.col("ref_order"), F.col("_epoch").desc(), F.col("oid")])
+    files = rotation.rotate_by_bytes(pos, "_bytes", max_bytes, max_lines)
+    names = repository_names_op(t.repos, t.repo_labels, overrides=False)
+    prefixes = names.select("repo_id", (F.lit(prefix) if prefix else F.col("repo_name")).alias("prefix"))
+    manifest = write_jsonl(files, out_dir, prefixes, run_ts)
+    written = spark.read.text(os.path.join(out_dir, "*", "*.jsonl")).withColumn("path", F.input_file_name())
+    return written.select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("name"), F.col("value").alias("line")
+    ).join(manifest.select("repo_id", "file_seq", "name"), "name")
+
+
+# Loading -------------------------------------------------------------------------------------
+
+_OID_COLUMNS = {
+    "commits": ["oid", "tree_oid"],
+    "tree_entries": ["tree_oid", "oid"],
+    "blobs": ["oid"],
+    "refs": ["target_oid"],
+    "tags": ["tag_oid", "target_oid"],
+}
+
+
+def _failing_column(name: str):
+    checks = [(c, ~is_sha1_oid(c)) for c in _OID_COLUMNS[name]]
+    if name == "commits":
+        checks.append(("parents", ~F.forall("parents", lambda p: is_sha1_oid(p))))
+    expr = F.lit(None).cast("string")
+    for col, bad in reversed(checks):
+        expr = F.when(bad, F.lit(col)).otherwise(expr)
+    return expr
+
+
+def load_history_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the scanned tables with declared schemas, drop exact repeats, split off bad ids.
+
+    Writes ``{out_dir}/kept/{table}`` and ``{out_dir}/quarantine/{table}`` (with the
+    failing column) as Parquet and returns per-table counts.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "load")
+    stats = []
+    for name in _OID_COLUMNS:
+        raw = read_table(spark, tables_dir, name)
+        _check_schema(spark, tables_dir, name)
+        counted = raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
+        flagged = counted.withColumn("failing_column", _failing_column(name))
+        flagged = checkpoint_frame(flagged)
+        flagged.filter(F.col("failing_column").isNull()).drop("_copies", "failing_column").write.mode("error").parquet(
+            os.path.join(out_dir, "kept", name)
+        )
+        flagged.filter(F.col("failing_column").isNotNull()).drop("_copies").write.mode("error").parquet(
+            os.path.join(out_dir, "quarantine", name)
+        )
+        stats.append(
+            flagged.agg(
+                F.sum("_copies").cast("long").alias("rows_read"),
+                F.count_if(F.col("failing_column").isNull()).cast("long").alias("rows_kept"),
+                F.count_if(F.col("failing_column").isNotNull()).cast("long").alias("rows_quarantined"),
+                (F.sum("_copies") - F.count("*")).cast("long").alias("duplicates"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    out = stats[0]
+    for s in stats[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def _check_schema(spark: SparkSession, tables_dir: str, name: str) -> None:
+    """Fail when the stored schema differs from the declared one in a column's type."""
+    stored = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")).schema
+    declared = SCHEMAS[name]
+    stored_types = {f.name: f.dataType for f in stored.fields}
+    for f in declared.fields:
+        if f.name not in stored_types:
+            raise ValueError(f"{name}: column {f.name} is missing")
+        if stored_types[f.name].simpleString() != f.dataType.simpleString():
+            raise ValueError(f"{name}: column {f.name} is {stored_types[f.name].simpleString()}, expected {f.dataType.simpleString()}")

@@ -107,14 +107,16 @@ def peeled_ref_tips(refs: DataFrame, tags: DataFrame, commits: DataFrame) -> Dat
 
 # Lookup order of a requested name: the name itself, then under refs/, refs/tags/,
 # refs/heads/, refs/remotes/ and as a remote's HEAD.
-_CANDIDATES = [
-    F.col("ref"),
-    F.concat(F.lit("refs/"), F.col("ref")),
-    F.concat(F.lit("refs/tags/"), F.col("ref")),
-    F.concat(F.lit("refs/heads/"), F.col("ref")),
-    F.concat(F.lit("refs/remotes/"), F.col("ref")),
-    F.concat(F.lit("refs/remotes/"), F.col("ref"), F.lit("/HEAD")),
-]
+def _candidates() -> list:
+    return [
+        F.col("ref"),
+        F.concat(F.lit("refs/"), F.col("ref")),
+        F.concat(F.lit("refs/tags/"), F.col("ref")),
+        F.concat(F.lit("refs/heads/"), F.col("ref")),
+        F.concat(F.lit("refs/remotes/"), F.col("ref")),
+        F.concat(F.lit("refs/remotes/"), F.col("ref"), F.lit("/HEAD")),
+    ]
+
 _TAGS_POS = 2
 _HEADS_POS = 3
 
@@ -135,7 +137,7 @@ def resolve_refs(
     if peeled is None:
         peeled = peel_tags(tags)
     req = requests.select("repo_id", "ref_order", "ref")
-    cand = req.select("repo_id", "ref_order", F.posexplode(F.array(*_CANDIDATES)).alias("pos", "name"))
+    cand = req.select("repo_id", "ref_order", F.posexplode(F.array(*_candidates())).alias("pos", "name"))
     r = refs.select("repo_id", F.col("full_name").alias("name"), "target_oid")
     tag_objs = tags.select("repo_id", F.col("tag_oid").alias("target_oid"), F.lit(True).alias("_tagobj")).distinct()
     hits = cand.join(r, ["repo_id", "name"]).join(tag_objs, ["repo_id", "target_oid"], "left")

@@ -9,10 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitflow.operators import graph
+from commitflow.operators.checkpoints import (
+    apply_repairs,
+    extraction_boundaries,
+    repair_stale_boundaries,
+    validate_checkpoints,
+)
 from commitflow.operators.records import supported_repositories, validate_repositories
 from commitflow.operators.refs import peel_tags, resolve_refs
 
@@ -58,3 +64,134 @@ def snapshot_selection(repos, requests, refs, tags, commits, *, block_rows=graph
         _diag(validate_repositories(repos), "unsupported_format", "error")
     )
     return Selection(selected, resolved, failed)
+
+
+def _ranges(commits: DataFrame, bounds: DataFrame, block_rows: int) -> DataFrame:
+    """``R(head) - R(exclude)`` per request: ``bounds (repo_id, ref_order, head_oid, exclude_oid)``.
+
+    Both closures run in one pass, keyed ``2*ref_order`` for heads and ``2*ref_order+1``
+    for boundaries; the subtraction is per request, then the union keeps the smallest
+    ``ref_order`` per commit.
+    """
+    heads = bounds.select("repo_id", (F.col("ref_order").cast("long") * 2).alias("key"), F.col("head_oid").alias("oid"))
+    excl = bounds.filter(F.col("exclude_oid").isNotNull()).select(
+        "repo_id", (F.col("ref_order").cast("long") * 2 + 1).alias("key"), F.col("exclude_oid").alias("oid")
+    )
+    reach = graph.reachable(commits, heads.unionByName(excl), block_rows=block_rows)
+    side = (F.col("key") % 2).alias("_side")
+    order = F.floor(F.col("key") / 2).cast("int").alias("ref_order")
+    r = reach.select("repo_id", order, "oid", side)
+    head_side = r.filter(F.col("_side") == 0).drop("_side")
+    excl_side = r.filter(F.col("_side") == 1).drop("_side")
+    rng = head_side.join(excl_side, ["repo_id", "ref_order", "oid"], "left_anti")
+    return rng.groupBy("repo_id", "oid").agg(F.min("ref_order").alias("ref_order"))
+
+
+def since_ref_selection(repos, requests, refs, tags, commits, since_ref: str, *, block_rows=graph.DEFAULT_BLOCK_ROWS) -> Selection:
+    """Requests bounded by one since-ref, resolved per repository; unresolved since-ref fails."""
+    peeled = peel_tags(tags)
+    resolved = resolved_requests(repos, requests, refs, tags, commits, peeled)
+    ok = supported_repositories(repos).select("repo_id")
+    since_req = ok.select("repo_id", F.lit(0).alias("ref_order"), F.lit(since_ref).alias("ref"))
+    since = resolve_refs(since_req, refs, tags, commits, peeled)
+    since_ok = since.filter("resolved").select("repo_id", F.col("head_oid").alias("since_oid"))
+    missing = since.filter(~F.col("resolved")).select("repo_id")
+    bounds = (
+        resolved.filter("resolved")
+        .join(since_ok, "repo_id")
+        .select("repo_id", "ref_order", "head_oid", F.col("since_oid").alias("exclude_oid"))
+    )
+    # The since commit bounds every request, so R(since) is computed once per repository.
+    heads = bounds.select("repo_id", F.col("ref_order").alias("label"), F.col("head_oid").alias("oid"))
+    reached = graph.first_reaching(commits, heads, block_rows=block_rows).withColumnRenamed("label", "ref_order")
+    since_closure = graph.reachable(
+        commits, since_ok.select("repo_id", F.lit(0).cast("long").alias("key"), F.col("since_oid").alias("oid")), block_rows=block_rows
+    ).select("repo_id", "oid")
+    rng = reached.join(since_closure, ["repo_id", "oid"], "left_anti")
+    bad = incomplete_repositories(rng, commits)
+    selected = rng.join(bad, "repo_id", "left_anti").withColumn("ref_order", F.col("ref_order").cast("int"))
+    failed = (
+        _diag(missing, "missing_since_ref", "error")
+        .unionByName(_diag(bad, "incomplete_history", "error"))
+        .unionByName(_diag(validate_repositories(repos), "unsupported_format", "error"))
+    )
+    return Selection(selected, resolved, failed)
+
+
+def all_branches_selection(refs: DataFrame, commits: DataFrame, *, block_rows=graph.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Union of the histories of every local branch: ``(repo_id, oid, branch, incomplete)``.
+
+    Branches are ordered by full name in byte order and each commit goes to the first
+    branch whose history holds it.  A repository whose histories reach a missing parent
+    is kept, flagged ``incomplete``.
+    """
+    ck = commits.select("repo_id", F.col("oid").alias("target_oid")).distinct()
+    heads = refs.filter(F.col("full_name").startswith("refs/heads/")).join(ck, ["repo_id", "target_oid"], "left_semi")
+    w = Window.partitionBy("repo_id").orderBy(F.col("full_name").cast("binary"))
+    heads = heads.withColumn("label", F.row_number().over(w))
+    reached = graph.first_reaching(
+        commits, heads.select("repo_id", "label", F.col("target_oid").alias("oid")), block_rows=block_rows
+    )
+    names = heads.select("repo_id", "label", F.col("full_name").alias("branch"))
+    bad = incomplete_repositories(reached, commits).withColumn("incomplete", F.lit(True))
+    return (
+        reached.join(names, ["repo_id", "label"])
+        .join(bad, "repo_id", "left")
+        .select("repo_id", "oid", "branch", F.coalesce("incomplete", F.lit(False)).alias("incomplete"))
+    )
+
+
+@dataclass
+class IncrementalRun:
+    commits: DataFrame  # (repo_id, oid, ref_order)
+    resolved: DataFrame
+    boundaries: DataFrame  # after repair
+    stale: DataFrame
+    diagnostics: DataFrame
+    succeeded: DataFrame  # (repo_id)
+
+
+def incremental_selection(
+    repos, requests, refs, tags, commits, checkpoints, missing_state: str = "error", *, block_rows=graph.DEFAULT_BLOCK_ROWS
+) -> IncrementalRun:
+    """Per requested ref, the commits not reachable from its boundary, with diagnostics."""
+    if missing_state not in ("error", "snapshot"):
+        raise ValueError("missing_state must be 'error' or 'snapshot'")
+    peeled = peel_tags(tags)
+    all_resolved = resolve_refs(requests, refs, tags, commits, peeled)
+    supported = supported_repositories(repos).select("repo_id")
+    resolved = all_resolved.join(supported, "repo_id", "left_semi")
+    invalid = validate_checkpoints(checkpoints, repos)
+    stated = checkpoints.select("repo_id").distinct()
+    bounds = extraction_boundaries(resolved, checkpoints, repos, commits, block_rows=block_rows)
+    stale = repair_stale_boundaries(bounds, commits, block_rows=block_rows)
+    bounds = apply_repairs(bounds, stale)
+    plan = bounds.select("repo_id", "ref_order", "head_oid", "exclude_oid")
+    no_state = repos.select("repo_id").join(stated, "repo_id", "left_anti")
+    if missing_state == "snapshot":
+        fresh = (
+            resolved.filter("resolved")
+            .join(no_state, "repo_id", "left_semi")
+            .select("repo_id", "ref_order", "head_oid", F.lit(None).cast("string").alias("exclude_oid"))
+        )
+        plan = plan.unionByName(fresh)
+    heads_all = plan.select("repo_id", F.col("ref_order").alias("label"), F.col("head_oid").alias("oid"))
+    head_history = graph.first_reaching(commits, heads_all, block_rows=block_rows)
+    bad = incomplete_repositories(head_history, commits)
+    selected = _ranges(commits, plan, block_rows).join(bad, "repo_id", "left_anti")
+
+    unsupported = validate_repositories(repos).select("repo_id")
+    diags = (
+        _diag(unsupported, "unsupported_format", "error")
+        .unionByName(_diag(invalid, "invalid_state", "error"))
+        .unionByName(_diag(no_state, "missing_state", "warning" if missing_state == "snapshot" else "error"))
+        .unionByName(_diag(all_resolved.filter(~F.col("resolved")), "missing_ref", "warning", "ref"))
+        .unionByName(_diag(stale.join(bounds.select("repo_id", "ref_order", "ref"), ["repo_id", "ref_order"]), "stale_boundary", "warning", "ref"))
+        .unionByName(_diag(all_resolved.filter(F.col("resolved") & (F.col("ref_type") != "branch")), "static_ref", "warning", "ref"))
+        .unionByName(_diag(bad, "incomplete_history", "error"))
+    )
+    failed = unsupported.unionByName(invalid.select("repo_id")).unionByName(bad)
+    if missing_state == "error":
+        failed = failed.unionByName(no_state)
+    succeeded = resolved.filter("resolved").select("repo_id").distinct().join(failed, "repo_id", "left_anti")
+    return IncrementalRun(selected, resolved, bounds, stale, diags, succeeded)

@@ -1,0 +1,7 @@
+"""DuckDB statements stating what some jobs return, over the history tables as views.
+
+Each constant is named for what it computes; ``ORACLES`` maps job names to them.  They
+serve as independent checks of the Spark jobs on small tables.
+"""
+
+ORACLES: dict[str, str] = {}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def fresh_output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's files, under the session's checkpoint folder."""
+    base = checkpoint_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:") :]
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
 def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably in the checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
