@@ -11,4 +11,12 @@ oid alone identifies nothing).  The subpackages are:
 - ``streaming``: continuous ingestion driven by a push log of ref movements.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside Spark tasks (closures, pandas and Arrow callbacks) are
+# shipped to executors by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]

@@ -23,17 +23,23 @@ from pyspark.sql import functions as F
 from commitflow.functions.columns import ZERO_OID
 from commitflow.operators import graph, lines, trees
 from commitflow.operators.records import commit_records, repository_names
-from commitflow.session import fresh_output_dir
+from commitflow.session import fresh_output_dir, is_file, path_exists
 from commitflow.sources.tables import SCHEMAS, HistoryTables, table_path
 
 
-def read_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The push log as a streaming DataFrame with its declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS["ref_updates"])
-        .option("maxFilesPerTrigger", 1)
-        .parquet(table_path(tables_dir, "ref_updates"))
-    )
+def read_updates_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """The push log as a streaming DataFrame with its declared schema.
+
+    New Parquet files dropped into ``ref_updates.parquet/`` are picked up as they arrive,
+    ``files_per_batch`` at a time.  A log stored as a single file is read through its
+    folder with a file-name filter, as a one-file stream.
+    """
+    path = table_path(tables_dir, "ref_updates")
+    reader = spark.readStream.schema(SCHEMAS["ref_updates"]).option("maxFilesPerTrigger", files_per_batch)
+    if is_file(spark, path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
 
 
 def current_tips(updates: DataFrame) -> DataFrame:
@@ -114,7 +120,7 @@ def _run_commit_stream(spark: SparkSession, tables_dir: str, out_dir: str, with_
         if not with_files:
             return
         fresh = found.select("repo_id", "oid").distinct()
-        if os.path.exists(files_log):
+        if path_exists(spark, files_log):
             done = spark.read.parquet(files_log).filter(F.col("batch") < batch_id).select("repo_id", "oid").distinct()
             fresh = fresh.join(done, ["repo_id", "oid"], "left_anti")
         changes = trees.first_parent_file_changes(fresh, t.commits, t.tree_entries)
