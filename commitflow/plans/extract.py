@@ -66,7 +66,7 @@ def snapshot_selection(repos, requests, refs, tags, commits, *, block_rows=graph
     return Selection(selected, resolved, failed)
 
 
-def _ranges(commits: DataFrame, bounds: DataFrame, block_rows: int) -> DataFrame:
+def commit_ranges(commits: DataFrame, bounds: DataFrame, block_rows: int = graph.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """``R(head) - R(exclude)`` per request: ``bounds (repo_id, ref_order, head_oid, exclude_oid)``.
 
     Both closures run in one pass, keyed ``2*ref_order`` for heads and ``2*ref_order+1``
@@ -178,7 +178,7 @@ def incremental_selection(
     heads_all = plan.select("repo_id", F.col("ref_order").alias("label"), F.col("head_oid").alias("oid"))
     head_history = graph.first_reaching(commits, heads_all, block_rows=block_rows)
     bad = incomplete_repositories(head_history, commits)
-    selected = _ranges(commits, plan, block_rows).join(bad, "repo_id", "left_anti")
+    selected = commit_ranges(commits, plan, block_rows).join(bad, "repo_id", "left_anti")
 
     unsupported = validate_repositories(repos).select("repo_id")
     diags = (
