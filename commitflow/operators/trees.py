@@ -33,6 +33,22 @@ def first_parent_pairs(selected: DataFrame, commits: DataFrame) -> DataFrame:
     return j.select("repo_id", "oid", F.col("tree_oid").alias("tree"), "parent_tree")
 
 
+def tree_index(tree_entries: DataFrame) -> DataFrame:
+    """Distinct tree entries, hash-partitioned on ``(repo_id, tree_oid)`` and materialized.
+
+    The level-by-level walks join this table once per directory level.  Materializing it
+    once, already partitioned on the join key, means each level shuffles only its
+    frontier, not the whole table again.
+    """
+    spark = tree_entries.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint_frame(
+        tree_entries.select("repo_id", "tree_oid", "name", "kind", "oid")
+        .dropDuplicates(["repo_id", "tree_oid", "name"])
+        .repartition(n, "repo_id", "tree_oid")
+    )
+
+
 def _entries(tree_entries: DataFrame, tree_col: str, kind_col: str, oid_col: str) -> DataFrame:
     return tree_entries.select(
         "repo_id",
@@ -52,7 +68,7 @@ def diff_trees(pairs: DataFrame, tree_entries: DataFrame) -> DataFrame:
     submodule on the other.  A blob replaced by a directory is a deletion plus additions
     beneath it.  There is no rename detection.
     """
-    entries = tree_entries.dropDuplicates(["repo_id", "tree_oid", "name"])
+    entries = tree_index(tree_entries)
     frontier = pairs.select(
         "repo_id", "oid", F.lit("").alias("prefix"), F.col("tree").alias("ct"), F.col("parent_tree").alias("pt")
     ).filter(F.col("pt").isNull() | (F.col("ct") != F.col("pt")))
@@ -112,7 +128,7 @@ def flatten_trees(roots: DataFrame, tree_entries: DataFrame) -> DataFrame:
     plus ``path``, ``kind`` and ``oid`` for every blob and submodule entry.
     """
     keys = [c for c in roots.columns if c not in ("repo_id", "tree")]
-    entries = tree_entries.dropDuplicates(["repo_id", "tree_oid", "name"]).select(
+    entries = tree_index(tree_entries).select(
         "repo_id", F.col("tree_oid").alias("tree"), "name", "kind", F.col("oid").alias("eoid")
     )
     frontier = roots.select("repo_id", *keys, "tree", F.lit("").alias("prefix"))

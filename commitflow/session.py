@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,9 +60,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def checkpoint_frame(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the checkpoint folder and cut its lineage."""
+    """Materialize ``df`` reliably in the checkpoint folder and cut its lineage.
+
+    A reliable checkpoint computes its input once to count it and again to write the
+    files, so the input is persisted for the duration: the plan (often a Python step)
+    runs once.  The result reads only the checkpoint files.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "commitflow") -> SparkSession:
