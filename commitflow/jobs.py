@@ -230,13 +230,7 @@ def commit_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     b = cp.extraction_boundaries(_resolved(t), t.checkpoints, t.repos, t.commits)
     b = cp.apply_repairs(b, cp.repair_stale_boundaries(b, t.commits))
-    heads = b.select("repo_id", (F.col("ref_order").cast("long") * 2).alias("key"), F.col("head_oid").alias("oid"))
-    excl = b.filter(F.col("exclude_oid").isNotNull()).select(
-        "repo_id", (F.col("ref_order").cast("long") * 2 + 1).alias("key"), F.col("exclude_oid").alias("oid")
-    )
-    reach = graph.reachable(t.commits, heads.unionByName(excl)).select(
-        "repo_id", F.floor(F.col("key") / 2).cast("int").alias("ref_order"), "oid", (F.col("key") % 2).alias("side")
-    )
+    reach = extract.range_closures(t.commits, b.select("repo_id", "ref_order", "head_oid", "exclude_oid"))
     return (
         reach.filter(F.col("side") == 0)
         .drop("side")

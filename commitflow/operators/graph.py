@@ -62,7 +62,12 @@ def assign_blocks(edges: DataFrame, block_rows: int) -> DataFrame:
     span = F.col("_hi") - F.col("_lo") + 1
     slice_ = F.floor((F.col("epoch_s") - F.col("_lo")) * nblocks / span)
     block = F.when(nblocks <= 1, F.lit(0)).otherwise(F.least(slice_, nblocks - 1)).cast("long")
-    return edges.join(stats, "repo_id").withColumn("block", block).drop("_n", "_lo", "_hi")
+    return (
+        edges.join(stats, "repo_id")
+        .withColumn("block", block)
+        .withColumn("nblocks", F.greatest(nblocks, F.lit(1)).cast("long"))
+        .drop("_n", "_lo", "_hi")
+    )
 
 
 def _close_blocks(inc: int):
@@ -72,6 +77,9 @@ def _close_blocks(inc: int):
         if front.empty or edges.empty:
             return pd.DataFrame(columns=list(_RESULT_SCHEMA.fieldNames()))
         repo_id = int(edges["repo_id"].iloc[0])
+        # In a repository that is one block, a parent outside the block is missing from
+        # the table altogether, so there is nothing to route to another round.
+        route_exits = int(edges["nblocks"].iloc[0]) > 1
         parents = dict(zip(edges["oid"], edges["parents"]))
         out_key, out_oid, out_val, out_exit = [], [], [], []
         for key, grp in front.groupby("key", sort=True):
@@ -106,7 +114,7 @@ def _close_blocks(inc: int):
                         if p in parents:
                             if p not in best:
                                 nxt.append(p)
-                        elif p not in exited or exited[p] > cur + inc:
+                        elif route_exits and (p not in exited or exited[p] > cur + inc):
                             exited[p] = cur + inc
                 frontier = nxt
                 cur += inc
@@ -149,7 +157,7 @@ def closure(
 
     edges = assign_blocks(commit_edges(commits), block_rows)
     block_map = edges.select("repo_id", "oid", "block")
-    edges = edges.select("repo_id", "block", "oid", "parents")
+    edges = edges.select("repo_id", "block", "oid", "parents", "nblocks")
 
     key = F.col("key").cast("long") if track == "depth" else F.lit(0).cast("long")
     frontier = (
@@ -177,9 +185,9 @@ def closure(
         out = checkpoint_frame(out)
         reached = out.filter(~F.col("exit")).drop("exit")
         reached_parts.append(reached)
-        exits = out.filter(F.col("exit")).drop("exit").join(block_map, ["repo_id", "oid"])
-        if exits.isEmpty():
+        if out.filter(F.col("exit")).isEmpty():
             break
+        exits = out.filter(F.col("exit")).drop("exit").join(block_map, ["repo_id", "oid"])
         if not checkpointed_edges:
             edges = checkpoint_frame(edges)
             block_map = edges.select("repo_id", "oid", "block")

@@ -76,9 +76,17 @@ def peel_target(df: DataFrame, peeled: DataFrame, target_col: str = "target_oid"
     )
 
 
-def commit_keys(commits: DataFrame, name: str) -> DataFrame:
-    """Distinct ``(repo_id, name)`` of commit oids plus ``_commit``, a copy of the oid."""
-    return commits.select("repo_id", F.col("oid").alias(name)).distinct().withColumn("_commit", F.col(name))
+def commit_keys(commits: DataFrame, name: str, needed: DataFrame | None = None) -> DataFrame:
+    """Distinct ``(repo_id, name)`` of commit oids plus ``_commit``, a copy of the oid.
+
+    ``needed`` (with ``repo_id`` and ``name``) limits the lookup to those keys before
+    deduplication, so a handful of lookups never shuffles the whole commits table.
+    """
+    c = commits.select("repo_id", F.col("oid").alias(name))
+    if needed is not None:
+        keys = needed.select("repo_id", name).filter(F.col(name).isNotNull()).distinct()
+        c = c.join(keys, ["repo_id", name], "left_semi")
+    return c.distinct().withColumn("_commit", F.col(name))
 
 
 def peel_tag_refs(refs: DataFrame, tags: DataFrame, commits: DataFrame) -> DataFrame:
@@ -87,7 +95,7 @@ def peel_tag_refs(refs: DataFrame, tags: DataFrame, commits: DataFrame) -> DataF
         "repo_id", "full_name", "target_oid"
     )
     p = peel_target(tag_refs, peel_tags(tags))
-    j = p.join(commit_keys(commits, "peeled_oid"), ["repo_id", "peeled_oid"], "left")
+    j = p.join(commit_keys(commits, "peeled_oid", p), ["repo_id", "peeled_oid"], "left")
     return j.select(
         "repo_id",
         "full_name",
@@ -100,7 +108,7 @@ def peel_tag_refs(refs: DataFrame, tags: DataFrame, commits: DataFrame) -> DataF
 def peeled_ref_tips(refs: DataFrame, tags: DataFrame, commits: DataFrame) -> DataFrame:
     """``(repo_id, full_name, tip_oid)`` for every ref whose target peels to a commit."""
     p = peel_target(refs.select("repo_id", "full_name", "target_oid"), peel_tags(tags))
-    return p.join(commit_keys(commits, "peeled_oid"), ["repo_id", "peeled_oid"]).select(
+    return p.join(commit_keys(commits, "peeled_oid", p), ["repo_id", "peeled_oid"]).select(
         "repo_id", "full_name", F.col("_commit").alias("tip_oid")
     )
 
@@ -147,13 +155,13 @@ def resolve_refs(
         F.max(F.when(F.col("pos") == _TAGS_POS, F.coalesce(F.col("_tagobj"), F.lit(False)))).alias("_tag_annot"),
     )
     j = req.join(found, ["repo_id", "ref_order"], "left")
-    j = j.join(commit_keys(commits, "ref"), ["repo_id", "ref"], "left")
+    j = j.join(commit_keys(commits, "ref", req.filter(is_sha1_oid("ref"))), ["repo_id", "ref"], "left")
     j = j.withColumn(
         "target_oid",
         F.coalesce(F.col("lookup_target"), F.when(is_sha1_oid("ref") & F.col("_commit").isNotNull(), F.col("ref"))),
     ).drop("_commit")
     j = peel_target(j, peeled)
-    j = j.join(commit_keys(commits, "peeled_oid"), ["repo_id", "peeled_oid"], "left")
+    j = j.join(commit_keys(commits, "peeled_oid", j), ["repo_id", "peeled_oid"], "left")
     ref_type = (
         F.when(F.col("_is_head"), F.lit("branch"))
         .when(F.col("_tag_annot").isNotNull(), F.when(F.col("_tag_annot"), "tag-annotated").otherwise("tag-lightweight"))

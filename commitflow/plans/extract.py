@@ -21,6 +21,7 @@ from commitflow.operators.checkpoints import (
 )
 from commitflow.operators.records import supported_repositories, validate_repositories
 from commitflow.operators.refs import peel_tags, resolve_refs
+from commitflow.session import checkpoint_frame
 
 
 @dataclass
@@ -55,7 +56,9 @@ def snapshot_selection(repos, requests, refs, tags, commits, *, block_rows=graph
 
     A repository whose heads reach a parent absent from ``commits`` fails as a whole.
     """
-    resolved = resolved_requests(repos, requests, refs, tags, commits)
+    # Requests are few next to history: materialize them once, since the closure and the
+    # run's other outputs all read them.
+    resolved = checkpoint_frame(resolved_requests(repos, requests, refs, tags, commits))
     seeds = resolved.filter("resolved").select("repo_id", F.col("ref_order").alias("label"), F.col("head_oid").alias("oid"))
     reached = graph.first_reaching(commits, seeds, block_rows=block_rows).withColumnRenamed("label", "ref_order")
     bad = incomplete_repositories(reached, commits)
@@ -66,34 +69,43 @@ def snapshot_selection(repos, requests, refs, tags, commits, *, block_rows=graph
     return Selection(selected, resolved, failed)
 
 
-def commit_ranges(commits: DataFrame, bounds: DataFrame, block_rows: int = graph.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``R(head) - R(exclude)`` per request: ``bounds (repo_id, ref_order, head_oid, exclude_oid)``.
+def range_closures(commits: DataFrame, bounds: DataFrame, block_rows: int = graph.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``R(head)`` and ``R(exclude)`` of every request in one pass.
 
-    Both closures run in one pass, keyed ``2*ref_order`` for heads and ``2*ref_order+1``
-    for boundaries; the subtraction is per request, then the union keeps the smallest
-    ``ref_order`` per commit.
+    ``bounds (repo_id, ref_order, head_oid, exclude_oid)`` to ``(repo_id, ref_order, oid,
+    side)`` with ``side`` 0 for the head's history and 1 for the boundary's.  Seeds are
+    keyed ``2*ref_order`` for heads and ``2*ref_order+1`` for boundaries.
     """
     heads = bounds.select("repo_id", (F.col("ref_order").cast("long") * 2).alias("key"), F.col("head_oid").alias("oid"))
     excl = bounds.filter(F.col("exclude_oid").isNotNull()).select(
         "repo_id", (F.col("ref_order").cast("long") * 2 + 1).alias("key"), F.col("exclude_oid").alias("oid")
     )
     reach = graph.reachable(commits, heads.unionByName(excl), block_rows=block_rows)
-    side = (F.col("key") % 2).alias("_side")
+    side = (F.col("key") % 2).cast("int").alias("side")
     order = F.floor(F.col("key") / 2).cast("int").alias("ref_order")
-    r = reach.select("repo_id", order, "oid", side)
-    head_side = r.filter(F.col("_side") == 0).drop("_side")
-    excl_side = r.filter(F.col("_side") == 1).drop("_side")
+    return reach.select("repo_id", order, "oid", side)
+
+
+def ranges_of(closures: DataFrame) -> DataFrame:
+    """Subtract per request, then keep each commit once under its smallest ``ref_order``."""
+    head_side = closures.filter(F.col("side") == 0).drop("side")
+    excl_side = closures.filter(F.col("side") == 1).drop("side")
     rng = head_side.join(excl_side, ["repo_id", "ref_order", "oid"], "left_anti")
     return rng.groupBy("repo_id", "oid").agg(F.min("ref_order").alias("ref_order"))
 
 
+def commit_ranges(commits: DataFrame, bounds: DataFrame, block_rows: int = graph.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``R(head) - R(exclude)`` per request: ``bounds (repo_id, ref_order, head_oid, exclude_oid)``."""
+    return ranges_of(range_closures(commits, bounds, block_rows))
+
+
 def since_ref_selection(repos, requests, refs, tags, commits, since_ref: str, *, block_rows=graph.DEFAULT_BLOCK_ROWS) -> Selection:
     """Requests bounded by one since-ref, resolved per repository; unresolved since-ref fails."""
     peeled = peel_tags(tags)
-    resolved = resolved_requests(repos, requests, refs, tags, commits, peeled)
+    resolved = checkpoint_frame(resolved_requests(repos, requests, refs, tags, commits, peeled))
     ok = supported_repositories(repos).select("repo_id")
     since_req = ok.select("repo_id", F.lit(0).alias("ref_order"), F.lit(since_ref).alias("ref"))
-    since = resolve_refs(since_req, refs, tags, commits, peeled)
+    since = checkpoint_frame(resolve_refs(since_req, refs, tags, commits, peeled))
     since_ok = since.filter("resolved").select("repo_id", F.col("head_oid").alias("since_oid"))
     missing = since.filter(~F.col("resolved")).select("repo_id")
     bounds = (
@@ -158,13 +170,13 @@ def incremental_selection(
     if missing_state not in ("error", "snapshot"):
         raise ValueError("missing_state must be 'error' or 'snapshot'")
     peeled = peel_tags(tags)
-    all_resolved = resolve_refs(requests, refs, tags, commits, peeled)
+    all_resolved = checkpoint_frame(resolve_refs(requests, refs, tags, commits, peeled))
     supported = supported_repositories(repos).select("repo_id")
     resolved = all_resolved.join(supported, "repo_id", "left_semi")
     invalid = validate_checkpoints(checkpoints, repos)
     stated = checkpoints.select("repo_id").distinct()
-    bounds = extraction_boundaries(resolved, checkpoints, repos, commits, block_rows=block_rows)
-    stale = repair_stale_boundaries(bounds, commits, block_rows=block_rows)
+    bounds = checkpoint_frame(extraction_boundaries(resolved, checkpoints, repos, commits, block_rows=block_rows))
+    stale = checkpoint_frame(repair_stale_boundaries(bounds, commits, block_rows=block_rows))
     bounds = apply_repairs(bounds, stale)
     plan = bounds.select("repo_id", "ref_order", "head_oid", "exclude_oid")
     no_state = repos.select("repo_id").join(stated, "repo_id", "left_anti")
@@ -175,10 +187,12 @@ def incremental_selection(
             .select("repo_id", "ref_order", "head_oid", F.lit(None).cast("string").alias("exclude_oid"))
         )
         plan = plan.unionByName(fresh)
-    heads_all = plan.select("repo_id", F.col("ref_order").alias("label"), F.col("head_oid").alias("oid"))
-    head_history = graph.first_reaching(commits, heads_all, block_rows=block_rows)
+    # One closure pass serves both the ranges and the check for histories with missing
+    # parents, which looks at everything the heads reach.
+    closures = range_closures(commits, plan, block_rows)
+    head_history = closures.filter(F.col("side") == 0).select("repo_id", "oid").distinct()
     bad = incomplete_repositories(head_history, commits)
-    selected = commit_ranges(commits, plan, block_rows).join(bad, "repo_id", "left_anti")
+    selected = ranges_of(closures).join(bad, "repo_id", "left_anti")
 
     unsupported = validate_repositories(repos).select("repo_id")
     diags = (
