@@ -34,7 +34,7 @@ from commitflow.operators.records import (
 from commitflow.plans import extract, reports
 from commitflow.session import checkpoint_frame, fresh_output_dir
 from commitflow.sources.jsonl import run_stamp, write_jsonl
-from commitflow.sources.tables import SCHEMAS, HistoryTables, read_table
+from commitflow.sources.tables import SCHEMAS, HistoryTables, read_table, table_path
 
 COMMIT_RECORD_COLUMNS = [
     "subject",
@@ -717,8 +717,10 @@ def _failing_column(name: str):
 def load_history_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the scanned tables with declared schemas, drop exact repeats, split off bad ids.
 
-    Writes ``{out_dir}/kept/{table}`` and ``{out_dir}/quarantine/{table}`` (with the
-    failing column) as Parquet and returns per-table counts.
+    Writes ``{out_dir}/kept/{table}.parquet`` and ``{out_dir}/quarantine/{table}.parquet``
+    (with the failing column) and returns per-table counts.  Later jobs read the kept
+    tables through ``HistoryTables(spark, tables_dir, loaded_dir=f"{out_dir}/kept")``
+    without deduplicating them again.
     """
     out_dir = out_dir or fresh_output_dir(spark, "load")
     stats = []
@@ -729,10 +731,10 @@ def load_history_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
         flagged = counted.withColumn("failing_column", _failing_column(name))
         flagged = checkpoint_frame(flagged)
         flagged.filter(F.col("failing_column").isNull()).drop("_copies", "failing_column").write.mode("error").parquet(
-            os.path.join(out_dir, "kept", name)
+            table_path(os.path.join(out_dir, "kept"), name)
         )
         flagged.filter(F.col("failing_column").isNotNull()).drop("_copies").write.mode("error").parquet(
-            os.path.join(out_dir, "quarantine", name)
+            table_path(os.path.join(out_dir, "quarantine"), name)
         )
         stats.append(
             flagged.agg(

@@ -137,24 +137,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+# Object tables that the loader (``jobs.load_history_tables``) writes without repeats.
+LOADED_TABLES = ("commits", "tree_entries", "blobs", "refs", "tags")
+
+
 class HistoryTables:
     """Lazy accessors for the history tables of one directory.
 
     ``raw(name)`` returns the table as stored; the named properties return it with exact
-    repeats removed on the table's key.
+    repeats removed on the table's key.  With ``loaded_dir`` (the ``kept`` folder of the
+    loader) the object tables come from there and are read as they are: the loader
+    already removed repeats once, so no job shuffles a whole table again to do it.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, loaded_dir: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.loaded_dir = loaded_dir
+
+    def _loaded(self, name: str) -> bool:
+        return self.loaded_dir is not None and name in LOADED_TABLES
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        folder = self.loaded_dir if self._loaded(name) else self.tables_dir
+        return read_table(self.spark, folder, name)
 
     def distinct(self, name: str) -> DataFrame:
         key = KEYS.get(name)
         df = self.raw(name)
-        return df.dropDuplicates(key) if key else df
+        return df.dropDuplicates(key) if key and not self._loaded(name) else df
 
     @property
     def repos(self) -> DataFrame:
