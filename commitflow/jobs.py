@@ -228,8 +228,9 @@ def repair_stale_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commit_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R(head) minus R(boundary) per request, boundaries repaired."""
     t = _tables(spark, tables_dir)
-    b = cp.extraction_boundaries(_resolved(t), t.checkpoints, t.repos, t.commits)
-    b = cp.apply_repairs(b, cp.repair_stale_boundaries(b, t.commits))
+    # Boundaries are one row per request: materialize them once for the closures below.
+    b = checkpoint_frame(cp.extraction_boundaries(checkpoint_frame(_resolved(t), small=True), t.checkpoints, t.repos, t.commits), small=True)
+    b = cp.apply_repairs(b, checkpoint_frame(cp.repair_stale_boundaries(b, t.commits), small=True))
     reach = extract.range_closures(t.commits, b.select("repo_id", "ref_order", "head_oid", "exclude_oid"))
     return (
         reach.filter(F.col("side") == 0)

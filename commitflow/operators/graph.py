@@ -70,6 +70,35 @@ def assign_blocks(edges: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
+# Prepared graphs of this process, by session, plan and input files, so every closure of a
+# job (and of later jobs on the same table version) reuses one materialized graph.
+_PREPARED: dict = {}
+
+
+def prepared_graph(commits: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``(repo_id, block, oid, parents, nblocks)``: the commit graph ready for closures.
+
+    Distinct commits with their block, hash-partitioned on ``(repo_id, block)`` and
+    checkpointed.  The cogroup of every round needs exactly that partitioning, so a round
+    shuffles only its frontier, never the graph.  The graph is prepared once per session
+    and table version: a table that gains files is a new version.
+    """
+    spark = commits.sparkSession
+    try:
+        files = tuple(sorted(commits.inputFiles()))
+    except Exception:
+        files = ()
+    key = (spark.sparkContext.applicationId, commits.semanticHash(), files, block_rows)
+    hit = _PREPARED.get(key)
+    if hit is not None and hit[0].sameSemantics(commits):
+        return hit[1]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = assign_blocks(commit_edges(commits), block_rows).select("repo_id", "block", "oid", "parents", "nblocks")
+    edges = checkpoint_frame(edges.repartition(n, "repo_id", "block"))
+    _PREPARED[key] = (commits, edges)
+    return edges
+
+
 def _close_blocks(inc: int):
     """Per-block closure function for ``cogroup(...).applyInPandas``."""
 
@@ -153,11 +182,8 @@ def closure(
     if track not in ("depth", "label"):
         raise ValueError("track must be 'depth' or 'label'")
     inc = 1 if track == "depth" else 0
-    spark = commits.sparkSession
-
-    edges = assign_blocks(commit_edges(commits), block_rows)
+    edges = prepared_graph(commits, block_rows)
     block_map = edges.select("repo_id", "oid", "block")
-    edges = edges.select("repo_id", "block", "oid", "parents", "nblocks")
 
     key = F.col("key").cast("long") if track == "depth" else F.lit(0).cast("long")
     frontier = (
@@ -168,7 +194,6 @@ def closure(
     )
 
     reached_parts: list[DataFrame] = []
-    checkpointed_edges = False
     for round_no in range(max_rounds):
         if round_no > 0:
             active = frontier.select("repo_id", "block").distinct()
@@ -188,10 +213,6 @@ def closure(
         if out.filter(F.col("exit")).isEmpty():
             break
         exits = out.filter(F.col("exit")).drop("exit").join(block_map, ["repo_id", "oid"])
-        if not checkpointed_edges:
-            edges = checkpoint_frame(edges)
-            block_map = edges.select("repo_id", "oid", "block")
-            checkpointed_edges = True
         seen = _union_all(reached_parts).groupBy("repo_id", "key", "oid").agg(
             F.min("value").alias("seen_value")
         )

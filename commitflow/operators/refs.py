@@ -46,7 +46,7 @@ def peel_tags(tags: DataFrame) -> DataFrame:
             F.lit(True).alias("cyclic"),
         )
         done_parts.append(looped)
-        state = checkpoint_frame(state.filter(F.col("depth") <= F.col("_tags")).drop("_tags"))
+        state = checkpoint_frame(state.filter(F.col("depth") <= F.col("_tags")).drop("_tags"), small=True)
         if state.isEmpty():
             break
     out = done_parts[0]
@@ -80,7 +80,8 @@ def commit_keys(commits: DataFrame, name: str, needed: DataFrame | None = None)
     """Distinct ``(repo_id, name)`` of commit oids plus ``_commit``, a copy of the oid.
 
     ``needed`` (with ``repo_id`` and ``name``) limits the lookup to those keys before
-    deduplication, so a handful of lookups never shuffles the whole commits table.
+    deduplication, so a handful of lookups never shuffles the whole commits table.  Pass a
+    materialized ``needed``: a lazy one that the caller joins again repeats its plan.
     """
     c = commits.select("repo_id", F.col("oid").alias(name))
     if needed is not None:
@@ -94,7 +95,7 @@ def peel_tag_refs(refs: DataFrame, tags: DataFrame, commits: DataFrame) -> DataF
     tag_refs = refs.filter(F.col("full_name").startswith("refs/tags/")).select(
         "repo_id", "full_name", "target_oid"
     )
-    p = peel_target(tag_refs, peel_tags(tags))
+    p = checkpoint_frame(peel_target(tag_refs, peel_tags(tags)), small=True)
     j = p.join(commit_keys(commits, "peeled_oid", p), ["repo_id", "peeled_oid"], "left")
     return j.select(
         "repo_id",
@@ -107,7 +108,7 @@ def peel_tag_refs(refs: DataFrame, tags: DataFrame, commits: DataFrame) -> DataF
 
 def peeled_ref_tips(refs: DataFrame, tags: DataFrame, commits: DataFrame) -> DataFrame:
     """``(repo_id, full_name, tip_oid)`` for every ref whose target peels to a commit."""
-    p = peel_target(refs.select("repo_id", "full_name", "target_oid"), peel_tags(tags))
+    p = checkpoint_frame(peel_target(refs.select("repo_id", "full_name", "target_oid"), peel_tags(tags)), small=True)
     return p.join(commit_keys(commits, "peeled_oid", p), ["repo_id", "peeled_oid"]).select(
         "repo_id", "full_name", F.col("_commit").alias("tip_oid")
     )
@@ -160,7 +161,8 @@ def resolve_refs(
         "target_oid",
         F.coalesce(F.col("lookup_target"), F.when(is_sha1_oid("ref") & F.col("_commit").isNotNull(), F.col("ref"))),
     ).drop("_commit")
-    j = peel_target(j, peeled)
+    # One row per request: materialized so the key lookup below does not repeat its plan.
+    j = checkpoint_frame(peel_target(j, peeled), small=True)
     j = j.join(commit_keys(commits, "peeled_oid", j), ["repo_id", "peeled_oid"], "left")
     ref_type = (
         F.when(F.col("_is_head"), F.lit("branch"))

@@ -58,7 +58,7 @@ def snapshot_selection(repos, requests, refs, tags, commits, *, block_rows=graph
     """
     # Requests are few next to history: materialize them once, since the closure and the
     # run's other outputs all read them.
-    resolved = checkpoint_frame(resolved_requests(repos, requests, refs, tags, commits))
+    resolved = checkpoint_frame(resolved_requests(repos, requests, refs, tags, commits), small=True)
     seeds = resolved.filter("resolved").select("repo_id", F.col("ref_order").alias("label"), F.col("head_oid").alias("oid"))
     reached = graph.first_reaching(commits, seeds, block_rows=block_rows).withColumnRenamed("label", "ref_order")
     bad = incomplete_repositories(reached, commits)
@@ -102,10 +102,10 @@ def commit_ranges(commits: DataFrame, bounds: DataFrame, block_rows: int = graph
 def since_ref_selection(repos, requests, refs, tags, commits, since_ref: str, *, block_rows=graph.DEFAULT_BLOCK_ROWS) -> Selection:
     """Requests bounded by one since-ref, resolved per repository; unresolved since-ref fails."""
     peeled = peel_tags(tags)
-    resolved = checkpoint_frame(resolved_requests(repos, requests, refs, tags, commits, peeled))
+    resolved = checkpoint_frame(resolved_requests(repos, requests, refs, tags, commits, peeled), small=True)
     ok = supported_repositories(repos).select("repo_id")
     since_req = ok.select("repo_id", F.lit(0).alias("ref_order"), F.lit(since_ref).alias("ref"))
-    since = checkpoint_frame(resolve_refs(since_req, refs, tags, commits, peeled))
+    since = checkpoint_frame(resolve_refs(since_req, refs, tags, commits, peeled), small=True)
     since_ok = since.filter("resolved").select("repo_id", F.col("head_oid").alias("since_oid"))
     missing = since.filter(~F.col("resolved")).select("repo_id")
     bounds = (
@@ -170,13 +170,13 @@ def incremental_selection(
     if missing_state not in ("error", "snapshot"):
         raise ValueError("missing_state must be 'error' or 'snapshot'")
     peeled = peel_tags(tags)
-    all_resolved = checkpoint_frame(resolve_refs(requests, refs, tags, commits, peeled))
+    all_resolved = checkpoint_frame(resolve_refs(requests, refs, tags, commits, peeled), small=True)
     supported = supported_repositories(repos).select("repo_id")
     resolved = all_resolved.join(supported, "repo_id", "left_semi")
     invalid = validate_checkpoints(checkpoints, repos)
     stated = checkpoints.select("repo_id").distinct()
-    bounds = checkpoint_frame(extraction_boundaries(resolved, checkpoints, repos, commits, block_rows=block_rows))
-    stale = checkpoint_frame(repair_stale_boundaries(bounds, commits, block_rows=block_rows))
+    bounds = checkpoint_frame(extraction_boundaries(resolved, checkpoints, repos, commits, block_rows=block_rows), small=True)
+    stale = checkpoint_frame(repair_stale_boundaries(bounds, commits, block_rows=block_rows), small=True)
     bounds = apply_repairs(bounds, stale)
     plan = bounds.select("repo_id", "ref_order", "head_oid", "exclude_oid")
     no_state = repos.select("repo_id").join(stated, "repo_id", "left_anti")

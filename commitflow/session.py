@@ -59,14 +59,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def checkpoint_frame(df: DataFrame) -> DataFrame:
+def checkpoint_frame(df: DataFrame, small: bool = False) -> DataFrame:
     """Materialize ``df`` reliably in the checkpoint folder and cut its lineage.
 
     A reliable checkpoint computes its input once to count it and again to write the
     files, so the input is persisted for the duration: the plan (often a Python step)
-    runs once.  The result reads only the checkpoint files.
+    runs once.  ``small`` marks a frame that grows with the requests of a run rather than
+    with history (resolved refs, boundaries, tag chains); recomputing such a frame is
+    cheaper than caching it, so it is not persisted.  The result reads only the
+    checkpoint files.
     """
     checkpoint_dir(df.sparkSession)
+    if small:
+        return df.checkpoint(eager=True)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint(eager=True)
