@@ -118,3 +118,24 @@ def test_byte_rotation_matches_loop(spark, sizes, max_bytes, max_lines, chunk_ro
     got = {(r["repo_id"], r["position"]): r["file_seq"] for r in rotation.rotate_by_bytes(pos, "b", max_bytes, max_lines, chunk_rows).collect()}
     for r, repo in enumerate(sizes):
         assert [got[(r, i + 1)] for i in range(len(repo))] == naive_files(repo, max_bytes, max_lines)
+
+
+def test_prepared_graph_follows_new_table_files(spark, tmp_path):
+    """A closure over a table that gains files sees the new commits, never a stale graph."""
+    from commitflow.operators import graph
+    from commitflow.sources.tables import SCHEMAS
+    from helpers import oid, person
+
+    folder = str(tmp_path / "commits.parquet")
+    first = [(1, oid("a"), oid("ta"), "a", person(), person(), []), (1, oid("b"), oid("tb"), "b", person(), person(), [oid("a")])]
+    spark.createDataFrame(first, SCHEMAS["commits"]).write.parquet(folder)
+    seeds = spark.createDataFrame([(1, 0, oid("c"))], "repo_id long, key long, oid string")
+
+    def reached():
+        commits = spark.read.schema(SCHEMAS["commits"]).parquet(folder).dropDuplicates(["repo_id", "oid"])
+        return sorted(r.oid for r in graph.reachable(commits, seeds).collect())
+
+    assert reached() == []
+    later = [(1, oid("c"), oid("tc"), "c", person(), person(), [oid("b")])]
+    spark.createDataFrame(later, SCHEMAS["commits"]).write.mode("append").parquet(folder)
+    assert reached() == sorted([oid("a"), oid("b"), oid("c")])
