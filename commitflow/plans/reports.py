@@ -164,10 +164,15 @@ def unreachable_commits(tips: DataFrame, commits: DataFrame, **kw) -> DataFrame:
 
 
 def reachable_counts_per_ref(tips: DataFrame, commits: DataFrame, **kw) -> DataFrame:
-    """History size of each ref: ``tips (repo_id, full_name, tip_oid)``."""
-    w = Window.partitionBy("repo_id").orderBy("full_name")
-    keyed = tips.withColumn("key", F.row_number().over(w).cast("long"))
-    reach = graph.reachable(commits, keyed.select("repo_id", "key", F.col("tip_oid").alias("oid")), **kw)
+    """History size of each ref: ``tips (repo_id, full_name, tip_oid)``.
+
+    Refs on the same commit (``HEAD``, a branch and its remote-tracking copy) share one
+    history, so each distinct tip is closed once and the refs are joined back to it.
+    """
+    w = Window.partitionBy("repo_id").orderBy("tip_oid")
+    tip_keys = tips.select("repo_id", "tip_oid").distinct().withColumn("key", F.dense_rank().over(w).cast("long"))
+    keyed = tips.join(tip_keys, ["repo_id", "tip_oid"])
+    reach = graph.reachable(commits, tip_keys.select("repo_id", "key", F.col("tip_oid").alias("oid")), **kw)
     facts = commits.select("repo_id", "oid", F.size("parents").alias("_np")).dropDuplicates(["repo_id", "oid"])
     miss = graph.missing_parents(commits).select("repo_id", "oid").distinct().withColumn("_miss", F.lit(True))
     j = reach.join(facts, ["repo_id", "oid"]).join(miss, ["repo_id", "oid"], "left")
@@ -189,14 +194,16 @@ def merge_base_of_branches(refs: DataFrame, commits: DataFrame, **kw) -> DataFra
         .filter(F.col("full_name") != F.col("main_name"))
         .select("repo_id", F.col("full_name").alias("branch"), F.col("target_oid").alias("tip_oid"))
     )
-    w = Window.partitionBy("repo_id").orderBy("branch")
-    keyed = branches.withColumn("key", F.row_number().over(w).cast("long"))
-    seeds = keyed.select("repo_id", "key", F.col("tip_oid").alias("oid")).unionByName(
+    # Branches on the same commit share their history: each distinct tip is closed once.
+    w = Window.partitionBy("repo_id").orderBy("tip_oid")
+    tip_keys = branches.select("repo_id", "tip_oid").distinct().withColumn("key", F.dense_rank().over(w).cast("long"))
+    keyed = branches.join(tip_keys, ["repo_id", "tip_oid"])
+    seeds = tip_keys.select("repo_id", "key", F.col("tip_oid").alias("oid")).unionByName(
         main.select("repo_id", F.lit(0).cast("long").alias("key"), F.col("tip_oid").alias("oid"))
     )
     reach = graph.reachable(commits, seeds, **kw).select("repo_id", "key", "oid")
     main_r = reach.filter(F.col("key") == 0).select("repo_id", "oid", F.lit(True).alias("_in_main"))
-    br = reach.filter(F.col("key") > 0).join(keyed.select("repo_id", "key"), ["repo_id", "key"], "left_semi")
+    br = reach.filter(F.col("key") > 0)
     both = br.join(main_r, ["repo_id", "oid"], "left")
     ahead = both.groupBy("repo_id", "key").agg(F.count_if(F.col("_in_main").isNull()).alias("ahead"))
     common = both.filter(F.col("_in_main")).select("repo_id", "key", "oid")
