@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commitflow.session import checkpoint_frame
+from commitflow.session import checkpoint_frame, prepared_once
 
 DEFAULT_BLOCK_ROWS = 2_000_000
 
@@ -70,11 +70,6 @@ def assign_blocks(edges: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-# Prepared graphs of this process, by session, plan and input files, so every closure of a
-# job (and of later jobs on the same table version) reuses one materialized graph.
-_PREPARED: dict = {}
-
-
 def prepared_graph(commits: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """``(repo_id, block, oid, parents, nblocks)``: the commit graph ready for closures.
 
@@ -83,20 +78,13 @@ def prepared_graph(commits: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     shuffles only its frontier, never the graph.  The graph is prepared once per session
     and table version: a table that gains files is a new version.
     """
-    spark = commits.sparkSession
-    try:
-        files = tuple(sorted(commits.inputFiles()))
-    except Exception:
-        files = ()
-    key = (spark.sparkContext.applicationId, commits.semanticHash(), files, block_rows)
-    hit = _PREPARED.get(key)
-    if hit is not None and hit[0].sameSemantics(commits):
-        return hit[1]
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = assign_blocks(commit_edges(commits), block_rows).select("repo_id", "block", "oid", "parents", "nblocks")
-    edges = checkpoint_frame(edges.repartition(n, "repo_id", "block"))
-    _PREPARED[key] = (commits, edges)
-    return edges
+
+    def build(c: DataFrame) -> DataFrame:
+        n = int(c.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        edges = assign_blocks(commit_edges(c), block_rows).select("repo_id", "block", "oid", "parents", "nblocks")
+        return checkpoint_frame(edges.repartition(n, "repo_id", "block"))
+
+    return prepared_once(commits, ("commit_graph", block_rows), build)
 
 
 def _close_blocks(inc: int):

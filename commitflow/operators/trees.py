@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitflow.session import checkpoint_frame
+from commitflow.session import checkpoint_frame, prepared_once
 
 
 def first_parent_pairs(selected: DataFrame, commits: DataFrame) -> DataFrame:
@@ -38,25 +38,19 @@ def tree_index(tree_entries: DataFrame) -> DataFrame:
 
     The level-by-level walks join this table once per directory level.  Materializing it
     once, already partitioned on the join key, means each level shuffles only its
-    frontier, not the whole table again.
+    frontier, not the whole table again.  It is built once per session and table version
+    and shared by every walk over that table.
     """
-    spark = tree_entries.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return checkpoint_frame(
-        tree_entries.select("repo_id", "tree_oid", "name", "kind", "oid")
-        .dropDuplicates(["repo_id", "tree_oid", "name"])
-        .repartition(n, "repo_id", "tree_oid")
-    )
 
+    def build(t: DataFrame) -> DataFrame:
+        n = int(t.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return checkpoint_frame(
+            t.select("repo_id", "tree_oid", "name", "kind", "oid")
+            .dropDuplicates(["repo_id", "tree_oid", "name"])
+            .repartition(n, "repo_id", "tree_oid")
+        )
 
-def _entries(tree_entries: DataFrame, tree_col: str, kind_col: str, oid_col: str) -> DataFrame:
-    return tree_entries.select(
-        "repo_id",
-        F.col("tree_oid").alias(tree_col),
-        F.col("name").alias("name"),
-        F.col("kind").alias(kind_col),
-        F.col("oid").alias(oid_col),
-    )
+    return prepared_once(tree_entries, ("tree_index",), build)
 
 
 def diff_trees(pairs: DataFrame, tree_entries: DataFrame) -> DataFrame:
@@ -73,16 +67,26 @@ def diff_trees(pairs: DataFrame, tree_entries: DataFrame) -> DataFrame:
         "repo_id", "oid", F.lit("").alias("prefix"), F.col("tree").alias("ct"), F.col("parent_tree").alias("pt")
     ).filter(F.col("pt").isNull() | (F.col("ct") != F.col("pt")))
     parts: list[DataFrame] = []
+    listed = entries.select(
+        "repo_id", F.col("tree_oid").alias("tree"), "name", "kind", F.col("oid").alias("eoid")
+    )
     while True:
-        child = frontier.join(_entries(entries, "ct", "ckind", "coid"), ["repo_id", "ct"]).select(
-            "repo_id", "oid", "prefix", "name", "ckind", "coid"
-        )
-        parent = frontier.join(_entries(entries, "pt", "pkind", "poid"), ["repo_id", "pt"]).select(
-            "repo_id", "oid", "prefix", "name", "pkind", "poid"
-        )
-        level = child.join(parent, ["repo_id", "oid", "prefix", "name"], "full_outer").filter(
-            ~(F.col("ckind").eqNullSafe(F.col("pkind")) & F.col("coid").eqNullSafe(F.col("poid")))
+        # Both sides of every pair are stacked and joined with the entries in one pass, then
+        # pivoted by entry name: two shuffles of the frontier per level instead of four.
+        sides = frontier.select("repo_id", "oid", "prefix", F.col("ct").alias("tree"), F.lit(True).alias("is_child")).unionByName(
+            frontier.select("repo_id", "oid", "prefix", F.col("pt").alias("tree"), F.lit(False).alias("is_child"))
+        ).filter(F.col("tree").isNotNull())
+        pivoted = (
+            sides.join(listed, ["repo_id", "tree"])
+            .groupBy("repo_id", "oid", "prefix", "name")
+            .agg(
+                F.max(F.when(F.col("is_child"), F.col("kind"))).alias("ckind"),
+                F.max(F.when(F.col("is_child"), F.col("eoid"))).alias("coid"),
+                F.max(F.when(~F.col("is_child"), F.col("kind"))).alias("pkind"),
+                F.max(F.when(~F.col("is_child"), F.col("eoid"))).alias("poid"),
+            )
         )
+        level = pivoted.filter(~(F.col("ckind").eqNullSafe(F.col("pkind")) & F.col("coid").eqNullSafe(F.col("poid"))))
         level = checkpoint_frame(level.withColumn("path", F.concat("prefix", "name")))
         cb = F.coalesce(F.col("ckind") == "blob", F.lit(False))
         pb = F.coalesce(F.col("pkind") == "blob", F.lit(False))

@@ -92,3 +92,29 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "commi
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+# Materialized inputs of this process, by application, purpose, plan and input files.
+_PREPARED: dict = {}
+
+
+def prepared_once(df: DataFrame, purpose: tuple, build) -> DataFrame:
+    """``build(df)``, materialized once per session and table version, then reused.
+
+    Several operators of a job (and later jobs on the same tables) need the same prepared
+    form of a large table, such as the commit graph or the tree index.  The key holds the
+    plan and the input files, so a table that gains files is prepared afresh.
+    """
+    spark = df.sparkSession
+    try:
+        files = tuple(sorted(df.inputFiles()))
+    except Exception:
+        files = ()
+    key = (spark.sparkContext.applicationId, purpose, df.semanticHash(), files)
+    hit = _PREPARED.get(key)
+    if hit is not None and hit[0].sameSemantics(df):
+        return hit[1]
+    out = build(df)
+    _PREPARED[key] = (df, out)
+    return out
+
