@@ -51,6 +51,28 @@ def test_export_round_trip(spark, data_root, out_root):
         jobs.export_jsonl_rotated(spark, tables, out_dir=out, run_ts="2024-01-15T09:05:00Z", max_bytes=2048)
 
 
+def test_unrotated_file_spanning_tasks_keeps_record_order(spark, data_root, out_root):
+    """One file per repository, written by several tasks, still lists records in order."""
+    tables = os.path.join(data_root, "sf0.001")
+    out = os.path.join(out_root, "export-ordered")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = jobs.export_jsonl_rotated(spark, tables, out_dir=out, max_lines=None, max_bytes=None).toPandas()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    order = jobs.ref_major_order(spark, tables).toPandas().sort_values(["repo_id", "position"])
+    expected = {int(r): list(g["oid"]) for r, g in order.groupby("repo_id")}
+    assert got.groupby("repo_id")["file_seq"].nunique().max() == 1
+    for repo_id in sorted(set(got["repo_id"])):
+        folder = os.path.join(out, str(repo_id))
+        (name,) = os.listdir(folder)
+        lines = open(os.path.join(folder, name), "rb").read().decode("utf-8").split("\n")[:-1]
+        assert [json.loads(line)["oid"] for line in lines] == expected[int(repo_id)]
+
+
 def test_repository_with_no_records_gets_no_file(spark, data_root, out_root):
     tables = os.path.join(data_root, "sf0.001")
     out = os.path.join(out_root, "export-ids")
