@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -67,24 +68,24 @@ def write_archives(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                uri, url, digest, first, payload = (c[row].as_py() for c in batch.columns)
+        for batch in (b.slice(k, 128) for b in batches for k in range(0, b.num_rows, 128)):
+            records: list[bytes] = []
+            for uri, url, digest, first, payload in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 url = url and url.replace("\r", "%0D").replace("\n", "%0A")
                 named = {"WARC-Record-ID": f"<{uri}>", "WARC-Target-URI": url, "WARC-Date": "1970-01-01T00:00:00Z"}
                 if first:
                     more = {"WARC-Refers-To": f"<{first}>", "WARC-Payload-Digest": f"sha256:{digest}"}
-                    records = [_record({"WARC-Type": "revisit"} | named | more, HTTP)]
+                    records.append(_record({"WARC-Type": "revisit"} | named | more, HTTP))
                 else:
                     message = HTTP + chunked(payload)
                     parts = [message[k : k + segment_bytes] for k in range(0, len(message), segment_bytes)]
                     kind = {"WARC-Type": "response"} | named | {"Content-Type": "application/http;msgtype=response", "WARC-Payload-Digest": f"sha256:{digest}"}
-                    records = [_record(kind | ({"WARC-Segment-Number": 1} if len(parts) > 1 else {}), parts[0])]
+                    records.append(_record(kind | ({"WARC-Segment-Number": 1} if len(parts) > 1 else {}), parts[0]))
                     for n, part in enumerate(parts[1:], 2):
                         own = {"WARC-Type": "continuation"} | named | {"WARC-Record-ID": f"<{uri}:{n}>"}
                         own |= {"WARC-Segment-Origin-ID": f"<{uri}>", "WARC-Segment-Number": n}
                         records.append(_record(own | ({"WARC-Segment-Total-Length": len(message)} if n == len(parts) else {}), part))
-                yield pa.record_batch([pa.array(records, pa.binary())], ["value"])
+            yield pa.record_batch([pa.array(records, pa.binary())], ["value"])
 
     # The writer puts the line separator after each value, as WARC asks after each record.
     writer = marked.mapInArrow(run, "value binary").select(F.col("value").cast("string")).write
@@ -124,22 +125,23 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def bare(uri: str | None) -> str | None:
         return uri and uri.strip("<>")
 
+    def fields_of(content: bytes) -> Iterator[dict[str, object]]:
+        for f, block in parse_records(content):
+            if f.get("warc-type") not in kinds:
+                continue
+            number, total = f.get("warc-segment-number"), f.get("warc-segment-total-length")
+            payload = None if f["warc-type"] == "revisit" else http_payload(block) if number is None else block
+            yield {
+                "record_id": bare(f["warc-record-id"]), "record_type": f["warc-type"], "target_uri": f.get("warc-target-uri"),
+                "refers_to": bare(f.get("warc-refers-to")), "segment": number and int(number),
+                "origin_id": bare(f.get("warc-segment-origin-id")), "total": total and int(total), "block": payload,
+            }
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                for f, block in parse_records(content.as_py()):
-                    if f.get("warc-type") not in kinds:
-                        continue
-                    number, total = f.get("warc-segment-number"), f.get("warc-segment-total-length")
-                    if f["warc-type"] == "revisit":
-                        block = None
-                    elif number is None:
-                        block = http_payload(block)
-                    yield pa.RecordBatch.from_pylist([{
-                        "record_id": bare(f["warc-record-id"]), "record_type": f["warc-type"], "target_uri": f.get("warc-target-uri"),
-                        "refers_to": bare(f.get("warc-refers-to")), "segment": number and int(number),
-                        "origin_id": bare(f.get("warc-segment-origin-id")), "total": total and int(total), "block": block,
-                    }], schema)
+                for rows in batched(fields_of(content.as_py()), 128):
+                    yield pa.RecordBatch.from_pylist(list(rows), schema)
 
     schema = pa.schema([
         ("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()), ("refers_to", pa.string()),
