@@ -46,22 +46,27 @@ def features(text: str, window: int = 1 << 20) -> np.ndarray:
     return counts / norm if norm else counts
 
 
-def train_svm(x: np.ndarray, positive: np.ndarray, cost: float = 10.0, passes: int = 20) -> np.ndarray:
-    """Weights (last one the bias) of a linear support vector machine with squared hinge loss, by dual coordinate descent."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+def train_svm(x: np.ndarray, rows: np.ndarray, positive: np.ndarray, cost: float = 10.0, passes: int = 20) -> np.ndarray:
+    """Weights (last one the bias) of a linear support vector machine with squared hinge loss, by dual coordinate descent.
+
+    ``rows`` of ``x`` are the examples, ``positive`` says which of them are on the positive side.
+    """
     sign = np.where(positive, 1.0, -1.0)
     share = np.where(positive, max(1, positive.sum()), max(1, (~positive).sum()))
     soft = share / (2 * cost * share.mean())  # both sides weigh the same, however many examples they have
-    square, dual, weights = (x * x).sum(1) + soft, np.zeros(len(x)), np.zeros(x.shape[1])
+    dual, weights, bias = np.zeros(len(rows)), np.zeros(x.shape[1], x.dtype), 0.0
     order = np.random.default_rng(0)
     for _ in range(passes):
-        for i in order.permutation(len(x)):
-            gradient = sign[i] * (x[i] @ weights) - 1 + soft[i] * dual[i]
-            new = max(0.0, dual[i] - gradient / square[i])
+        for i in order.permutation(len(rows)):
+            example = x[rows[i]]
+            gradient = sign[i] * (float(example @ weights) + bias) - 1 + soft[i] * dual[i]
+            new = max(0.0, dual[i] - gradient / (2 + soft[i]))  # examples and the bias input have length one each
             if new != dual[i]:
-                weights += (new - dual[i]) * sign[i] * x[i]
+                step = (new - dual[i]) * sign[i]
+                weights += x.dtype.type(step) * example
+                bias += step
                 dual[i] = new
-    return weights
+    return np.append(weights, bias)
 
 
 @dataclass
@@ -79,11 +84,12 @@ class LanguageModel:
             model.families.setdefault(_FAMILY.get(lang, lang), []).append(lang)
         family = np.array([_FAMILY.get(lang, lang) for lang in langs])
         if len(model.families) > 1:
-            model.family_weights = np.array([train_svm(x, family == name) for name in model.families])
+            everything = np.arange(len(x))
+            model.family_weights = np.array([train_svm(x, everything, family == name) for name in model.families])
         for name, own in model.families.items():
-            pairs = [((langs == a) | (langs == b), a) for a, b in combinations(own, 2)]
+            pairs = [(np.flatnonzero((langs == a) | (langs == b)), a) for a, b in combinations(own, 2)]
             if pairs:
-                model.pair_weights[name] = np.array([train_svm(x[both], langs[both] == a) for both, a in pairs])
+                model.pair_weights[name] = np.array([train_svm(x, both, langs[both] == a) for both, a in pairs])
         return model
 
     def predict(self, x: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -130,9 +136,11 @@ def train_language_model(labelled: DataFrame, per_language: int = 400) -> Langua
     That bound keeps the examples, as vectors, small enough to train on at once.  Rows without text or
     language, or whose text has no letter, teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    chosen = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang")
+    salt = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(64))
+    for keys in (["lang", salt], ["lang"]):  # first within parts of a language, so that none fills one task
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).drop("place")
     examples = labelled.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,12 +151,14 @@ def train_language_model(labelled: DataFrame, per_language: int = 400) -> Langua
     found = examples.select("lang", "text").mapInArrow(run, "lang string, x binary").toArrow()
     if not found.num_rows:
         return LanguageModel()
-    x = np.frombuffer(b"".join(found["x"].to_pylist()), np.float32).reshape(-1, BINS).astype(np.float64)
-    letters = x.any(1)
+    x = np.empty((found.num_rows, BINS), np.float32)
+    for row, value in zip(x, found["x"], strict=True):
+        row[:] = np.frombuffer(value.as_buffer(), np.float32)
     langs = np.array(found["lang"].to_pylist(), object)
-    order_of_rows = np.lexsort((x @ np.arange(BINS), langs.astype(str)))  # tasks may end in any order
-    keep = order_of_rows[letters[order_of_rows]]
-    return LanguageModel.fit(x[keep], langs[keep])
+    order = np.lexsort((x @ np.arange(BINS, dtype=np.float32), langs.astype(str)))  # tasks may end in any order
+    order = order[x.any(1)[order]]
+    del found
+    return LanguageModel.fit(x[order], langs[order])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
