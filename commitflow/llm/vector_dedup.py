@@ -162,11 +162,12 @@ def _count_links(grouped: DataFrame, width: int, threshold: float, block: int) -
     return counted.groupBy("node").agg(F.sum("others").alias("others"))
 
 
-def _missed(nodes: DataFrame, grouped: DataFrame, width: int, threshold: float, sample: int) -> DataFrame:
-    """Audit: links between a sample of nodes and all nodes, as far as they join two components."""
-    asked = grouped.orderBy(F.xxhash64("node", F.lit(13))).limit(sample).select("node", "v", "component").toArrow().combine_chunks()
+def _missed(n: int, grouped: DataFrame, width: int, threshold: float, sample: int) -> DataFrame:
+    """Audit: links between a sample of the ``n`` nodes and all of them, as far as they join two components."""
+    some = grouped.where(F.pmod(F.xxhash64("node", F.lit(17)), F.lit(max(1, n // (4 * sample)))) == 0)
+    asked = some.orderBy(F.xxhash64("node", F.lit(13))).limit(sample).select("node", "v", "component").toArrow().combine_chunks()
     if not asked.num_rows:
-        return nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+        return grouped.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     asked_ids, asked_in = asked["node"].to_numpy(), asked["component"].to_numpy()
     queries = _unit(matrix(asked["v"].combine_chunks(), width))
 
@@ -218,7 +219,7 @@ def near_vectors(
             found = checkpoint_frame(_descend(lists, nodes, width, k, threshold))
         groups = connected_components(links)
         grouped = checkpoint_frame(nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        missed = checkpoint_frame(_missed(nodes, grouped, width, threshold, audit), small=True)
+        missed = checkpoint_frame(_missed(n, grouped, width, threshold, audit), small=True)
         wrong = missed.select("b").distinct().count()
         links = links.union(missed)
         if wrong <= (1 - recall) * min(audit, n):
