@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 WS_CLASS = r"[\t\n\x0B\f\r\p{Zs}\x{2028}\x{2029}\x{FEFF}]"
 # The same set without LF, for telling blank lines apart.
 WS_NO_LF_CLASS = r"[\t\x0B\f\r\p{Zs}\x{2028}\x{2029}\x{FEFF}]"
+# White space at either end; the lookbehind lets each inner run of it be tried only once.
+TRIM_PATTERN = rf"\A{WS_CLASS}+|(?<!{WS_CLASS}){WS_CLASS}+\z"
 
 SHA1_PATTERN = r"^[0-9a-f]{40}$"
 ZERO_OID = "0" * 40
@@ -33,8 +35,8 @@ def message_subject(message: Column | str) -> Column:
 def message_body(message: Column | str) -> Column:
     """Text after the first LF with surrounding white space removed; '' when there is none."""
     m = _c(message)
-    rest = F.when(F.instr(m, "\n") > 0, F.substring(m, F.instr(m, "\n") + 1, F.lit(1 << 30)))
-    trimmed = F.regexp_replace(rest, rf"\A{WS_CLASS}+|{WS_CLASS}+\z", "")
+    rest = F.when(F.instr(m, "\n") > 0, F.substr(m, F.instr(m, "\n") + 1))
+    trimmed = F.regexp_replace(rest, TRIM_PATTERN, "")
     return F.coalesce(trimmed, F.lit(""))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commitflow.functions.columns import WS_CLASS, WS_NO_LF_CLASS
+from commitflow.functions.columns import TRIM_PATTERN, WS_CLASS, WS_NO_LF_CLASS
 
 NAMESPACE_PATTERN = re.compile(r"[a-z0-9-]+")
 FIELD_NAME_PATTERN = re.compile(r"[A-Za-z_][A-Za-z0-9_-]*")
@@ -39,20 +39,26 @@ SCOPE_PRESENT = r"\A[A-Za-z0-9_]*\("
 REVERT_PATTERN = r'(?s)\ARevert "(.*)"\s*\n\s*\nThis reverts commit ([0-9a-fA-F]+)\.'
 # A line that opens the footer: a breaking-change note or an issue reference.
 FOOTER_START = r"(?m)^(?:BREAKING[ -]CHANGE:|[^\n]*#[0-9]+)[\s\S]*\z"
-NOTE_PATTERN = r"(?m)^(BREAKING[ -]CHANGE):[ \t]*(.*)$"
+# A note runs on until the next note, reference or "Token: value" line.
+NOTE_PATTERN = (
+    r"(?m)^(BREAKING[ -]CHANGE):([\s\S]*?)"
+    r"(?=^(?:BREAKING[ -]CHANGE:|[A-Za-z][A-Za-z-]*: |[^\n]*#[0-9])|(?!.|\n))"
+)
+# First lines that Git and code hosts give to merge commits.
+MERGE_PATTERN = r"\AMerge (?:pull request|branch|branches|tag|tags|commit|remote-tracking branch|remote-tracking branches) "
 MENTION_PATTERN = r"(?<![\w@])@([A-Za-z0-9_][A-Za-z0-9_-]*)"
 REFERENCE_PATTERN = r"(?m)(?:^|\G)([^\n#]*?)(?:([A-Za-z0-9_.-]+)/([A-Za-z0-9_.-]+))?#([0-9]+)"
 ACTION_PATTERN = r"(?i)\b(close[sd]?|fix(?:e[sd])?|resolve[sd]?)\W*\z"
 
 
 def _trim(c: Column) -> Column:
-    return F.regexp_replace(c, rf"\A{WS_CLASS}+|{WS_CLASS}+\z", "")
+    return F.regexp_replace(c, TRIM_PATTERN, "")
 
 
 def header_of(message: Column | str) -> Column:
     """First line after leading blank lines, trailing CR removed; '' when there is none."""
     m = F.col(message) if isinstance(message, str) else message
-    rest = F.regexp_replace(m, rf"\A(?:{WS_NO_LF_CLASS}*\n)+", "")
+    rest = F.regexp_replace(m, rf"\A{WS_CLASS}*\n", "")
     h = F.regexp_replace(F.substring_index(rest, "\n", 1), r"\r\z", "")
     return F.when(h.rlike(rf"\A{WS_NO_LF_CLASS}*\z"), F.lit("")).otherwise(h)
 
@@ -78,12 +84,13 @@ def message_facts(message: Column | str = "message") -> list[Column]:
 
     The text after the header splits at the first line holding a breaking-change note or
     an issue reference: before is the body, from there on the footer (each trimmed, null
-    when empty).  Notes are ``{title, text}`` from ``BREAKING CHANGE:`` lines; mentions
-    are ``@name`` handles; references are ``#n`` issues with an optional
-    ``owner/repository`` and action word (forms of close, fix and resolve).
+    when empty).  Notes are ``{title, text}`` from ``BREAKING CHANGE:`` lines and the lines
+    that continue them; mentions are ``@name`` handles; references are ``#n`` issues, in the
+    header or after it, with an optional ``owner/repository`` and action word (forms of
+    close, fix and resolve).  ``merge`` is the header of a merge commit.
     """
     m = F.col(message) if isinstance(message, str) else message
-    after_header = F.regexp_replace(m, rf"\A(?:{WS_NO_LF_CLASS}*\n)*[^\n]*(?:\n|\z)", "")
+    after_header = F.regexp_replace(m, rf"\A(?:{WS_CLASS}*\n)?[^\n]*(?:\n|\z)", "")
     first_footer = F.regexp_extract(after_header, FOOTER_START, 0)
     body_raw = F.left(after_header, F.length(after_header) - F.length(first_footer))
     body = F.nullif(_trim(body_raw), F.lit(""))
@@ -95,7 +102,8 @@ def message_facts(message: Column | str = "message") -> list[Column]:
         F.arrays_zip(titles.alias("title"), texts.alias("text")),
         lambda x: F.struct(F.lit("BREAKING CHANGE").alias("title"), _trim(x["text"]).alias("text")),
     )
-    scan = F.coalesce(after_header, F.lit(""))
+    header = header_of(m)
+    scan = F.concat_ws("\n", header, after_header)
     raw = F.regexp_extract_all(scan, F.lit(REFERENCE_PATTERN), 0)
     lead = F.regexp_extract_all(scan, F.lit(REFERENCE_PATTERN), 1)
     owner = F.regexp_extract_all(scan, F.lit(REFERENCE_PATTERN), 2)
@@ -126,7 +134,7 @@ def message_facts(message: Column | str = "message") -> list[Column]:
         notes.alias("notes"),
         references.alias("references"),
         mentions.alias("mentions"),
-        F.lit(None).cast("string").alias("merge"),
+        F.when(header.rlike(MERGE_PATTERN), header).alias("merge"),
         revert.alias("revert"),
     ]
 
