@@ -26,6 +26,8 @@ Seeds are ``(repo_id, key, oid, value)`` rows.  Two tracking modes share the eng
 
 from __future__ import annotations
 
+from itertools import count
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,7 +161,6 @@ def closure(
     *,
     track: str = "depth",
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    max_rounds: int = 1_000_000,
 ) -> DataFrame:
     """Close ``seeds (repo_id, key, oid, value)`` over all parents within each repository.
 
@@ -182,7 +183,7 @@ def closure(
     )
 
     reached_parts: list[DataFrame] = []
-    for round_no in range(max_rounds):
+    for round_no in count():
         if round_no > 0:
             active = frontier.select("repo_id", "block").distinct()
             block_edges = edges.join(active, ["repo_id", "block"], "left_semi")
@@ -214,8 +215,6 @@ def closure(
         frontier = checkpoint_frame(frontier)
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError("ancestor closure did not converge")
 
     result = _union_all(reached_parts)
     if len(reached_parts) > 1:

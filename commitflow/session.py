@@ -98,16 +98,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "commi
 _PREPARED: dict = {}
 
 
+def _file_versions(spark: SparkSession, files: list[str]) -> tuple:
+    """Path, size and modification time of input files, listed once per folder."""
+    found = []
+    for folder in sorted({f.rpartition("/")[0] for f in files}):
+        hpath, fs = _hadoop_path(spark, folder)
+        found += [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(hpath)]
+    return tuple(sorted(found))
+
+
 def prepared_once(df: DataFrame, purpose: tuple, build) -> DataFrame:
     """``build(df)``, materialized once per session and table version, then reused.
 
     Several operators of a job (and later jobs on the same tables) need the same prepared
     form of a large table, such as the commit graph or the tree index.  The key holds the
-    plan and the input files, so a table that gains files is prepared afresh.
+    plan and the input files with their sizes and times, so a table that gains files or is
+    rewritten in place is prepared afresh.
     """
     spark = df.sparkSession
     try:
-        files = tuple(sorted(df.inputFiles()))
+        files = _file_versions(spark, df.inputFiles())
     except Exception:
         files = ()
     key = (spark.sparkContext.applicationId, purpose, df.semanticHash(), files)

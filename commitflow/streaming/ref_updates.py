@@ -95,13 +95,15 @@ def new_commits_of_updates(updates: DataFrame, commits: DataFrame) -> DataFrame:
     u = updates.select("repo_id", "update_id", "full_name", "old_oid", "new_oid")
     known = commits.select("repo_id", "oid").distinct()
     new_ok = u.join(known.withColumnRenamed("oid", "new_oid"), ["repo_id", "new_oid"], "left_semi")
-    heads = new_ok.select("repo_id", (F.col("update_id") * 2).alias("key"), F.col("new_oid").alias("oid"))
+    heads = new_ok.select("repo_id", "update_id", F.lit(0).alias("side"), F.col("new_oid").alias("oid"))
     olds = new_ok.filter(F.col("old_oid") != ZERO_OID).select(
-        "repo_id", (F.col("update_id") * 2 + 1).alias("key"), F.col("old_oid").alias("oid")
-    )
-    reach = graph.reachable(commits, heads.unionByName(olds)).select(
-        "repo_id", F.floor(F.col("key") / 2).cast("long").alias("update_id"), "oid", (F.col("key") % 2).alias("side")
+        "repo_id", "update_id", F.lit(1).alias("side"), F.col("old_oid").alias("oid")
     )
+    # Update ids may use all 64 bits, so a hash of id and side is the key, and both are looked up again.
+    seeds = heads.unionByName(olds).withColumn("key", F.xxhash64("update_id", "side"))
+    reach = graph.reachable(commits, seeds.select("repo_id", "key", "oid")).join(
+        seeds.select("repo_id", "key", "update_id", "side").distinct(), ["repo_id", "key"]
+    ).select("repo_id", "update_id", "oid", "side")
     rng = reach.filter(F.col("side") == 0).drop("side").join(
         reach.filter(F.col("side") == 1).drop("side"), ["repo_id", "update_id", "oid"], "left_anti"
     )
