@@ -13,7 +13,7 @@ import os
 import re
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -666,6 +666,29 @@ def rotate_by_bytes(spark: SparkSession, tables_dir: str, max_bytes: int = 10485
     return rotation.rotate_by_bytes(pos, "_bytes", max_bytes, max_lines).select("repo_id", "oid", "file_seq")
 
 
+def _write_export(t: HistoryTables, out_dir: str, run_ts: str, prefix: str | None, max_lines: int | None, max_bytes: int | None):
+    """Write the snapshot's records as rotating files; return the records and the file manifest."""
+    sel = extract.snapshot_selection(t.repos, t.requests, t.refs, t.tags, t.commits)
+    rec = checkpoint_frame(_records_of(t, sel.commits))
+    epochs = t.commits.select("repo_id", "oid", F.col("committer.epoch_s").alias("_epoch"))
+    lined = rec.join(epochs, ["repo_id", "oid"]).withColumn("line", json_line(record_struct()))
+    lined = lined.select("repo_id", "oid", "ref_order", "_epoch", "line", (F.octet_length("line") + 1).alias("_bytes"))
+    pos = rotation.dense_positions(lined, [F.col("ref_order"), F.col("_epoch").desc(), F.col("oid")])
+    if max_bytes is None and max_lines is not None:
+        files = rotation.rotate_by_lines(pos, max_lines)
+    else:
+        files = rotation.rotate_by_bytes(pos, "_bytes", max_bytes, max_lines)
+    names = repository_names_op(t.repos, t.repo_labels, overrides=False)
+    prefixes = names.select("repo_id", (F.lit(prefix) if prefix else F.col("repo_name")).alias("prefix"))
+    return rec, write_jsonl(files, out_dir, prefixes, run_ts)
+
+
+def _file_of_line() -> list:
+    """Repository and name of the file a line was read from: each repository has its own folder."""
+    path = F.col("_metadata.file_path")
+    return [F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).cast("long").alias("repo_id"), F.col("_metadata.file_name").alias("name")]
+
+
 def export_jsonl_rotated(
     spark: SparkSession,
     tables_dir: str,
@@ -676,22 +699,49 @@ def export_jsonl_rotated(
     max_bytes: int | None = 1048576,
 ) -> DataFrame:
     """Write the snapshot's commit records as rotating JSON Lines files; return the lines read back."""
-    t = _tables(spark, tables_dir)
     out_dir = out_dir or fresh_output_dir(spark, "export")
-    sel = extract.snapshot_selection(t.repos, t.requests, t.refs, t.tags, t.commits)
-    rec = _records_of(t, sel.commits)
-    epochs = t.commits.select("repo_id", "oid", F.col("committer.epoch_s").alias("_epoch"))
-    rec = rec.join(epochs, ["repo_id", "oid"]).withColumn("line", json_line(record_struct()))
-    rec = rec.withColumn("_bytes", F.octet_length("line") + 1)
-    pos = rotation.dense_positions(rec, [F.col("ref_order"), F.col("_epoch").desc(), F.col("oid")])
-    files = rotation.rotate_by_bytes(pos, "_bytes", max_bytes, max_lines)
-    names = repository_names_op(t.repos, t.repo_labels, overrides=False)
-    prefixes = names.select("repo_id", (F.lit(prefix) if prefix else F.col("repo_name")).alias("prefix"))
-    manifest = write_jsonl(files, out_dir, prefixes, run_ts)
-    written = spark.read.text(os.path.join(out_dir, "*", "*.jsonl")).withColumn("path", F.input_file_name())
-    return written.select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("name"), F.col("value").alias("line")
-    ).join(manifest.select("repo_id", "file_seq", "name"), "name")
+    _, manifest = _write_export(_tables(spark, tables_dir), out_dir, run_ts, prefix, max_lines, max_bytes)
+    written = spark.read.text(os.path.join(out_dir, "*", "*.jsonl")).select(*_file_of_line(), F.col("value").alias("line"))
+    return written.join(manifest.select("repo_id", "file_seq", "name"), ["repo_id", "name"]).select("name", "line", "repo_id", "file_seq")
+
+
+_PERSON = "struct<name:string,email:string,timestamp:string>"
+EXPORT_SCHEMA = (
+    f"oid string, subject string, body string, author {_PERSON}, committer {_PERSON}, parents array<string>, "
+    "repository struct<name:string,url:string>"
+)
+
+
+def export_round_trip(spark: SparkSession, tables_dir: str, n: int = 1000, out_dir: str | None = None) -> DataFrame:
+    """Export the snapshot's records, ``n`` lines per file, read all files back and compare.
+
+    One row per line read (``same``, ``changed``, or ``extra`` for a line without a record or a
+    record's further lines) and one per record without a line (``lost``).  Lines that don't
+    fit the declared schema end the run.  The stacked dataset is written beside the files.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "round-trip")
+    lines_dir = os.path.join(out_dir, "lines")
+    records, manifest = _write_export(_tables(spark, tables_dir), lines_dir, "2024-01-15T09:05:00Z", None, n, None)
+    read = spark.read.schema(EXPORT_SCHEMA).option("mode", "FAILFAST").json(os.path.join(lines_dir, "*", "*.jsonl"))
+    people = [F.col(f"{who}.{part}").alias(f"{who}_{short}") for who in ("author", "committer") for part, short in (("name", "name"), ("email", "email"), ("timestamp", "ts"))]
+    back = read.select(
+        *_file_of_line(), "oid", "subject", "body", *people, "parents",
+        F.col("repository.name").alias("repo_name"), F.col("repository.url").alias("repo_url"),
+    ).join(manifest.select("repo_id", "file_seq", "name"), ["repo_id", "name"])
+    values = F.struct(*COMMIT_RECORD_COLUMNS)
+    first = Window.partitionBy("repo_id", "oid").orderBy("file_seq")
+    back = back.select("repo_id", "oid", "file_seq", values.alias("back")).withColumn("copy", F.row_number().over(first))
+    expected = records.select("repo_id", "oid", values.alias("record"))
+    both = back.join(expected, ["repo_id", "oid"], "full")
+    status = (
+        F.when(F.col("back").isNull(), "lost")
+        .when(F.col("record").isNull() | (F.col("copy") > 1), "extra")
+        .when(F.to_json("back", {"ignoreNullFields": "false"}) == F.to_json("record", {"ignoreNullFields": "false"}), "same")
+        .otherwise("changed")
+    )
+    stacked = os.path.join(out_dir, "records")
+    both.select("repo_id", "oid", "file_seq", status.alias("status"), "back.*").write.parquet(stacked)
+    return spark.read.parquet(stacked)
 
 
 # Loading -------------------------------------------------------------------------------------
