@@ -31,7 +31,7 @@ from commitflow.operators.records import (
     split_messages as split_messages_op,
     validate_repositories as validate_repositories_op,
 )
-from commitflow.plans import extract, reports
+from commitflow.plans import extract, ingest, reports
 from commitflow.session import checkpoint_frame, fresh_output_dir
 from commitflow.sources.jsonl import run_stamp, write_jsonl
 from commitflow.sources.tables import SCHEMAS, HistoryTables, read_table, table_path
@@ -332,6 +332,19 @@ def run_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _incremental(t, "snapshot").diagnostics
 
 
+def scheduled_ingestion(
+    spark: SparkSession, tables_dir: str, runs: list[datetime] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The commits dataset after scheduled runs, each of which appends new commits and then stores its state."""
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or fresh_output_dir(spark, "ingestion")
+    runs = ingest.yearly() if runs is None else runs
+    updates = checkpoint_frame(t.ref_updates)
+    for number, instant in enumerate(runs, 1):
+        ingest.ingest_run(updates, t.commits, out_dir, number, instant)
+    return ingest.ingested_commits(spark, out_dir, len(runs))
+
+
 def advance_checkpoints(spark: SparkSession, tables_dir: str, run_ts: str = "2027-01-08T00:00:00Z") -> DataFrame:
     """State after a successful incremental run: resolved heads replace each repository's state."""
     t = _tables(spark, tables_dir)
