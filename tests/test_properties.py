@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -86,6 +87,15 @@ def test_line_diff_counts_match_dynamic_programming(before, after):
     assert lines.line_diff_counts(before, after) == (len(b) - lcs, len(a) - lcs)
 
 
+def test_line_diff_memory_grows_with_the_lines():
+    before = "".join(f"line {k}\n" if k % 9 else "\n" for k in range(40_000))
+    after = "first\n" + before.replace("line 7\n", "").replace("line 39999\n", "last\n")
+    tracemalloc.start()
+    assert lines.line_diff_counts(before.encode(), after.encode()) == (2, 2)
+    assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    tracemalloc.stop()
+
+
 @settings(max_examples=200, deadline=None)
 @given(data=st.binary(max_size=40))
 def test_invalid_utf8_is_replaced(data):
