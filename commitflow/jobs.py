@@ -291,6 +291,20 @@ def since_ref_extract_commits(spark: SparkSession, tables_dir: str, since_ref: s
     )
 
 
+def snapshot_diagnostics(spark: SparkSession, tables_dir: str, since_ref: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Run a snapshot, with or without a since-ref; write its diagnostics beside its records and return them.
+
+    The diagnostics are written first, so they are there even if writing the records fails.
+    """
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or fresh_output_dir(spark, "snapshot")
+    folder = os.path.join(out_dir, "diagnostics")
+    extract.snapshot_events(t.repos, t.requests, t.refs, t.tags, t.commits, since_ref).write.parquet(folder)
+    records = snapshot_extract_commits(spark, tables_dir) if since_ref is None else since_ref_extract_commits(spark, tables_dir, since_ref)
+    records.write.parquet(os.path.join(out_dir, "commits"))
+    return spark.read.parquet(folder)
+
+
 def since_date_extract_commits(spark: SparkSession, tables_dir: str, since: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """Snapshot extraction keeping commits strictly after ``since``, over full reachability."""
     t = _tables(spark, tables_dir)
@@ -616,6 +630,25 @@ def time_between_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.time_between_releases(tips.select("repo_id", "full_name", "commit_oid"), t.commits)
 
 
+def lead_time_to_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first release tag that holds each commit, and the days from authoring to that release."""
+    t = _tables(spark, tables_dir)
+    tags = refops.peel_tag_refs(t.refs, t.tags, t.commits).filter(F.col("commit_oid").isNotNull())
+    return reports.lead_time_to_release(tags.select("repo_id", "full_name", "commit_oid"), t.commits)
+
+
+def merge_cycle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits and authors that each merge into the main branch landed, and the days from first work to merge."""
+    t = _tables(spark, tables_dir)
+    return reports.merge_cycle_time(t.refs, t.commits)
+
+
+def files_changed_together(spark: SparkSession, tables_dir: str, min_commits: int = 3) -> DataFrame:
+    """Pairs of files that keep changing in the same commits."""
+    t = _tables(spark, tables_dir)
+    return reports.files_changed_together(trees.first_parent_file_changes(t.commits, t.commits, t.tree_entries), t.commits, min_commits)
+
+
 def fleet_repository_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per repository with history size, people and time span."""
     t = _tables(spark, tables_dir)

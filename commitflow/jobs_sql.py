@@ -451,3 +451,40 @@ SELECT p.repo_id, p.oid, len(c.parents) >= 2 AS merge
 FROM pairs p JOIN (SELECT DISTINCT repo_id, oid, parents FROM commits) c USING (repo_id, oid)
 WHERE NOT p.root AND NOT EXISTS (SELECT 1 FROM changes x WHERE x.repo_id = p.repo_id AND x.oid = p.oid)
 """
+
+SNAPSHOT_DIAGNOSTICS_SQL = f"""{RES},
+  {closure_cte('walk', HEADS)}
+SELECT repo_id, 'unsupported_format' AS code, 'error' AS level, CAST(NULL AS VARCHAR) AS subject FROM ({UNSUPPORTED_FORMATS_SQL})
+UNION ALL SELECT repo_id, 'missing_ref', 'warning', ref FROM resolved WHERE NOT resolved AND repo_id IN {SUPPORTED}
+UNION ALL SELECT DISTINCT w.repo_id, 'incomplete_history', 'error', NULL FROM walk w JOIN {MISSING} m USING (repo_id, oid) WHERE w.repo_id IN {SUPPORTED}
+"""
+LEAD_TIME_SQL = f"""WITH RECURSIVE {TIPS_SQL},
+  releases AS (SELECT t.repo_id, t.k, t.oid, c.committer.epoch_s AS at FROM tips t JOIN ({DISTINCT_COMMITS}) c USING (repo_id, oid) WHERE starts_with(t.k, 'refs/tags/')),
+  {closure_cte('walk', 'releases')},
+  ranked AS (SELECT w.repo_id, w.oid, w.k, r.at, row_number() OVER (PARTITION BY w.repo_id, w.oid ORDER BY r.at, CAST(w.k AS BLOB)) AS n
+             FROM walk w JOIN releases r ON r.repo_id = w.repo_id AND r.k = w.k)
+SELECT r.repo_id, r.oid, r.k AS release, (r.at - c.author.epoch_s) / 86400 AS lead_days
+FROM ranked r JOIN ({DISTINCT_COMMITS}) c USING (repo_id, oid) WHERE n = 1
+"""
+MERGE_CYCLE_SQL = f"""WITH RECURSIVE
+  line AS (
+    SELECT c.repo_id, c.oid, c.parents, c.committer.epoch_s AS at FROM {MAIN_TIP} t JOIN ({DISTINCT_COMMITS}) c USING (repo_id, oid)
+    UNION ALL
+    SELECT c.repo_id, c.oid, c.parents, c.committer.epoch_s FROM line l JOIN ({DISTINCT_COMMITS}) c ON c.repo_id = l.repo_id AND c.oid = l.parents[1]),
+  merges AS (SELECT * FROM line WHERE len(parents) >= 2),
+  {closure_cte('above', '(SELECT repo_id, oid AS k, oid FROM merges)')},
+  {closure_cte('below', '(SELECT repo_id, oid AS k, parents[1] AS oid FROM merges)')},
+  landed AS (SELECT a.repo_id, a.k, c.author.email AS email, c.author.epoch_s AS t FROM above a JOIN ({DISTINCT_COMMITS}) c USING (repo_id, oid)
+             WHERE a.oid <> a.k AND NOT EXISTS (SELECT 1 FROM below b WHERE b.repo_id = a.repo_id AND b.k = a.k AND b.oid = a.oid))
+SELECT m.repo_id, m.oid, make_timestamp(m.at * 1000000) AS merged_at, count(l.k) AS commits, count(DISTINCT l.email) AS authors,
+  make_timestamp(min(l.t) * 1000000) AS started_at, (m.at - min(l.t)) / 86400 AS cycle_days
+FROM merges m LEFT JOIN landed l ON l.repo_id = m.repo_id AND l.k = m.oid GROUP BY m.repo_id, m.oid, m.at
+"""
+FILE_PAIRS_SQL = f"""WITH RECURSIVE {FILE_CHANGES_CTE},
+  t AS (SELECT DISTINCT x.repo_id, x.oid, x.path FROM changes x JOIN (SELECT DISTINCT repo_id, oid, parents FROM commits) c USING (repo_id, oid) WHERE len(c.parents) <= 1),
+  n AS (SELECT repo_id, path, count(*) AS n FROM t GROUP BY ALL),
+  p AS (SELECT a.repo_id, a.path AS path_a, b.path AS path_b, count(*) AS commits
+        FROM t a JOIN t b ON b.repo_id = a.repo_id AND b.oid = a.oid AND CAST(a.path AS BLOB) < CAST(b.path AS BLOB) GROUP BY ALL)
+SELECT p.*, p.commits / (a.n + b.n - p.commits) AS share
+FROM p JOIN n a ON a.repo_id = p.repo_id AND a.path = path_a JOIN n b ON b.repo_id = p.repo_id AND b.path = path_b WHERE p.commits >= 3
+"""

@@ -130,6 +130,28 @@ def since_ref_selection(repos, requests, refs, tags, commits, since_ref: str, *,
     return Selection(selected, resolved, failed)
 
 
+def snapshot_events(repos, requests, refs, tags, commits, since_ref: str | None = None, *, block_rows=graph.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Warnings and errors of a snapshot run: ``(repo_id, code, level, subject)``.
+
+    An unsupported object format or a since-ref that doesn't resolve ends a repository's run,
+    so nothing else is reported for it.  Other repositories report each request that doesn't
+    resolve, and once if the history of their requests reaches a commit absent from ``commits``.
+    """
+    peeled = peel_tags(tags)
+    ended = _diag(validate_repositories(repos), "unsupported_format", "error")
+    if since_ref is not None:
+        asking = requests.select("repo_id").distinct().join(ended, "repo_id", "left_anti")
+        since = resolve_refs(asking.select("repo_id", F.lit(0).alias("ref_order"), F.lit(since_ref).alias("ref")), refs, tags, commits, peeled)
+        ended = ended.unionByName(_diag(since.filter(~F.col("resolved")), "missing_since_ref", "error", "ref"))
+    ended = checkpoint_frame(ended, small=True)
+    resolved = checkpoint_frame(resolve_refs(requests.join(ended, "repo_id", "left_anti"), refs, tags, commits, peeled), small=True)
+    heads = resolved.filter("resolved").select("repo_id", F.col("ref_order").alias("label"), F.col("head_oid").alias("oid"))
+    bad = incomplete_repositories(graph.first_reaching(commits, heads, block_rows=block_rows), commits)
+    return ended.unionByName(_diag(resolved.filter(~F.col("resolved")), "missing_ref", "warning", "ref")).unionByName(
+        _diag(bad, "incomplete_history", "error")
+    )
+
+
 def all_branches_selection(refs: DataFrame, commits: DataFrame, *, block_rows=graph.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Union of the histories of every local branch: ``(repo_id, oid, branch, incomplete)``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from commitflow.functions.columns import offset_text, utc_date, utc_month
 from commitflow.operators import graph
 from commitflow.operators.enrich import conventional_fields
+from commitflow.session import checkpoint_frame
 
 
 def commits_per_author_month(commits: DataFrame) -> DataFrame:
@@ -246,3 +247,64 @@ def time_between_releases(release_tips: DataFrame, commits: DataFrame, **kw) ->
         ((F.col("epoch") - F.col("_prev_epoch")) / 86400.0).cast("double").alias("days_since"),
         F.coalesce("commits", F.lit(0)).cast("long").alias("commits"),
     )
+
+
+def lead_time_to_release(releases: DataFrame, commits: DataFrame, **kw) -> DataFrame:
+    """First release that holds each commit, with the days from authoring to it.
+
+    ``releases (repo_id, full_name, commit_oid)`` are ordered by commit time.  Each commit
+    carries only the first release that reaches it, so history is walked once, not once per release.
+    """
+    times = commits.select("repo_id", F.col("oid").alias("commit_oid"), F.col("committer.epoch_s").alias("released"))
+    order = Window.partitionBy("repo_id").orderBy("released", F.col("full_name").cast("binary"))
+    ranked = releases.join(times, ["repo_id", "commit_oid"]).withColumn("label", F.row_number().over(order))
+    first = graph.first_reaching(commits, ranked.select("repo_id", "label", F.col("commit_oid").alias("oid")), **kw)
+    authored = commits.select("repo_id", "oid", F.col("author.epoch_s").alias("authored"))
+    named = first.join(ranked.select("repo_id", "label", F.col("full_name").alias("release"), "released"), ["repo_id", "label"])
+    days = ((F.col("released") - F.col("authored")) / 86400).alias("lead_days")
+    return named.join(authored, ["repo_id", "oid"]).select("repo_id", "oid", "release", days)
+
+
+def merge_cycle_time(refs: DataFrame, commits: DataFrame, **kw) -> DataFrame:
+    """What each merge into the main branch landed, by whom, and how long that took.
+
+    The main branch's line follows first parents.  Every commit belongs to the oldest commit
+    of the line that reaches it, which is the merge that landed it.
+    """
+    tips = main_branch_tips(refs).select("repo_id", F.lit(0).cast("long").alias("key"), F.col("tip_oid").alias("oid"))
+    first_parents = commits.withColumn("parents", F.slice("parents", 1, 1))
+    line = graph.reachable(first_parents, tips, **kw).select("repo_id", "oid", (-F.col("depth")).cast("long").alias("label"))
+    owned = graph.first_reaching(commits, line, **kw)
+    facts = commits.select(
+        "repo_id", "oid", F.col("author.epoch_s").alias("authored"), F.col("author.email").alias("email"),
+        F.col("committer.epoch_s").alias("merged"), (F.size("parents") >= 2).alias("merge"),
+    )
+    merges = line.join(facts.filter("merge"), ["repo_id", "oid"]).select("repo_id", "label", F.col("oid").alias("merge_oid"), "merged")
+    landed = owned.join(facts.select("repo_id", "oid", "authored", "email"), ["repo_id", "oid"])
+    other = F.col("oid") != F.col("merge_oid")
+    grouped = landed.join(merges, ["repo_id", "label"]).groupBy("repo_id", "merge_oid", "merged").agg(
+        F.count_if(other).alias("commits"),
+        F.countDistinct(F.when(other, F.col("email"))).alias("authors"),
+        F.min(F.when(other, F.col("authored"))).alias("started"),
+    )
+    return grouped.select(
+        "repo_id", F.col("merge_oid").alias("oid"), F.timestamp_seconds("merged").alias("merged_at"), "commits", "authors",
+        F.timestamp_seconds("started").alias("started_at"), ((F.col("merged") - F.col("started")) / 86400).alias("cycle_days"),
+    )
+
+
+def files_changed_together(changes: DataFrame, commits: DataFrame, min_commits: int = 3) -> DataFrame:
+    """Pairs of files that at least ``min_commits`` commits change together, merges aside.
+
+    A file changed in fewer commits can't be part of such a pair, so it leaves before pairs are formed.
+    """
+    plain = commits.filter(F.size("parents") <= 1).select("repo_id", "oid")
+    touched = changes.select("repo_id", "oid", "path").distinct().join(plain, ["repo_id", "oid"], "left_semi")
+    often = touched.groupBy("repo_id", "path").agg(F.count("*").alias("n")).filter(F.col("n") >= min_commits)
+    kept = checkpoint_frame(touched.join(often, ["repo_id", "path"]))
+    a = kept.select("repo_id", "oid", F.col("path").alias("path_a"), F.col("n").alias("n_a"))
+    b = kept.select("repo_id", "oid", F.col("path").alias("path_b"), F.col("n").alias("n_b"))
+    pairs = a.join(b, ["repo_id", "oid"]).filter(F.col("path_a") < F.col("path_b"))
+    counted = pairs.groupBy("repo_id", "path_a", "path_b", "n_a", "n_b").agg(F.count("*").alias("commits"))
+    share = (F.col("commits") / (F.col("n_a") + F.col("n_b") - F.col("commits"))).alias("share")
+    return counted.filter(F.col("commits") >= min_commits).select("repo_id", "path_a", "path_b", "commits", share)

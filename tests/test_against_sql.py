@@ -65,6 +65,10 @@ CASES = {
     "first_parent_file_changes": (jobs.first_parent_file_changes, q.FIRST_PARENT_CHANGES_SQL),
     "hot_files_topk": (jobs.hot_files_topk, q.HOT_FILES_SQL),
     "empty_commits": (jobs.empty_commits, q.EMPTY_COMMITS_SQL),
+    "snapshot_diagnostics": (jobs.snapshot_diagnostics, q.SNAPSHOT_DIAGNOSTICS_SQL),
+    "lead_time_to_release": (jobs.lead_time_to_release, q.LEAD_TIME_SQL),
+    "merge_cycle_time": (jobs.merge_cycle_time, q.MERGE_CYCLE_SQL),
+    "files_changed_together": (jobs.files_changed_together, q.FILE_PAIRS_SQL),
     "current_ref_tips_stream": (stream_jobs.current_ref_tips_stream, qs.CURRENT_REF_TIPS_SQL),
     "stream_commits_from_ref_updates": (stream_jobs.stream_commits_from_ref_updates, qs.PUSHED_COMMITS_SQL),
 }
