@@ -33,6 +33,7 @@ from commitflow.operators.records import (
 )
 from commitflow.plans import extract, ingest, reports
 from commitflow.session import checkpoint_frame, fresh_output_dir
+from commitflow.sources import git_scan
 from commitflow.sources.jsonl import run_stamp, write_jsonl
 from commitflow.sources.tables import SCHEMAS, HistoryTables, read_table, table_path
 
@@ -790,6 +791,65 @@ def export_round_trip(spark: SparkSession, tables_dir: str, n: int = 1000, out_d
     return spark.read.parquet(stacked)
 
 
+# Scanning ------------------------------------------------------------------------------------
+
+
+def _scanned(spark: SparkSession, tables_dir: str, out_dir: str) -> HistoryTables:
+    """Scan the archived repositories of ``repo_files`` into history tables under ``out_dir``."""
+    files = spark.read.parquet(os.path.join(tables_dir, "repo_files.parquet"))
+    git_scan.scan_history(spark, git_scan.unpack_folders(files, os.path.join(out_dir, "folders")), out_dir)
+    return HistoryTables(spark, out_dir)
+
+
+def scan_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every ref, tag, commit, tree entry and blob of the archived repositories, one row each.
+
+    The history tables, the ``repos`` table and the rejected folders are written under ``out_dir``.
+    """
+    t = _scanned(spark, tables_dir, out_dir or fresh_output_dir(spark, "scan"))
+    fields = [(who, field) for who in ("author", "committer") for field in ("name", "email", "epoch_s", "offset_min")]
+    people = [F.col(f"{who}.{field}").alias(f"{who}_{field}") for who, field in fields]
+    target = F.col("target_oid")
+    items = [
+        t.refs.select("repo_id", F.lit("ref").alias("item"), target.alias("oid"), F.col("full_name").alias("name")),
+        t.tags.select("repo_id", F.lit("tag").alias("item"), F.col("tag_oid").alias("oid"), F.col("tag_name").alias("name"), target, F.col("target_type").alias("kind")),
+        t.tree_entries.select("repo_id", F.lit("tree_entry").alias("item"), F.col("tree_oid").alias("oid"), "name", F.col("oid").alias("target_oid"), "kind"),
+        t.blobs.select("repo_id", F.lit("blob").alias("item"), "oid", F.lit("").alias("name"), "size"),
+        t.commits.select("repo_id", F.lit("commit").alias("item"), "oid", F.lit("").alias("name"), F.col("tree_oid").alias("target_oid"), "parents", "message", *people),
+    ]
+    out = items[0]
+    for item in items[1:]:
+        out = out.unionByName(item, allowMissingColumns=True)
+    return out.select(
+        "repo_id", "item", "oid", "name", "target_oid", "kind", "size", "parents", "message", *(f"{who}_{field}" for who, field in fields)
+    )
+
+
+def folders_to_file_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From archived repositories to one record per file that each commit of HEAD's history changes.
+
+    Under ``out_dir``: the scanned tables, the records (``file_records``), the folders that
+    can't be scanned (``rejected.parquet``) and the repositories whose history is incomplete (``failed``).
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "folders")
+    t = _scanned(spark, tables_dir, out_dir)
+    head = t.refs.filter("full_name = 'HEAD'").select("repo_id", F.lit(0).alias("label"), F.col("target_oid").alias("oid"))
+    reached = graph.first_reaching(t.commits, head).select("repo_id", "oid")
+    failed = checkpoint_frame(extract.incomplete_repositories(reached, t.commits), small=True)
+    failed.withColumn("reason", F.lit("incomplete_history")).write.parquet(os.path.join(out_dir, "failed"))
+    selected = checkpoint_frame(reached.join(failed, "repo_id", "left_anti"))
+    counts = lines.line_change_counts(trees.first_parent_file_changes(selected, t.commits, t.tree_entries), t.blobs)
+    chosen = t.commits.join(selected, ["repo_id", "oid"], "left_semi")
+    facts = split_messages_op(chosen).select("repo_id", "oid", "subject").join(
+        local_timestamps_op(chosen).select("repo_id", "oid", "committer_ts"), ["repo_id", "oid"]
+    )
+    urls = t.repos.select("repo_id", F.col("remote_url").alias("repo_url"))
+    records = counts.join(facts, ["repo_id", "oid"]).join(urls, "repo_id", "left")
+    records = records.select("repo_id", "oid", "path", "status", "additions", "deletions", "subject", "committer_ts", "repo_url")
+    records.write.parquet(os.path.join(out_dir, "file_records"))
+    return spark.read.parquet(os.path.join(out_dir, "file_records"))
+
+
 # Loading -------------------------------------------------------------------------------------
 
 _OID_COLUMNS = {

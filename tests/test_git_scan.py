@@ -208,3 +208,59 @@ def test_file_changes_and_line_counts_match_git_diff(spark, scanned, repo):
                 continue
             want[(oid, path)] = (status[st], *counts[path])
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def archived(spark, repo, tmp_path_factory):
+    """The repository as a table of files, beside a damaged copy, a shallow one, one of another format and a plain folder."""
+    def files(folder: str) -> dict[str, bytes]:
+        found = {}
+        for at, _, names in os.walk(os.path.join(folder, ".git")):
+            for name in names:
+                with open(os.path.join(at, name), "rb") as file:
+                    found[os.path.relpath(os.path.join(at, name), folder)] = file.read()
+        return found
+
+    whole = files(repo)
+    blob = git(repo, "rev-parse", "light:a.txt").strip()
+    broken = f".git/objects/{blob[:2]}/{blob[2:]}"
+    first = git(repo, "rev-parse", "light").strip()
+    shallow = {p: c for p, c in whole.items() if p != f".git/objects/{first[:2]}/{first[2:]}"}
+    other = str(tmp_path_factory.mktemp("sha256"))
+    git(other, "init", "-q", "--object-format=sha256")
+    bare = {p.removeprefix(".git/"): c for p, c in whole.items()}
+    folders = {1: whole, 2: {**whole, broken: whole[broken][:12]}, 3: files(other), 4: {"README.md": b"text"}, 5: bare, 6: shallow}
+    out = str(tmp_path_factory.mktemp("archived"))
+    rows = [(k, p, bytearray(c)) for k, found in folders.items() for p, c in found.items()]
+    spark.createDataFrame(rows, "repo_id long, path string, content binary").write.parquet(f"{out}/repo_files.parquet")
+    return out
+
+
+def test_archived_repositories_are_scanned_or_rejected(spark, archived, repo, out_root):
+    out = os.path.join(out_root, "archived-scan")
+    rows = jobs.scan_history(spark, archived, out_dir=out).collect()
+    assert {r.repo_id for r in rows} == {1, 5, 6}
+    for repo_id in (1, 5):
+        got = {r.oid for r in rows if r.repo_id == repo_id and r.item in ("commit", "blob", "tag")}
+        listed = git(repo, "cat-file", "--batch-all-objects", "--batch-check=%(objectname) %(objecttype)").splitlines()
+        assert got == {line.split()[0] for line in listed if not line.endswith(" tree")}
+    reasons = {r.repo_id: r.reason for r in _read(spark, out, "rejected").collect()}
+    assert set(reasons) == {2, 3, 4}
+    assert "unreadable" in reasons[2]
+    assert (reasons[3], reasons[4]) == ("object format sha256", "not a repository")
+
+
+def test_file_records_of_archived_repositories(spark, archived, repo, out_root):
+    out = os.path.join(out_root, "archived-records")
+    rows = jobs.folders_to_file_records(spark, archived, out_dir=out).collect()
+    want = set()
+    for oid in git(repo, "rev-list", "HEAD").split():
+        base = (git(repo, "rev-list", "--parents", "-n", "1", oid).split()[1:] or [git(repo, "hash-object", "-t", "tree", "/dev/null").strip()])[0]
+        for line in git(repo, "diff", "--numstat", "--no-renames", base, oid).splitlines():
+            added, deleted, path = line.split("\t")
+            if path != "vendor/ext":
+                want.add((oid, path, None if added == "-" else int(added), None if deleted == "-" else int(deleted)))
+    for repo_id in (1, 5):
+        assert {(r.oid, r.path, r.additions, r.deletions) for r in rows if r.repo_id == repo_id} == want
+    assert {r.repo_id for r in rows} == {1, 5}
+    assert [(r.repo_id, r.reason) for r in spark.read.parquet(f"{out}/failed").collect()] == [(6, "incomplete_history")]
