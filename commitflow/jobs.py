@@ -573,16 +573,36 @@ def _default_enrichers() -> list:
     ]
 
 
+def _enricher_input(t: HistoryTables) -> DataFrame:
+    """Commit records with the whole message, as enrichers see them."""
+    messages = t.commits.select("repo_id", "oid", "message")
+    return commit_records(t.commits, repository_names_op(t.repos, t.repo_labels)).join(messages, ["repo_id", "oid"])
+
+
 def namespaced_enrichment(spark: SparkSession, tables_dir: str, enrichers: list | None = None) -> DataFrame:
     """Commit records with an ``extensions`` struct, one field per enricher namespace."""
-    t = _tables(spark, tables_dir)
-    rec = commit_records(t.commits, repository_names_op(t.repos, t.repo_labels)).join(
-        t.commits.select("repo_id", "oid", "message"), ["repo_id", "oid"]
-    )
-    out, _ = en.enrich(rec, enrichers or _default_enrichers())
+    out, _ = en.enrich(_enricher_input(_tables(spark, tables_dir)), enrichers or _default_enrichers())
     return out.select("repo_id", "oid", "subject", "extensions")
 
 
+def enricher_startup_checks(spark: SparkSession, tables_dir: str, enrichers: list | None = None) -> DataFrame:
+    """One row per enricher: whether it started, what was wrong, and how many records it then filled.
+
+    All enrichers are started first.  If any fails, no history is read and the counts are null.
+    """
+    enrichers = enrichers or _default_enrichers()
+    records = _enricher_input(_tables(spark, tables_dir))
+    problems = en.start_enrichers(records, enrichers)
+    rows = [(n, e.namespace, p is None, p) for n, (e, p) in enumerate(zip(enrichers, problems, strict=True))]
+    started = spark.createDataFrame(rows, "n int, namespace string, started boolean, problem string")
+    if any(problems):
+        return started.select("namespace", "started", "problem", *[F.lit(None).cast("long").alias(c) for c in ("filled", "skipped")])
+    out, _ = en.enrich(records, enrichers)
+    filled = F.array(*[F.count(F.col("extensions").getField(e.namespace)) for e in enrichers])
+    counts = out.agg(F.count("*").alias("records"), filled.alias("each")).select("records", F.posexplode("each").alias("n", "filled"))
+    return started.join(counts, "n").select("namespace", "started", "problem", "filled", (F.col("records") - F.col("filled")).alias("skipped"))
+
+
 def _conventional_only(message: str):
     """Example enricher: the commit type, skipping messages that are not conventional."""
     m = re.match(r"([A-Za-z0-9_]*)(?:\([^)\r\n]*\))?: ", message or "")
@@ -656,6 +676,11 @@ def fleet_repository_overview(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.fleet_repository_overview(t.repos, repository_names_op(t.repos, t.repo_labels), t.commits, t.refs)
 
 
+def contributor_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name and email spelling of the fleet's people, with the person it belongs to."""
+    return reports.contributor_identities(_tables(spark, tables_dir).commits)
+
+
 def hot_files_topk(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequently changed paths per repository."""
     t = _tables(spark, tables_dir)

@@ -488,3 +488,18 @@ FILE_PAIRS_SQL = f"""WITH RECURSIVE {FILE_CHANGES_CTE},
 SELECT p.*, p.commits / (a.n + b.n - p.commits) AS share
 FROM p JOIN n a ON a.repo_id = p.repo_id AND a.path = path_a JOIN n b ON b.repo_id = p.repo_id AND b.path = path_b WHERE p.commits >= 3
 """
+# Every spelling walks to all that share an address or, within a repository, a name.
+CONTRIBUTORS_SQL = f"""WITH RECURSIVE
+  used AS (
+    SELECT repo_id, oid, {{'email': coalesce(author.email, ''), 'name': coalesce(author.name, '')}} AS who, 1 AS authored FROM ({DISTINCT_COMMITS})
+    UNION ALL SELECT repo_id, oid, {{'email': coalesce(committer.email, ''), 'name': coalesce(committer.name, '')}}, 0 FROM ({DISTINCT_COMMITS})),
+  people AS (SELECT who, CAST(sum(authored) AS BIGINT) AS commits FROM used GROUP BY who),
+  shared AS (
+    SELECT DISTINCT who, 0 AS repo_id, translate(trim(who.email, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS value, 'email' AS kind FROM used
+    UNION ALL SELECT DISTINCT who, repo_id, who.name, 'name' FROM used),
+  steps AS (SELECT DISTINCT a.who AS a, b.who AS b FROM shared a JOIN shared b USING (repo_id, value, kind) WHERE value <> ''),
+  walk AS (SELECT who, who AS seen FROM people UNION SELECT w.who, s.b FROM walk w JOIN steps s ON s.a = w.seen)
+SELECT who.name AS name, who.email AS email, min(seen).name AS person_name, min(seen).email AS person_email, any_value(commits) AS commits
+FROM walk JOIN people USING (who) GROUP BY who
+"""

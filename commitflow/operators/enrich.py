@@ -254,19 +254,60 @@ def _outcome_type(data_type: T.DataType) -> T.StructType:
     )
 
 
-def validate_enrichers(enrichers: list) -> None:
-    problems = []
-    seen = set()
+def _namespace_problems(enrichers: list) -> list[str | None]:
+    problems, seen = [], set()
     for e in enrichers:
         if not NAMESPACE_PATTERN.fullmatch(e.namespace or ""):
             problems.append(f"invalid namespace {e.namespace!r}")
-        if e.namespace in seen:
-            problems.append(f"duplicate namespace {e.namespace!r}")
+        else:
+            problems.append(f"duplicate namespace {e.namespace!r}" if e.namespace in seen else None)
         seen.add(e.namespace)
+    return problems
+
+
+def validate_enrichers(enrichers: list) -> None:
+    problems = [p for p in _namespace_problems(enrichers) if p]
     if problems:
         raise ValueError("; ".join(problems))
 
 
+def _column_problem(records: DataFrame, e) -> str | None:
+    """Why an enricher can't work on the columns of ``records``; only the plan is looked at."""
+    if isinstance(e, PythonEnricher):
+        missing = [c for c in e.inputs if c not in records.columns]
+        return f"records have no column {', '.join(missing)}" if missing else None
+    try:
+        records.select(e.build())
+    except Exception as exc:  # whatever building or resolving the expression raises is its failure to start
+        return f"{type(exc).__name__}: {exc}".split("\n", 1)[0]
+    return None
+
+
+def start_enrichers(records: DataFrame, enrichers: list) -> list[str | None]:
+    """Start every enricher and say what is wrong with each, null for those that started.
+
+    Column expressions are resolved against the columns of ``records``.  ``init`` of Python
+    enrichers runs in Spark tasks, where it has to work later.  No record is read.
+    """
+    inits = [(n, e.init) for n, e in enumerate(enrichers) if isinstance(e, PythonEnricher) and e.init is not None]
+
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for i in rows["id"]:
+                n, init = inits[i]
+                try:
+                    init()
+                except Exception as exc:  # reported with the failures of the other enrichers
+                    yield pd.DataFrame({"n": [n], "problem": [f"{type(exc).__name__}: {exc}"]})
+
+    failed = {}
+    if inits:
+        tasks = records.sparkSession.range(0, len(inits), 1, len(inits))
+        failed = {row.n: row.problem for row in tasks.mapInPandas(start, "n int, problem string").collect()}
+    found = zip(_namespace_problems(enrichers), (_column_problem(records, e) for e in enrichers), map(failed.get, range(len(enrichers))), strict=True)
+    return ["; ".join(filter(None, problems)) or None for problems in found]
+
+
 def _run_python_enricher(df: DataFrame, e: PythonEnricher, col_name: str) -> DataFrame:
     out_type = _outcome_type(e.data_type)
     schema = T.StructType(df.schema.fields + [T.StructField(col_name, out_type)])

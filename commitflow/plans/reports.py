@@ -6,11 +6,14 @@ are plain aggregations, windows and joins.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitflow.functions.columns import offset_text, utc_date, utc_month
 from commitflow.operators import graph
+from commitflow.operators.components import connected_components
 from commitflow.operators.enrich import conventional_fields
 from commitflow.session import checkpoint_frame
 
@@ -308,3 +311,33 @@ def files_changed_together(changes: DataFrame, commits: DataFrame, min_commits:
     counted = pairs.groupBy("repo_id", "path_a", "path_b", "n_a", "n_b").agg(F.count("*").alias("commits"))
     share = (F.col("commits") / (F.col("n_a") + F.col("n_b") - F.col("commits"))).alias("share")
     return counted.filter(F.col("commits") >= min_commits).select("repo_id", "path_a", "path_b", "commits", share)
+
+
+def contributor_identities(commits: DataFrame) -> DataFrame:
+    """Name and email spellings of authors and committers, with the person each belongs to.
+
+    Spellings belong together if their emails are equal apart from ASCII case and outer white
+    space, or if one repository holds the same name with both.  Empty values link nothing.
+    Every spelling of such a group is linked to the group's smallest one only, so the links
+    stay as many as the spellings.
+    """
+    def spelling(role: str):
+        return F.struct(*[F.coalesce(F.col(f"{role}.{c}"), F.lit("")).alias(c) for c in ("email", "name")])
+
+    roles = F.array(*[F.struct(spelling(r).alias("who"), F.lit(n).alias("authored")) for r, n in (("author", 1), ("committer", 0))])
+    used = commits.select("repo_id", F.explode(roles).alias("r")).groupBy("repo_id", "r.who").agg(F.sum("r.authored").alias("commits"))
+    used = checkpoint_frame(used)
+    people = used.groupBy("who").agg(F.sum("commits").alias("commits"))
+
+    address = F.translate(F.btrim("who.email", F.lit(" \t\n\x0b\x0c\r")), ascii_uppercase, ascii_lowercase)
+    links = None
+    for spellings, key in ((people.withColumn("address", address), ["address"]), (used.withColumn("name", F.col("who.name")), ["repo_id", "name"])):
+        spellings = spellings.filter(F.col(key[-1]) != "").select(*key, "who")
+        smallest = spellings.groupBy(*key).agg(F.min("who").alias("b"))
+        linked = spellings.join(smallest, key).select(F.col("who").alias("a"), "b")
+        links = linked if links is None else links.union(linked)
+    persons = connected_components(links).withColumnRenamed("node", "who")
+    person = F.coalesce("component", "who")
+    return people.join(persons, "who", "left").select(
+        "who.name", "who.email", person["name"].alias("person_name"), person["email"].alias("person_email"), "commits"
+    )

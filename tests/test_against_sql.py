@@ -69,6 +69,7 @@ CASES = {
     "lead_time_to_release": (jobs.lead_time_to_release, q.LEAD_TIME_SQL),
     "merge_cycle_time": (jobs.merge_cycle_time, q.MERGE_CYCLE_SQL),
     "files_changed_together": (jobs.files_changed_together, q.FILE_PAIRS_SQL),
+    "contributor_identities": (jobs.contributor_identities, q.CONTRIBUTORS_SQL),
     "current_ref_tips_stream": (stream_jobs.current_ref_tips_stream, qs.CURRENT_REF_TIPS_SQL),
     "stream_commits_from_ref_updates": (stream_jobs.stream_commits_from_ref_updates, qs.PUSHED_COMMITS_SQL),
 }

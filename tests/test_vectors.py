@@ -10,6 +10,7 @@ from commitflow.functions import columns as fc
 from commitflow.operators import checkpoints as cp
 from commitflow.operators import enrich as en
 from commitflow.operators import graph, lines, rotation, trees
+from commitflow.plans import reports
 from commitflow.plans.extract import commit_ranges
 from commitflow.sources.jsonl import run_stamp
 from commitflow.sources.tables import SCHEMAS
@@ -323,3 +324,43 @@ def test_conventional_header_variants(spark, message, type_, scope):
     df = spark.createDataFrame([(message,)], "message string")
     cc = df.select(*en.conventional_fields("message")).first()
     assert (cc["type"], cc["scope"]) == (type_, scope)
+
+
+def test_all_enrichers_start_before_any_record_is_read(spark):
+    def broken():
+        raise OSError("no dictionary")
+
+    # Reading a message of these records fails.
+    unread = spark.range(3).select(F.col("id").alias("repo_id"), F.lit("a").alias("oid"), F.raise_error(F.lit("read")).cast("string").alias("message"))
+    text = SCHEMAS["repos"]["path"].dataType
+    problems = en.start_enrichers(unread, [
+        en.ColumnEnricher("length", lambda: F.length("message")),
+        en.ColumnEnricher("missing", lambda: F.length("no_such_column")),
+        en.PythonEnricher("words", lambda r: ("success", "x"), text, init=broken),
+        en.PythonEnricher("words", lambda r: ("success", "x"), text, inputs=["path"], init=lambda: None),
+    ])
+    assert problems[0] is None
+    assert "no_such_column" in problems[1]
+    assert problems[2] == "OSError: no dictionary"
+    assert problems[3] == "duplicate namespace 'words'; records have no column path"
+
+
+def test_people_are_linked_by_address_or_by_name_within_a_repository(spark):
+    def commit(repo, n, author, committer=None):
+        a, c = person(name=author[0], email=author[1]), person(name=(committer or author)[0], email=(committer or author)[1])
+        return (repo, oid(n), oid("t"), "m", a, c, [])
+
+    rows = [
+        commit(1, 1, ("Ann", "ann@x.org")),
+        commit(1, 2, ("Ann", "ann@home.org")),  # same name, same repository
+        commit(2, 3, ("A. Lee", " ANN@home.org\t")),  # same address
+        commit(3, 4, ("Ann", "other@z.org")),  # same name elsewhere: someone else
+        commit(3, 5, ("", ""), ("ann", "")),  # empty values link nobody
+        commit(3, 6, (None, None)),
+    ]
+    got = {(r.name, r.email): (r.person_name, r.person_email, r.commits) for r in reports.contributor_identities(table(spark, "commits", rows)).collect()}
+    lee = ("A. Lee", " ANN@home.org\t")
+    assert got == {
+        ("Ann", "ann@x.org"): (*lee, 1), ("Ann", "ann@home.org"): (*lee, 1), lee: (*lee, 1),
+        ("Ann", "other@z.org"): ("Ann", "other@z.org", 1), ("", ""): ("", "", 2), ("ann", ""): ("ann", "", 0),
+    }
