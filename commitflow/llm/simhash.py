@@ -12,7 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitflow.llm.components import connected_components, find_roots, merge_links
+from commitflow.llm.components import find_roots, merge_links
+from commitflow.operators.components import connected_components
 from commitflow.session import checkpoint_frame
 
 SEED = 42

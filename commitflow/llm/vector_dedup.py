@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitflow.llm.components import connected_components, find_roots, merge_links
+from commitflow.llm.components import find_roots, merge_links
 from commitflow.llm.vectors import finite, matrix
+from commitflow.operators.components import connected_components
 from commitflow.session import checkpoint_frame
 
 FOUND = "a long, b long, sim double, link boolean"
