@@ -364,3 +364,19 @@ def test_people_are_linked_by_address_or_by_name_within_a_repository(spark):
         ("Ann", "ann@x.org"): (*lee, 1), ("Ann", "ann@home.org"): (*lee, 1), lee: (*lee, 1),
         ("Ann", "other@z.org"): ("Ann", "other@z.org", 1), ("", ""): ("", "", 2), ("ann", ""): ("ann", "", 0),
     }
+
+
+def test_moved_lines_add_up_per_path_and_per_area(spark):
+    # "a" is of January 2024, "b" of the first second of February.
+    commits = commits_df(spark, {"a": [], "b": ["a"]}, times={"a": 1_706_745_599, "b": 1_706_745_600})
+    counts = spark.createDataFrame(
+        [
+            (1, oid("a"), "src/x.py", 3, 0), (1, oid("a"), "src/lib/y.py", 2, 1), (1, oid("a"), "README", 1, 0),
+            (1, oid("b"), "src/x.py", 4, 2), (1, oid("b"), "src/X.py", None, None),
+        ],
+        "repo_id bigint, oid string, path string, additions bigint, deletions bigint",
+    )
+    churn = {r.path: tuple(r)[2:] for r in reports.file_churn_per_path(counts).collect()}
+    assert churn == {"src/x.py": (2, 7, 2, 0), "src/lib/y.py": (1, 2, 1, 0), "README": (1, 1, 0, 0), "src/X.py": (1, 0, 0, 1)}
+    areas = {(r.area, r.month.isoformat()): tuple(r)[3:] for r in reports.change_volume_by_area(counts, commits).collect()}
+    assert areas == {("src", "2024-01-01"): (2, 1, 5, 1), (".", "2024-01-01"): (1, 1, 1, 0), ("src", "2024-02-01"): (2, 1, 4, 2)}
