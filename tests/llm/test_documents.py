@@ -202,6 +202,41 @@ def test_license_notices_need_both_classifier_and_template(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(200, 2, "mit"), (201, 0, "apache"), (202, 0, "gpl"), (203, 0, "cc-by-nc")}
 
 
+WRAPPED = {
+    "mit": """The MIT License (MIT)
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    "bsd": """/*
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are
+ * met:
+ */
+int main() { return 0; }""",
+    "gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+import os""",
+}
+
+
+def prose(seed: int, rows: int = 150) -> list:
+    rng = random.Random(seed)
+    words = "the river ran past a mill where they ground work and general version of public corn under law".split()
+    return [(k, "\n".join(" ".join(rng.choices(words, k=15)) for _ in range(4))) for k in range(rows)]
+
+
+def test_wrapped_license_notices_are_found(spark):
+    docs = frame(spark, [*prose(4), *((200 + k, text) for k, text in enumerate(WRAPPED.values())), (300, f"{prose(5)[0][1]}\n{WRAPPED['gpl']}")])
+    found = licenses.license_notices(docs, licenses.train_license_model(docs)).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(200, 0, "mit"), (200, 4, "mit"), (201, 1, "bsd"), (202, 0, "gpl"), (300, 4, "gpl")}
+
+
 def test_empty_tables(spark, out_root):
     none = frame(spark, [])
     assert simhash.simhash_groups(none).count() == 0
