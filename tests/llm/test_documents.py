@@ -237,6 +237,14 @@ def test_wrapped_license_notices_are_found(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(200, 0, "mit"), (200, 4, "mit"), (201, 1, "bsd"), (202, 0, "gpl"), (300, 4, "gpl")}
 
 
+def test_notices_in_the_corpus_do_not_count_as_ordinary_text(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."
+    rest = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."
+    docs = frame(spark, [*prose(6), *((200 + k, (grant, rest)[k % 2]) for k in range(100)), (400, "Released under the MIT License.")])
+    found = licenses.license_notices(docs, licenses.train_license_model(docs)).collect()
+    assert {(r.doc_id, r.family) for r in found} == {(400, "mit"), *((200 + k, ("mit", "bsd")[k % 2]) for k in range(100))}
+
+
 def test_empty_tables(spark, out_root):
     none = frame(spark, [])
     assert simhash.simhash_groups(none).count() == 0
