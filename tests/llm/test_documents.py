@@ -245,6 +245,21 @@ def test_notices_in_the_corpus_do_not_count_as_ordinary_text(spark):
     assert {(r.doc_id, r.family) for r in found} == {(400, "mit"), *((200 + k, ("mit", "bsd")[k % 2]) for k in range(100))}
 
 
+def test_notices_of_further_and_unknown_families(spark):
+    notices = {
+        "Copyright (c) 2020 A. Writer. All rights reserved.": "all-rights-reserved", "All rights reserved.": "all-rights-reserved",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice": "isc",
+        "// Distributed under the Boost Software License, Version 1.0.": "boost", "SPDX-License-Identifier: Zlib": "zlib", "MIT License": "mit",
+        "Licensed under the Eclipse Public License, version 2.0.": "epl", "Unauthorized copying of this file, via any medium is strictly prohibited": "proprietary",
+        "This tool is licensed under the Mill Owners' Terms.": "unknown", "SPDX-License-Identifier: Mill-1.0": "unknown", "License: Mill 1.0": "unknown",
+        "He lost his license at the mill.": None, "They asked permission of the miller.": None, "The MIT license came up in the talk.": None,
+    }
+    docs = frame(spark, [*prose(7), *((200 + k, f"The mill.\n{text}") for k, text in enumerate(notices)), (300, "Released under the MIT License.\nAll rights reserved.")])
+    found = licenses.license_notices(docs, licenses.train_license_model(docs)).collect()
+    expected = {(200 + k, 1, family) for k, family in enumerate(notices.values()) if family}
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == expected | {(300, 0, "mit"), (300, 1, "all-rights-reserved")}
+
+
 def test_empty_tables(spark, out_root):
     none = frame(spark, [])
     assert simhash.simhash_groups(none).count() == 0
