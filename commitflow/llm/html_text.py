@@ -123,23 +123,28 @@ def main_text(html: str | None, short: int = 70, dense: float = 0.2, links: floa
     First pass: blocks in menus, headers, footers, side columns, forms, notices, adverts and
     comments are out, and so are runs of two or more blocks made mostly of links.  Of the
     rest, a block longer than ``short`` characters in which at least ``dense`` of the words
-    are stop words is in.  Second pass: a block that is still open takes the label of the
-    nearest decided block; of two equally near, or with none, it is in.  When a page marks its
+    are stop words is in.  If the long blocks of a page hold less than half as many stop words,
+    its language isn't among those listed, and all that aren't mostly links are in.  Second pass:
+    a block that is still open takes the label of the nearest decided block; of two equally
+    near, or if no block is in, it is in.  When a page marks its
     article, only text in the mark counts, and links in it say nothing about their neighbours.
     """
     page = blocks(html or "")
     marked = any(place == "article" for *_, place in page)
     page = [b for b in page if b[2] == ("article" if marked else "body")]
     linky = [False, *(linked > links * len(text) for text, linked, _ in page), False]
+    counts = [(len(words), sum(w in STOP_WORDS for w in words)) for words in (_WORD.findall(text.lower()) if len(text) > short else [] for text, *_ in page)]
+    prose = [c for c, link in zip(counts, linky[1:], strict=False) if not link]
+    foreign = 2 * sum(stops for _, stops in prose) < dense * sum(words for words, _ in prose)
     label: list[bool | None] = []
     for k, (text, *_) in enumerate(page, 1):
         if linky[k] and (linky[k - 1] or linky[k + 1]):
             label.append(False)
             continue
-        words = _WORD.findall(text.lower()) if len(text) > short else []
-        label.append(True if words and sum(w in STOP_WORDS for w in words) >= dense * len(words) else None)
+        words, stops = counts[k - 1]
+        label.append(True if words and (stops >= dense * words or foreign and not linky[k]) else None)
     inside = np.array([k for k, x in enumerate(label) if x], int)
-    outside = np.array([k for k, x in enumerate(label) if x is False and not marked], int)
+    outside = np.array([k for k, x in enumerate(label) if x is False and not marked and inside.size], int)
     for k, x in enumerate(label):
         if x is None:
             far = len(page)

@@ -15,6 +15,9 @@ PAGES = "page_id long, url string, html string, text string, payload string"
 VECTORS = "vec_id long, embedding array<float>, label int, node string, v string, q string"
 LONG = "The boat was on the river and they had to row it to the mill before the rain was over."
 
+RUSSIAN = "Лодка стояла на реке, и им пришлось грести до самой мельницы, прежде чем кончился дождь и стало темно."
+MENU = "<ul><li><a>One</a></li><li><a>Two</a></li></ul>"
+
 
 @pytest.mark.parametrize(
     ("html", "text"),
@@ -31,6 +34,8 @@ LONG = "The boat was on the river and they had to row it to the mill before the
         ("<p>unclosed <b>bold <i>text", "unclosed bold text"),
         ("plain text, no markup", "plain text, no markup"),
         (f"<div>{LONG}</div><ul><li><a>One</a></li><li><a>Two</a></li><li><a>Three</a></li></ul>", LONG),
+        (f"{MENU}<p>{RUSSIAN}</p><p>Да.</p><p>{RUSSIAN}</p>", f"{RUSSIAN} Да. {RUSSIAN}"),
+        (f"{MENU}<h1>Rain</h1><p>It rained.</p><p>We left.</p>", "Rain It rained. We left."),
     ],
 )
 def test_main_text(html, text):
