@@ -34,6 +34,12 @@ ASIDE_WORDS = frozenset(
     widget widgets pagination pager toolbar masthead contentinfo complementary search hidden""".split()
 )
 LAYOUT_WORDS = frozenset("has no with without layout wrapper main page content".split())
+# Words that labels of such elements add, as in related-posts; with any other word a label may come from a heading.
+ASIDE_PARTS = frozenset(
+    """area article articles bar block body bottom box button buttons container content entries form icons inner item items left link links list
+    media module outer panel post posts right row section site slot thread title top unit wrap wrapper""".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(["article", "main"])
 BLOCK = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2
@@ -51,14 +57,25 @@ _MARK = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*("[^"]*"|'[
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _marked_aside(name: str, attributes: str) -> bool:
-    """Whether class, id or role say that an element isn't part of the article."""
+def _marked_aside(name: str, attributes: str, inside: bool) -> bool:
+    """Whether class, id or role say that an element isn't part of the article.
+
+    Ids are often made from headings.  So those of headings say nothing, those of sections only
+    if they name comments or related pages, and an id, or any label ``inside`` the article, counts
+    only if all its words are usual in such labels.
+    """
     for key, value in _MARK.findall(attributes):
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true":
             return True
+        if key == "id" and name in HEADINGS:
+            continue
         for label in value.split():
-            words = set(re.split(r"[-_:]+|\d+", label))
+            words = set(re.split(r"[-_:]+|\d+", label)) - {""}
+            if (inside or key == "id") and not words <= ASIDE_WORDS | ASIDE_PARTS:
+                continue
+            if key == "id" and name == "section" and not words & {"comment", "comments", "disqus", "replies", "respondent", "related"}:
+                continue
             if words & ASIDE_WORDS and not words & LAYOUT_WORDS:
                 return name not in ARTICLE or bool(words & {"comment", "comments", "related", "ad", "promo", "sponsored"})
     return False
@@ -89,7 +106,7 @@ def blocks(html: str) -> list[tuple[str, int, str]]:
         closing = token[2] == "/"
         if name == "a":
             in_link = max(0, in_link - 1) if closing else 1
-        marks = bool(token[4]) and name not in VOID and name not in ("html", "body") and not closing and _marked_aside(name, token[4])
+        marks = bool(token[4]) and name not in VOID and name not in ("html", "body") and not closing and _marked_aside(name, token[4], stack[-1][1] == "article")
         if name not in BLOCK and not marks and not (closing and any(name == n for n, _ in stack[1:])):
             continue
         if name in BLOCK or marks:

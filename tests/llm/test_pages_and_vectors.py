@@ -36,6 +36,9 @@ MENU = "<ul><li><a>One</a></li><li><a>Two</a></li></ul>"
         (f"<div>{LONG}</div><ul><li><a>One</a></li><li><a>Two</a></li><li><a>Three</a></li></ul>", LONG),
         (f"{MENU}<p>{RUSSIAN}</p><p>Да.</p><p>{RUSSIAN}</p>", f"{RUSSIAN} Да. {RUSSIAN}"),
         (f"{MENU}<h1>Rain</h1><p>It rained.</p><p>We left.</p>", "Rain It rained. We left."),
+        (f"<article><p>{LONG}</p><section id='related-work'><h2 id='search-methods'>Search</h2><p>{LONG}</p></section><div id='social-impact'>So.</div></article>", f"{LONG} Search {LONG} So."),
+        (f"<p>{LONG}</p><section id='sharing-and-login'><h2 id='sharing'>Sharing</h2><p>{LONG}</p></section>", f"{LONG} Sharing {LONG}"),
+        (f"<article><p>{LONG}</p><div class='related-posts'>{LONG}</div><section id='comments'>{LONG}</section><div id='share-buttons'>Share</div></article>", LONG),
     ],
 )
 def test_main_text(html, text):
