@@ -17,7 +17,7 @@ from commitflow.llm.simhash import simhash_groups
 from commitflow.llm.token_counts import cached_token_counts, default_vocabulary
 from commitflow.llm.vector_dedup import near_vectors
 from commitflow.llm.vector_search import exact_top_k, quantized
-from commitflow.llm.warc import read_archives, write_archives
+from commitflow.llm.warc import page_key, read_archives, write_archives
 from commitflow.session import fresh_output_dir
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -60,15 +60,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to WARC archives, read them back, and say what each record holds or revisits."""
     folder = fresh_output_dir(spark, "archives")
     write_archives(table(spark, tables_dir, "pages"), folder)
-    page = F.regexp_extract("record_id", r"(-?\d+)$", 1).cast("long")
-    original = F.regexp_extract("refers_to", r"(-?\d+)$", 1).cast("long")
     records = read_archives(spark, folder).select(
-        page.alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
-        "record_type", F.when(F.col("refers_to").isNotNull(), original).alias("refers_to"),
+        "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to"
+    )
+    responses = records.where("record_type = 'response'")
+    facts = responses.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = records.where("record_type = 'revisit'").select("record_id", "record_type", "refers_to").join(facts, "refers_to")
+    return responses.unionByName(revisits).select(
+        page_key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_key("refers_to").alias("refers_to")
     )
-    facts = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(facts, "refers_to")
-    return records.where("record_type = 'response'").unionByName(revisits)
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from commitflow.session import checkpoint_frame
+
 END = "\r\n\r\n"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 RECORD = "record_id string, record_type string, target_uri string, refers_to string, segment int, origin_id string, total long, block binary"
@@ -21,6 +23,16 @@ def record_uri(key) -> F.Column:
     return F.concat(F.lit("urn:page:"), key.cast("string"))
 
 
+def repeated_uri(key, digest, number) -> F.Column:
+    """The id of a record whose page key is null or has several rows: the key comes after the payload's digest and a number."""
+    return F.concat(F.lit("urn:page:"), F.substring(digest, 1, 32), F.lit(":"), number.cast("string"), F.lit(":"), F.coalesce(key.cast("string"), F.lit("")))
+
+
+def page_key(uri) -> F.Column:
+    """The key of the page that a record id holds, or null."""
+    return F.nullif(F.regexp_extract(uri, r"(-?\d*)$", 1), F.lit("")).cast("long")
+
+
 def chunked(payload: bytes, size: int = 1 << 14) -> bytes:
     """HTTP chunked framing of a payload."""
     parts = [payload[k : k + size] for k in range(0, len(payload), size)]
@@ -57,15 +69,32 @@ def write_archives(
     Among pages of equal payload of ``least_revisit`` bytes or more, the one of smallest id
     is a response and the others are revisits of it.  Messages over ``segment_bytes`` are cut
     into a response and continuation records.  Line breaks in a URL are percent-encoded, and
-    a page without URL has no target field.  Rows without ``page_id`` can't be named and are left out.
+    a page without URL has no target field.  Every row has a record of its own, also if its
+    ``page_id`` is null or occurs in several rows.
     """
-    rows = pages.where(F.col("page_id").isNotNull()).select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    slim = rows.select("page_id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size"))
-    first = slim.where(F.col("size") >= least_revisit).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    copies = slim.join(first.where("n > 1"), "digest").where("page_id != first").select("page_id", "first").distinct()
-    marked = rows.join(copies, "page_id", "left").select(
-        record_uri(F.col("page_id")), "url", F.sha2("payload", 256), record_uri(F.col("first")), "payload"
-    )
+    digest, one = F.sha2("payload", 256), F.lit(1)
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    slim = checkpoint_frame(rows.select("page_id", digest.alias("digest"), F.octet_length("payload").alias("size")))
+    several = slim.groupBy("page_id").count().where("count > 1 or page_id is null").select(F.col("page_id").alias("again"), F.lit(True).alias("repeated"))
+    plain = record_uri(F.col("page_id"))
+    if several.isEmpty():
+        rows, slim = rows.withColumn("uri", plain).withColumn("slot", plain), slim.withColumn("slot", plain)
+    else:
+        several = checkpoint_frame(several, small=True)
+        same = F.col("page_id").eqNullSafe(F.col("again"))
+        slot = F.when(F.col("repeated"), repeated_uri(F.col("page_id"), F.col("digest"), one)).otherwise(plain)
+        slim = slim.join(several, same, "left").withColumn("slot", slot)
+        # Only rows of repeated keys are numbered, so only they are shuffled for it.
+        number = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url"))
+        again = rows.join(several, same, "left_semi").withColumn("digest", digest).withColumn("number", number)
+        again = again.withColumn("uri", repeated_uri(F.col("page_id"), F.col("digest"), F.col("number")))
+        again = again.withColumn("slot", repeated_uri(F.col("page_id"), F.col("digest"), one)).drop("digest", "number")
+        rows = rows.join(several, same, "left_anti").withColumn("uri", plain).withColumn("slot", plain).unionByName(again)
+    order = F.struct(F.col("page_id").isNull(), "page_id", "slot")
+    first = slim.where(F.col("size") >= least_revisit).groupBy("digest").agg(F.min(order)["slot"].alias("first"), F.count("*").alias("n"))
+    copies = slim.join(first.where("n > 1"), "digest").select("slot", "first").distinct()
+    refers_to = F.when(F.col("first") != F.col("uri"), F.col("first"))
+    marked = rows.join(copies, "slot", "left").select("uri", "url", digest, refers_to, "payload")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 128) for b in batches for k in range(0, b.num_rows, 128)):

@@ -72,6 +72,18 @@ def test_archives_give_back_every_payload(spark, out_root):
     assert warc.read_archives(spark, none).count() == 0
 
 
+def test_every_row_has_a_record_of_its_own(spark, out_root):
+    big, same = "b" * 200_000, "s" * 150
+    rows = [(1, same), (2, same), (2, "other" * 40), (3, big), (3, big), (None, "x"), (None, "x"), (None, same), (4, "y"), (4, "z"), (5, None)]
+    folder = f"{out_root}/repeated"
+    spark.createDataFrame([(k, "u", h, "a", "b") for k, h in rows], PAGES).write.parquet(f"{folder}/pages.parquet")
+    found = queries.archived_pages(spark, folder).collect()
+    digest = {h: hashlib.sha256((h or "").encode()).hexdigest() for _, h in rows}
+    assert sorted((str(r.page_id), r.payload_digest) for r in found) == sorted((str(k), digest[h]) for k, h in rows)
+    revisits = sorted((str(r.page_id), r.refers_to) for r in found if r.record_type == "revisit")
+    assert revisits == [("2", 1), ("3", 3), ("None", 1)]
+
+
 def test_a_missing_segment_is_an_error():
     blocks = [b for _, b in warc.parse_records(b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\ncontent-length: 0\r\n\r\n\r\n\r\n")]
     assert blocks == [b"abc", b""]
