@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,29 @@ def checkpoint_frame(df: DataFrame, small: bool = False) -> DataFrame:
         df.unpersist()
 
 
+@contextmanager
+def _fixed_plans(spark: SparkSession):
+    """Plan without adaptive execution, which hides how the rows of a result are dealt to partitions."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def checkpoint_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Materialize ``df`` dealt by ``keys``, so that joins and groupings on them never shuffle it again."""
+    checkpoint_dir(df.sparkSession)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with _fixed_plans(df.sparkSession):
+        dealt = df.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return dealt.checkpoint(eager=True)
+        finally:
+            dealt.unpersist()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "commitflow") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
     return (
