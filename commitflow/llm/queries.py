@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitflow.llm.bpe import bpe_decode, bpe_encode
+from commitflow.llm.centroids import hashed_starts, integer_kmeans, integer_vectors, with_inertia
 from commitflow.llm.html_text import extract_main_text
 from commitflow.llm.language import LanguageModel, identify_languages, train_language_model
 from commitflow.llm.licenses import license_notices, train_license_model
 from commitflow.llm.mixing import mix_plan
+from commitflow.llm.shared_passages import repeated_passages
 from commitflow.llm.simhash import simhash_groups
+from commitflow.llm.token_alignment import align_tokens, alignment_facts
 from commitflow.llm.token_counts import cached_token_counts, default_vocabulary
 from commitflow.llm.vector_dedup import near_vectors
 from commitflow.llm.vector_search import exact_top_k, quantized
@@ -110,3 +113,22 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cache = fresh_output_dir(spark, "token-counts")
     counts = cached_token_counts(table(spark, tables_dir, "documents"), default_vocabulary(), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 8 centroids of every embedding, after 10 rounds of integer k-means."""
+    vectors = integer_vectors(table(spark, tables_dir, "embeddings"))
+    return with_inertia(*integer_kmeans(vectors, hashed_starts(vectors)))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are in the corpus."""
+    docs = table(spark, tables_dir, "documents")
+    return alignment_facts(align_tokens(docs, default_vocabulary(), default_vocabulary("piece_bpe_32k.model")))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, and what is left without passages of 35 or more words found elsewhere too."""
+    found = repeated_passages(table(spark, tables_dir, "documents"), length=35)
+    removed = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["stop"] - p["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
