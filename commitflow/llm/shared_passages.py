@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitflow.session import checkpoint_frame, fresh_output_dir
+from commitflow.session import fresh_output_dir
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2^64
 MIX = np.uint64(0xD6E8FEB86659FD93)
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+BYTE = np.random.default_rng(35).integers(1 << 63, size=256, dtype=np.uint64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -23,30 +24,46 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-class Words:
-    """The words of several texts in one row, with hashes of any run of them."""
-
-    def __init__(self, texts: pa.Array):
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-        words, text = split.flatten(), np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())
-        there = pc.not_equal(words, "")
-        self.words, self.text = words.filter(there), text[there.to_numpy(zero_copy_only=False)]
-        self.ends = np.searchsorted(self.text, np.arange(len(texts) + 1))
-        coded = self.words.dictionary_encode()
-        distinct = [w.encode() for w in coded.dictionary.to_pylist()]
-        code, n = coded.indices.to_numpy(), len(self.words)
-        inverse = pow(BASE, -1, 1 << 64)
-        self.shrink = np.cumprod(np.full(n + 1, inverse, np.uint64)) * np.uint64(BASE)
-        powers = np.cumprod(np.full(n, BASE, np.uint64)) * np.uint64(inverse)
-        self.sums = []
-        for seed in (1, 2):
-            hashes = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in distinct], np.uint64)
-            self.sums.append(np.concatenate(([np.uint64(0)], np.cumsum(hashes[code] * powers, dtype=np.uint64))) if n else np.zeros(1, np.uint64))
+@lru_cache(maxsize=4)
+def _powers(n: int, base: int) -> np.ndarray:
+    return np.cumprod(np.append(np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)), dtype=np.uint64)
 
-    def run_hash(self, start: np.ndarray, stop: np.ndarray, kind: int) -> np.ndarray:
-        """Hash of the words ``start`` to ``stop``; the two kinds are independent."""
-        sums = self.sums[kind]
-        return _mixed((sums[stop] - sums[start]) * self.shrink[start])
+
+def _prefix_hashes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of values times rising powers, from which the hash of any run follows, and the powers that shift it."""
+    size = 1 << int(len(values)).bit_length()
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * _powers(size, BASE)[: len(values)], dtype=np.uint64)))
+    return sums, _powers(size, pow(BASE, -1, 1 << 64))
+
+
+class Words:
+    """The words of several texts in one row: ``data`` holds the texts' bytes and ``ends`` where each text ends."""
+
+    def __init__(self, data: np.ndarray, ends: np.ndarray):
+        self.data = data
+        gap = SPACE[data]
+        first, last = ~gap, ~gap
+        first[1:] &= gap[:-1]
+        last[:-1] &= gap[1:]
+        begins = np.concatenate(([0], ends[:-1]))[np.diff(ends, prepend=0) > 0]
+        first[begins] = ~gap[begins]
+        stops = ends[np.diff(ends, prepend=0) > 0] - 1
+        last[stops] = ~gap[stops]
+        self.start, self.stop = np.flatnonzero(first), np.flatnonzero(last) + 1
+        self.text = np.searchsorted(ends, self.start, "right")
+        self.ends = np.searchsorted(self.text, np.arange(len(ends) + 1))
+
+    def hashes(self, step: int = 1 << 20) -> np.ndarray:
+        """A hash of each word, found for about ``step`` bytes at a time."""
+        found, at = [np.zeros(0, np.uint64)], 0
+        while at < len(self.start):
+            until = max(at + 1, int(np.searchsorted(self.stop, self.start[at] + step)))
+            base = self.start[at]
+            sums, shift = _prefix_hashes(BYTE[self.data[base : self.stop[until - 1]]])
+            start, stop = self.start[at:until] - base, self.stop[at:until] - base
+            found.append(_mixed((sums[stop] - sums[start]) * shift[start] + (stop - start).astype(np.uint64)))
+            at = until
+        return np.concatenate(found)
 
 
 class Seeds:
@@ -59,81 +76,78 @@ class Seeds:
     """
 
     def __init__(self, words: Words, length: int):
+        one = words.hashes()
+        self.length, self.sums = length, [_prefix_hashes(_mixed(one + np.uint64(kind))) for kind in (1, 2)]
         run = (length + 1) // 2
         span = length - run + 1
-        count = max(0, len(words.words) - length + 1)
-        grams = np.arange(max(0, len(words.words) - run + 1))
-        value = words.run_hash(grams, grams + run, 0)
+        grams = np.arange(max(0, len(one) - run + 1))
+        value = self.run_hash(grams, grams + run, 0)
         best, reach = grams, 1
         while reach < span:
             step = min(reach, span - reach)
             left, right = best[: len(best) - step], best[step:]
             best, reach = np.where(value[right] < value[left], right, left), reach + step
-        starts = np.arange(count)
+        starts = np.arange(max(0, len(one) - length + 1))
         starts = starts[words.text[starts] == words.text[starts + length - 1]]
         seed = best[starts]
-        first = np.nonzero(np.diff(seed, prepend=-1))[0]
-        self.seed = seed[first]
-        self.low = starts[first] if len(starts) else starts
+        first = np.flatnonzero(np.diff(seed, prepend=-1))
+        self.low = starts[first]
         self.high = self.low + np.diff(first, append=len(starts))  # stretches start at low <= start < high
-        self.key = value[self.seed]
-        around = words.run_hash(self.low, self.high - 1 + length, 1)
-        self.surroundings = _mixed(around + (self.seed - self.low).astype(np.uint64) * np.uint64(BASE) + (self.high - self.low).astype(np.uint64))
-
-
-def _distinct(keys: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of two columns, how often each occurs (2 for more) and which one each row has."""
-    order = np.lexsort((others, keys))
-    a, b = keys[order], others[order]
-    new = np.ones(len(a), bool)
-    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    at = np.empty(len(a), np.int64)
-    at[order] = new.cumsum() - 1
-    return a[new].view(np.int64), b[new].view(np.int64), np.minimum(np.bincount(at), 2), at
-
-
-ASKED = "block long, keys array<long>, others array<long>, times array<int>"
+        key = value[seed[first]]
+        around = self.run_hash(self.low, self.high - 1 + length, 1)
+        around = _mixed(around + (seed[first] - self.low).astype(np.uint64) * MIX + (self.high - self.low).astype(np.uint64))
+        self.keys, self.at, times = np.unique(key, return_inverse=True, return_counts=True)
+        self.around = np.zeros(len(self.keys), np.uint64)
+        self.around[self.at] = around
+        self.mixed = np.bincount(self.at, self.around[self.at] != around, minlength=len(times)) > 0
+        self.again = times > 1
 
+    def run_hash(self, start: np.ndarray, stop: np.ndarray, kind: int) -> np.ndarray:
+        """Hash of the words ``start`` to ``stop``; the two kinds are independent."""
+        sums, shift = self.sums[kind]
+        return _mixed((sums[stop] - sums[start]) * shift[start])
 
-def _row(block, *lists: np.ndarray, kinds: list, names: list[str]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([block], pa.int64()), *(pa.array([x], pa.list_(k)) for x, k in zip(lists, kinds, strict=True))], ["block", *names])
+    def stretches(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First words of all stretches whose seed is among ``chosen`` (one flag per key), and their keys' numbers."""
+        rows = np.flatnonzero(chosen[self.at])
+        n = self.high[rows] - self.low[rows]
+        return np.arange(n.sum()) + np.repeat(self.low[rows] - n.cumsum() + n, n), np.repeat(self.at[rows], n)
 
 
-def text_blocks(docs: DataFrame, most: int = 1 << 23) -> DataFrame:
-    """``(doc_id, text)`` in blocks of about ``most`` bytes of text: ``(block, doc_ids, texts)``, stored for rereading."""
+def text_blocks(docs: DataFrame, most: int = 1 << 22) -> DataFrame:
+    """``(doc_id, text)`` in compressed blocks of about ``most`` bytes: ``(block, doc_ids, ends, packed)``, stored for rereading."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number, size, ids, texts = TaskContext.get().partitionId(), 0, 0, [], []
+        codec = pa.Codec("zstd", compression_level=6)
 
         def block() -> pa.RecordBatch:
-            return _row(task << 32 | number, ids, texts, kinds=[pa.int64(), pa.string()], names=["doc_ids", "texts"])
+            packed = codec.compress(b"".join(texts), asbytes=True)
+            columns = [pa.array([task << 32 | number]), pa.array([ids], pa.list_(pa.int64())), pa.array([np.cumsum([*map(len, texts)])]), pa.array([packed])]
+            return pa.record_batch(columns, ["block", "doc_ids", "ends", "packed"])
 
         for batch in batches:
             for doc_id, text in zip(*batch.columns, strict=True):
-                more = len(text.as_buffer()) if text.is_valid else 0
-                if ids and size + more > most:
+                text = text.as_buffer().to_pybytes() if text.is_valid else b""
+                if ids and size + len(text) > most:
                     yield block()
                     number, size, ids, texts = number + 1, 0, [], []
                 ids.append(doc_id.as_py())
-                texts.append(text.as_py())
-                size += more + 8
+                texts.append(text)
+                size += len(text) + 8
         if ids:
             yield block()
 
     spark, folder = docs.sparkSession, fresh_output_dir(docs.sparkSession, "texts")
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "block long, doc_ids array<long>, texts array<string>")
+    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "block long, doc_ids array<long>, ends array<long>, packed binary")
     packed.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
-def _exploded(asked: DataFrame) -> DataFrame:
-    return asked.select("block", F.posexplode(F.arrays_zip("keys", "others", "times")).alias("i", "x")).select("block", "i", "x.*")
-
-
-def _answers(rows: DataFrame, facts: DataFrame, *fields: str) -> DataFrame:
-    """What ``facts`` say about the pairs that each block asked for, one row per block."""
-    told = rows.select("block", "i", "keys", "others").join(facts, ["keys", "others"])
-    return told.groupBy("block").agg(F.collect_list(F.struct("i", *fields)).alias("told"))
+def _unpacked(ends: pa.ListScalar, packed: pa.BinaryScalar) -> Words:
+    ends = ends.values.to_numpy()
+    data = pa.decompress(packed.as_buffer(), int(ends[-1]), "zstd") if ends[-1] else b""
+    return Words(np.frombuffer(data, np.uint8), ends)
 
 
 def repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
@@ -144,78 +158,84 @@ def repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     is the rest, joined by single spaces.  Words are divided by ASCII white space only and
     compared unchanged.  A null text has no words.
 
-    Texts are joined on seeds, and the surroundings of a shared seed are compared whole.  Where
-    they are equal, the match extends over all of them.  Where they differ, the match ends
-    within them; there every run around the seed is compared.  No two texts are ever paired:
-    each block of texts asks once for each distinct seed and run, so a passage in millions of
-    texts costs a row per block.  Equality is that of 128 bits of hashes.
+    Texts meet at shared seeds.  Where a seed has the same surroundings everywhere, the match
+    extends over all of them.  Elsewhere it ends within them, and every run around the seed is
+    compared.  Texts are never paired: a block of texts sends one row per distinct seed or run,
+    so a passage in millions of texts costs a row per block.  Equality is that of 128 bits of hashes.
     """
-    spark = docs.sparkSession
     blocks = text_blocks(docs)
 
     def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, texts in zip(*batch.columns, strict=True):
-                seeds = Seeds(Words(texts.values), length)
-                keys, others, times, _ = _distinct(seeds.key, seeds.surroundings)
-                yield _row(block.as_py(), keys, others, times, kinds=[pa.int64(), pa.int64(), pa.int32()], names=["keys", "others", "times"])
-
-    seeds = _exploded(checkpoint_frame(blocks.select("block", "texts").mapInArrow(find_seeds, ASKED)))
-    met = seeds.groupBy("keys", "others").agg(F.sum("times").alias("times"))
-    kinds = met.groupBy("keys").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
-    # Open seeds have unlike surroundings, some of which occur once, so parts of them may still match.
-    status = met.join(kinds.select("keys", F.lit(True).alias("open")), "keys", "left")
-    status = status.select("keys", "others", (F.col("times") > 1).alias("whole"), F.coalesce("open", F.lit(False)).alias("open")).where("whole or open")
+            for block, *packed in zip(*batch.columns, strict=True):
+                seeds = Seeds(_unpacked(*packed), length)
+                number = np.arange(len(seeds.keys)) * 4 + seeds.again * 2 + seeds.mixed
+                columns = [np.full(len(number), block.as_py()), number, seeds.keys.view(np.int64), seeds.around.view(np.int64)]
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["block", "number", "key", "around"])
+
+    seeds = blocks.select("block", "ends", "packed").mapInArrow(find_seeds, "block long, number long, key long, around long")
+    same = Window.partitionBy("key")
+    again, mixed = F.col("number").bitwiseAND(2) > 0, F.col("number").bitwiseAND(1) > 0
+    alike = (F.min("around").over(same) == F.max("around").over(same)) & ~F.max(mixed).over(same)
+    shared = seeds.withColumn("alike", alike).withColumn("met", F.count("*").over(same)).where((F.col("met") > 1) | again)
+    shared = shared.groupBy("block").agg(F.collect_list(F.struct(F.shiftright("number", 2).alias("i"), "alike")).alias("shared"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                words, told = Words(batch.column(1).slice(k, 1).flatten()), batch.column(2).slice(k, 1).flatten()
-                seeds = Seeds(words, length)
-                *_, at = _distinct(seeds.key, seeds.surroundings)
-                whole, open_ = np.zeros((2, len(at) + 1), bool)
-                i = told.field("i").to_numpy()
-                whole[i], open_[i] = (told.field(n).to_numpy(zero_copy_only=False) for n in ("whole", "open"))
-                covered, open_ = whole[at], open_[at]
-                n = (seeds.high - seeds.low)[open_]
-                owner = np.repeat(np.nonzero(open_)[0], n)
-                start = np.arange(len(owner)) - np.repeat(n.cumsum() - n, n) + seeds.low[owner]
-                keys, others, times, at = _distinct(seeds.key[owner], words.run_hash(start, start + length, 1))
-                lists = [keys, others, times, seeds.low[covered], seeds.high[covered], start, at]
-                names = ["keys", "others", "times", "low", "high", "start", "at"]
-                yield _row(batch.column(0)[k].as_py(), *lists, kinds=[pa.int64(), pa.int64(), *[pa.int32()] * 5], names=names)
-
-    joined = blocks.select("block", "texts").join(_answers(seeds, status, "whole", "open"), "block")
-    extended = checkpoint_frame(joined.mapInArrow(extend, f"{ASKED}, low array<int>, high array<int>, start array<int>, at array<int>"))
-    runs = _exploded(extended)
-    repeated = runs.groupBy("keys", "others").agg(F.sum("times").alias("times")).where("times > 1").select("keys", "others")
-    found = extended.select("block", "low", "high", "start", "at").join(_answers(runs, repeated), "block", "left")
+            for k, (block, *packed, _) in enumerate(zip(*batch.columns, strict=True)):
+                seeds, told = Seeds(_unpacked(*packed), length), batch.column(3).slice(k, 1).flatten()
+                i, alike = told.field("i").to_numpy(), told.field("alike").to_numpy(zero_copy_only=False)
+                whole, part = np.zeros((2, len(seeds.keys)), bool)
+                whole[i[alike]], part[i[~alike]] = True, True
+                start, owner = seeds.stretches(part)
+                keys, runs = seeds.keys[owner], seeds.run_hash(start, start + length, 1)
+                order = np.lexsort((start, runs, keys))
+                start, keys, runs = start[order], keys[order], runs[order]
+                new = np.flatnonzero((np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(runs, prepend=~runs[:1]) != 0))
+                known = seeds.stretches(whole)[0]  # matched already; a start given twice needs no partner
+                starts = pa.array(np.concatenate((start, known, known[:1])), pa.int32())
+                lists = pa.ListArray.from_arrays(pa.array([*new, len(start), *[len(starts)] * (len(known) > 0)], pa.int32()), starts)
+                hashes = [np.append(x[new], np.uint64(block.as_py()))[: len(lists)].view(np.int64) for x in (keys, runs)]
+                yield pa.record_batch([pa.array(np.full(len(lists), block.as_py())), *map(pa.array, hashes), lists], ["block", "key", "run", "starts"])
+
+    near = blocks.select("block", "ends", "packed").join(shared, "block")
+    runs = near.mapInArrow(extend, "block long, key long, run long, starts array<int>")
+    runs = runs.withColumn("met", F.count("*").over(Window.partitionBy("key", "run"))).where((F.col("met") > 1) | (F.size("starts") > 1))
+    repeated = runs.groupBy("block").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                ids, texts, low, high, start, at, told = (batch.column(c).slice(k, 1).flatten() for c in range(7))
-                words = Words(texts)
-                again = np.isin(at.to_numpy(), told.field("i").to_numpy()) if len(told) else np.zeros(len(at), bool)
-                edge = np.zeros(len(words.words) + 1, np.int64)
-                np.add.at(edge, np.concatenate((low.to_numpy(), start.to_numpy()[again])), 1)
-                np.add.at(edge, np.concatenate((high.to_numpy() - 1, start.to_numpy()[again])) + length, -1)
-                gone = edge.cumsum()[:-1] > 0
-                yield pa.record_batch([ids, *_kept(words, gone)], ["doc_id", "n_words", "passages", "kept"])
+            for k, (_, *packed, starts) in enumerate(zip(*batch.columns, strict=True)):
+                words = _unpacked(*packed)
+                edge = np.zeros(len(words.start) + length + 1, np.int64)
+                if starts.is_valid:
+                    np.add.at(edge, starts.values.to_numpy(), 1)
+                    np.add.at(edge, starts.values.to_numpy() + length, -1)
+                gone = edge.cumsum()[: len(words.start)] > 0
+                yield pa.record_batch([batch.column(0).slice(k, 1).flatten(), *_kept(words, gone)], ["doc_id", "n_words", "passages", "kept"])
 
     result = "doc_id long, n_words long, passages array<struct<start:int,stop:int>>, kept string"
-    return blocks.join(found, "block", "left").select("doc_ids", "texts", "low", "high", "start", "at", "told").mapInArrow(remove, result)
+    return blocks.join(repeated, "block", "left").select("doc_ids", "ends", "packed", "starts").mapInArrow(remove, result)
 
 
 def _kept(words: Words, gone: np.ndarray) -> list[pa.Array]:
     """Per text its number of words, the stretches that are gone, and the other words joined by spaces."""
     new_text = np.diff(words.text, prepend=-1) > 0
     last = np.append(new_text[1:], True)[: len(gone)]
-    first = np.nonzero(gone & (new_text | ~np.concatenate(([False], gone[:-1]))))[0]
-    stop = np.nonzero(gone & (last | ~np.append(gone[1:], False)))[0] + 1
+    first = np.flatnonzero(gone & (new_text | ~np.concatenate(([False], gone[:-1]))))
+    stop = np.flatnonzero(gone & (last | ~np.append(gone[1:], False))) + 1
     base = words.ends[words.text[first]]
     spans = pa.StructArray.from_arrays([pa.array(first - base, pa.int32()), pa.array(stop - base, pa.int32())], ["start", "stop"])
     passages = pa.ListArray.from_arrays(pa.array(np.searchsorted(first, words.ends), pa.int32()), spans)
-    ends = np.concatenate(([0], np.cumsum(~gone)))[words.ends]
-    kept = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.words.filter(pa.array(~gone)))
-    return [pa.array(np.diff(words.ends)), passages, pc.binary_join(kept, pa.scalar(" ", pa.large_string())).cast(pa.string())]
+    # A word with another after it has white space behind it, which is kept as one space.
+    rest = np.flatnonzero(~gone)
+    more = np.diff(words.text[rest], append=-1) == 0
+    data, edge = words.data.copy(), np.zeros(len(words.data) + 2, np.int8)
+    data[words.stop[rest[more]]] = 0x20
+    edge[words.start[rest]] += 1
+    edge[words.stop[rest] + more] -= 1
+    data = data[edge.cumsum(dtype=np.int8)[: len(data)] > 0]
+    sizes = np.bincount(words.text[rest], words.stop[rest] - words.start[rest] + more, minlength=len(words.ends) - 1)
+    ends = np.concatenate(([0], sizes.cumsum())).astype(np.int64)
+    kept = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(data))
+    return [pa.array(np.diff(words.ends)), passages, kept.cast(pa.string())]
