@@ -36,8 +36,10 @@ class Fragment:
 
     @classmethod
     def of(cls, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> Fragment:
-        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        return cls(a, b, np.stack([np.searchsorted(a_ends, ends) + 1, np.searchsorted(b_ends, ends) + 1]))
+        base = min(a_ends[:1].min(initial=0), b_ends[:1].min(initial=0))
+        in_a, in_b = np.zeros((2, max(a_ends[-1:].max(initial=0), b_ends[-1:].max(initial=0)) - base + 1), bool)
+        in_a[a_ends - base], in_b[b_ends - base] = True, True
+        return cls(a, b, np.stack([np.flatnonzero(in_b[a_ends - base]), np.flatnonzero(in_a[b_ends - base])]) + 1)
 
     def __add__(self, after: Fragment) -> Fragment:
         shift = np.array([[len(self.a)], [len(self.b)]])
@@ -192,20 +194,19 @@ class GroupText(dict):
         return self[key]
 
     def write(self, f: Fragment) -> bytes:
-        keys, marked = [], []
-        for side, (ids, cuts) in enumerate(((f.a, f.cuts[0]), (f.b, f.cuts[1]))):
-            mark = np.zeros(len(ids), np.int64)
-            mark[cuts - 1] = side + 1
-            keys.append(np.searchsorted(cuts, np.arange(len(ids)), "right") * 2 + side)
-            marked.append(ids.astype(np.int64) * 3 + mark)
-        order = np.argsort(np.concatenate(keys), kind="stable")
-        return b"".join(map(self.__getitem__, np.concatenate(marked)[order].tolist()))[:-1]
+        (a_cuts, b_cuts), order = f.cuts, np.zeros(len(f.a) + len(f.b), np.int64)
+        a_marks, b_marks = np.zeros(len(f.a), np.int64), np.zeros(len(f.b), np.int64)
+        a_marks[a_cuts - 1], b_marks[b_cuts - 1] = 1, 2
+        # Each token moves back by the other side's tokens that are written before it.
+        order[np.arange(len(f.a)) + np.repeat(b_cuts - np.diff(b_cuts, prepend=0), np.diff(a_cuts, prepend=0))] = f.a.astype(np.int64) * 3 + a_marks
+        order[np.arange(len(f.b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))] = f.b.astype(np.int64) * 3 + b_marks
+        return b"".join(map(self.__getitem__, order.tolist()))[:-1]
 
 
 FACTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
-def link_blocks(aligned: DataFrame, most: int = 1 << 21) -> DataFrame:
+def link_blocks(aligned: DataFrame, most: int = 1 << 19) -> DataFrame:
     """Aligned documents in blocks of about ``most`` links, each with its distinct id pairs listed once.
 
     ``(block, docs, ends, at, times, pairs, held)``: document ``d`` of ``docs`` links the pairs
