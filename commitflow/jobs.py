@@ -232,12 +232,7 @@ def commit_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Boundaries are one row per request: materialize them once for the closures below.
     b = checkpoint_frame(cp.extraction_boundaries(checkpoint_frame(_resolved(t), small=True), t.checkpoints, t.repos, t.commits), small=True)
     b = cp.apply_repairs(b, checkpoint_frame(cp.repair_stale_boundaries(b, t.commits), small=True))
-    reach = extract.range_closures(t.commits, b.select("repo_id", "ref_order", "head_oid", "exclude_oid"))
-    return (
-        reach.filter(F.col("side") == 0)
-        .drop("side")
-        .join(reach.filter(F.col("side") == 1).drop("side"), ["repo_id", "ref_order", "oid"], "left_anti")
-    )
+    return extract.request_ranges(t.commits, b.select("repo_id", "ref_order", "head_oid", "exclude_oid"))
 
 
 def merge_base_of_branches(spark: SparkSession, tables_dir: str) -> DataFrame:

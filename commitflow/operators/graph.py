@@ -29,11 +29,11 @@ from __future__ import annotations
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commitflow.session import checkpoint_frame, prepared_once
+from commitflow.session import checkpoint_by, checkpoint_frame, prepared_once
 
 DEFAULT_BLOCK_ROWS = 2_000_000
 
@@ -56,20 +56,14 @@ def commit_edges(commits: DataFrame) -> DataFrame:
 
 
 def assign_blocks(edges: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``block``: repositories over ``block_rows`` commits are cut into time slices."""
-    stats = edges.groupBy("repo_id").agg(
-        F.count("*").alias("_n"), F.min("epoch_s").alias("_lo"), F.max("epoch_s").alias("_hi")
-    )
-    nblocks = F.ceil(F.col("_n") / F.lit(block_rows))
-    span = F.col("_hi") - F.col("_lo") + 1
-    slice_ = F.floor((F.col("epoch_s") - F.col("_lo")) * nblocks / span)
-    block = F.when(nblocks <= 1, F.lit(0)).otherwise(F.least(slice_, nblocks - 1)).cast("long")
-    return (
-        edges.join(stats, "repo_id")
-        .withColumn("block", block)
-        .withColumn("nblocks", F.greatest(nblocks, F.lit(1)).cast("long"))
-        .drop("_n", "_lo", "_hi")
-    )
+    """Add ``block``: repositories over ``block_rows`` commits are cut into spans of time with about as many commits each."""
+    size = edges.groupBy("repo_id").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("nblocks"))
+    days = edges.join(size.where("nblocks > 1"), "repo_id").groupBy("repo_id", "nblocks", F.col("epoch_s").alias("at")).agg(F.count("*").alias("n"))
+    up_to = Window.partitionBy("repo_id").orderBy("at")
+    block = F.least(F.floor((F.sum("n").over(up_to) - F.col("n")) / block_rows), F.col("nblocks") - 1)
+    spans = days.select("repo_id", F.col("at").alias("epoch_s"), block.alias("block"))
+    cut = edges.join(size, "repo_id").join(spans, ["repo_id", "epoch_s"], "left")
+    return cut.withColumn("block", F.coalesce("block", F.lit(0)).cast("long")).withColumn("nblocks", F.col("nblocks").cast("long"))
 
 
 def prepared_graph(commits: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -82,9 +76,8 @@ def prepared_graph(commits: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     """
 
     def build(c: DataFrame) -> DataFrame:
-        n = int(c.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         edges = assign_blocks(commit_edges(c), block_rows).select("repo_id", "block", "oid", "parents", "nblocks")
-        return checkpoint_frame(edges.repartition(n, "repo_id", "block"))
+        return checkpoint_by(edges, "repo_id", "block")
 
     return prepared_once(commits, ("commit_graph", block_rows), build)
 

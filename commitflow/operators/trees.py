@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitflow.session import checkpoint_frame, prepared_once
+from commitflow.session import checkpoint_by, checkpoint_frame, prepared_once
 
 
 def first_parent_pairs(selected: DataFrame, commits: DataFrame) -> DataFrame:
@@ -43,12 +43,8 @@ def tree_index(tree_entries: DataFrame) -> DataFrame:
     """
 
     def build(t: DataFrame) -> DataFrame:
-        n = int(t.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return checkpoint_frame(
-            t.select("repo_id", "tree_oid", "name", "kind", "oid")
-            .dropDuplicates(["repo_id", "tree_oid", "name"])
-            .repartition(n, "repo_id", "tree_oid")
-        )
+        entries = t.select("repo_id", "tree_oid", "name", "kind", "oid").dropDuplicates(["repo_id", "tree_oid", "name"])
+        return checkpoint_by(entries, "repo_id", "tree_oid")
 
     return prepared_once(tree_entries, ("tree_index",), build)
 

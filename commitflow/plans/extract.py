@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitflow.operators import graph
+from commitflow.operators import graph, walks
 from commitflow.operators.checkpoints import (
     apply_repairs,
     extraction_boundaries,
@@ -69,34 +69,20 @@ def snapshot_selection(repos, requests, refs, tags, commits, *, block_rows=graph
     return Selection(selected, resolved, failed)
 
 
-def range_closures(commits: DataFrame, bounds: DataFrame, block_rows: int = graph.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``R(head)`` and ``R(exclude)`` of every request in one pass.
+def request_ranges(commits: DataFrame, bounds: DataFrame, block_rows: int = graph.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``R(head) - R(exclude)`` of every request: ``(repo_id, ref_order, oid)``.
 
-    ``bounds (repo_id, ref_order, head_oid, exclude_oid)`` to ``(repo_id, ref_order, oid,
-    side)`` with ``side`` 0 for the head's history and 1 for the boundary's.  Seeds are
-    keyed ``2*ref_order`` for heads and ``2*ref_order+1`` for boundaries.
+    ``bounds (repo_id, ref_order, head_oid, exclude_oid)``.  The walk ends at the boundary, so
+    a request with few new commits costs few visits however long its history is.
     """
-    heads = bounds.select("repo_id", (F.col("ref_order").cast("long") * 2).alias("key"), F.col("head_oid").alias("oid"))
-    excl = bounds.filter(F.col("exclude_oid").isNotNull()).select(
-        "repo_id", (F.col("ref_order").cast("long") * 2 + 1).alias("key"), F.col("exclude_oid").alias("oid")
-    )
-    reach = graph.reachable(commits, heads.unionByName(excl), block_rows=block_rows)
-    side = (F.col("key") % 2).cast("int").alias("side")
-    order = F.floor(F.col("key") / 2).cast("int").alias("ref_order")
-    return reach.select("repo_id", order, "oid", side)
-
-
-def ranges_of(closures: DataFrame) -> DataFrame:
-    """Subtract per request, then keep each commit once under its smallest ``ref_order``."""
-    head_side = closures.filter(F.col("side") == 0).drop("side")
-    excl_side = closures.filter(F.col("side") == 1).drop("side")
-    rng = head_side.join(excl_side, ["repo_id", "ref_order", "oid"], "left_anti")
-    return rng.groupBy("repo_id", "oid").agg(F.min("ref_order").alias("ref_order"))
+    pairs = bounds.select("repo_id", F.col("ref_order").alias("key"), F.col("head_oid").alias("left"), F.col("exclude_oid").alias("right"))
+    found = walks.walk(commits, walks.pair_seeds(pairs), "left", block_rows=block_rows, slice_rows=min(block_rows, walks.SLICE_ROWS))
+    return found.select("repo_id", F.col("key").cast("int").alias("ref_order"), "oid")
 
 
 def commit_ranges(commits: DataFrame, bounds: DataFrame, block_rows: int = graph.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``R(head) - R(exclude)`` per request: ``bounds (repo_id, ref_order, head_oid, exclude_oid)``."""
-    return ranges_of(range_closures(commits, bounds, block_rows))
+    """The union of all requests' ranges, each commit once under its smallest ``ref_order``."""
+    return request_ranges(commits, bounds, block_rows).groupBy("repo_id", "oid").agg(F.min("ref_order").alias("ref_order"))
 
 
 def since_ref_selection(repos, requests, refs, tags, commits, since_ref: str, *, block_rows=graph.DEFAULT_BLOCK_ROWS) -> Selection:
@@ -197,8 +183,8 @@ def incremental_selection(
     resolved = all_resolved.join(supported, "repo_id", "left_semi")
     invalid = validate_checkpoints(checkpoints, repos)
     stated = checkpoints.select("repo_id").distinct()
-    bounds = checkpoint_frame(extraction_boundaries(resolved, checkpoints, repos, commits, block_rows=block_rows), small=True)
-    stale = checkpoint_frame(repair_stale_boundaries(bounds, commits, block_rows=block_rows), small=True)
+    bounds = checkpoint_frame(extraction_boundaries(resolved, checkpoints, repos, commits), small=True)
+    stale = checkpoint_frame(repair_stale_boundaries(bounds, commits), small=True)
     bounds = apply_repairs(bounds, stale)
     plan = bounds.select("repo_id", "ref_order", "head_oid", "exclude_oid")
     no_state = repos.select("repo_id").join(stated, "repo_id", "left_anti")
@@ -209,12 +195,9 @@ def incremental_selection(
             .select("repo_id", "ref_order", "head_oid", F.lit(None).cast("string").alias("exclude_oid"))
         )
         plan = plan.unionByName(fresh)
-    # One closure pass serves both the ranges and the check for histories with missing
-    # parents, which looks at everything the heads reach.
-    closures = range_closures(commits, plan, block_rows)
-    head_history = closures.filter(F.col("side") == 0).select("repo_id", "oid").distinct()
-    bad = incomplete_repositories(head_history, commits)
-    selected = ranges_of(closures).join(bad, "repo_id", "left_anti")
+    plan = checkpoint_frame(plan, small=True)
+    bad = walks.incomplete(commits, plan.select("repo_id", F.col("head_oid").alias("oid"))).select("repo_id").distinct()
+    selected = commit_ranges(commits, plan, block_rows).join(bad, "repo_id", "left_anti")
 
     unsupported = validate_repositories(repos).select("repo_id")
     diags = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitflow.functions.columns import offset_text, utc_date, utc_month
-from commitflow.operators import graph
+from commitflow.operators import graph, walks
 from commitflow.operators.components import connected_components
 from commitflow.operators.enrich import conventional_fields
 from commitflow.session import checkpoint_frame
@@ -189,7 +189,7 @@ def reachable_counts_per_ref(tips: DataFrame, commits: DataFrame, **kw) -> DataF
     return keyed.join(g, ["repo_id", "key"]).select("repo_id", "full_name", "commits", "merges", "roots", "incomplete")
 
 
-def merge_base_of_branches(refs: DataFrame, commits: DataFrame, **kw) -> DataFrame:
+def merge_base_of_branches(refs: DataFrame, commits: DataFrame) -> DataFrame:
     """Merge base of the main branch and every other branch, with ahead and behind counts."""
     main = main_branch_tips(refs)
     branches = (
@@ -202,34 +202,17 @@ def merge_base_of_branches(refs: DataFrame, commits: DataFrame, **kw) -> DataFra
     w = Window.partitionBy("repo_id").orderBy("tip_oid")
     tip_keys = branches.select("repo_id", "tip_oid").distinct().withColumn("key", F.dense_rank().over(w).cast("long"))
     keyed = branches.join(tip_keys, ["repo_id", "tip_oid"])
-    seeds = tip_keys.select("repo_id", "key", F.col("tip_oid").alias("oid")).unionByName(
-        main.select("repo_id", F.lit(0).cast("long").alias("key"), F.col("tip_oid").alias("oid"))
-    )
-    reach = graph.reachable(commits, seeds, **kw).select("repo_id", "key", "oid")
-    main_r = reach.filter(F.col("key") == 0).select("repo_id", "oid", F.lit(True).alias("_in_main"))
-    br = reach.filter(F.col("key") > 0)
-    both = br.join(main_r, ["repo_id", "oid"], "left")
-    ahead = both.groupBy("repo_id", "key").agg(F.count_if(F.col("_in_main").isNull()).alias("ahead"))
-    common = both.filter(F.col("_in_main")).select("repo_id", "key", "oid")
-    main_size = main_r.groupBy("repo_id").agg(F.count("*").alias("_main_n"))
-    common_n = common.groupBy("repo_id", "key").agg(F.count("*").alias("_common_n"))
-    lca = graph.lowest_common_ancestors(common, commits, ["key"])
-    out = (
-        keyed.join(ahead, ["repo_id", "key"], "left")
-        .join(common_n, ["repo_id", "key"], "left")
-        .join(main_size, "repo_id", "left")
-        .join(lca, ["repo_id", "key"], "left")
-    )
-    return out.select(
-        "repo_id",
-        "branch",
-        "merge_base",
-        F.coalesce("ahead", F.lit(0)).cast("long").alias("ahead"),
-        (F.coalesce("_main_n", F.lit(0)) - F.coalesce("_common_n", F.lit(0))).cast("long").alias("behind"),
+    pairs = tip_keys.join(main.select("repo_id", F.col("tip_oid").alias("right")), "repo_id").withColumnRenamed("tip_oid", "left")
+    found = walks.walk(commits, walks.pair_seeds(pairs), "both").groupBy("repo_id", "key").agg(
+        F.min(F.when(F.col("found") == "base", F.col("oid"))).alias("merge_base"),
+        F.count_if(F.col("found") == "left").alias("ahead"),
+        F.count_if(F.col("found") == "right").alias("behind"),
     )
+    out = keyed.join(found, ["repo_id", "key"], "left")
+    return out.select("repo_id", "branch", "merge_base", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("ahead", "behind")))
 
 
-def time_between_releases(release_tips: DataFrame, commits: DataFrame, **kw) -> DataFrame:
+def time_between_releases(release_tips: DataFrame, commits: DataFrame) -> DataFrame:
     """Cadence of release tags: ``release_tips (repo_id, full_name, commit_oid)``."""
     epochs = commits.select("repo_id", F.col("oid").alias("commit_oid"), F.col("committer.epoch_s").alias("epoch")).dropDuplicates(
         ["repo_id", "commit_oid"]
@@ -238,11 +221,8 @@ def time_between_releases(release_tips: DataFrame, commits: DataFrame, **kw) ->
     w = Window.partitionBy("repo_id").orderBy("epoch", F.col("full_name").cast("binary"))
     r = r.withColumn("key", F.row_number().over(w).cast("long"))
     r = r.withColumn("previous", F.lag("full_name").over(w)).withColumn("_prev_epoch", F.lag("epoch").over(w))
-    reach = graph.reachable(commits, r.select("repo_id", "key", F.col("commit_oid").alias("oid")), **kw).select("repo_id", "key", "oid")
-    prev_reach = reach.select("repo_id", (F.col("key") + 1).alias("key"), "oid")
-    new = reach.join(prev_reach, ["repo_id", "key", "oid"], "left_anti").groupBy("repo_id", "key").agg(
-        F.count("*").alias("commits")
-    )
+    pairs = r.select("repo_id", "key", F.col("commit_oid").alias("left"), F.lag("commit_oid").over(w).alias("right"))
+    new = walks.walk(commits, walks.pair_seeds(pairs), "left").groupBy("repo_id", "key").agg(F.count("*").alias("commits"))
     return r.join(new, ["repo_id", "key"], "left").select(
         "repo_id",
         "full_name",

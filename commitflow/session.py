@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -103,6 +104,11 @@ def checkpoint_by(df: DataFrame, *keys: str) -> DataFrame:
             dealt.unpersist()
 
 
+def small_side(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most`` rows; for stored frames of narrow rows."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "commitflow") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
     return (

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitflow.functions.columns import ZERO_OID
-from commitflow.operators import graph, lines, trees
+from commitflow.operators import lines, trees, walks
 from commitflow.operators.records import commit_records, repository_names
 from commitflow.session import fresh_output_dir, is_file, path_exists
 from commitflow.sources.tables import SCHEMAS, HistoryTables, table_path
@@ -95,19 +95,10 @@ def new_commits_of_updates(updates: DataFrame, commits: DataFrame) -> DataFrame:
     u = updates.select("repo_id", "update_id", "full_name", "old_oid", "new_oid")
     known = commits.select("repo_id", "oid").distinct()
     new_ok = u.join(known.withColumnRenamed("oid", "new_oid"), ["repo_id", "new_oid"], "left_semi")
-    heads = new_ok.select("repo_id", "update_id", F.lit(0).alias("side"), F.col("new_oid").alias("oid"))
-    olds = new_ok.filter(F.col("old_oid") != ZERO_OID).select(
-        "repo_id", "update_id", F.lit(1).alias("side"), F.col("old_oid").alias("oid")
-    )
-    # Update ids may use all 64 bits, so a hash of id and side is the key, and both are looked up again.
-    seeds = heads.unionByName(olds).withColumn("key", F.xxhash64("update_id", "side"))
-    reach = graph.reachable(commits, seeds.select("repo_id", "key", "oid")).join(
-        seeds.select("repo_id", "key", "update_id", "side").distinct(), ["repo_id", "key"]
-    ).select("repo_id", "update_id", "oid", "side")
-    rng = reach.filter(F.col("side") == 0).drop("side").join(
-        reach.filter(F.col("side") == 1).drop("side"), ["repo_id", "update_id", "oid"], "left_anti"
-    )
-    return rng.join(u.select("repo_id", "update_id", "full_name"), ["repo_id", "update_id"])
+    # Update ids may use all 64 bits, which the walk's keys allow.
+    pairs = new_ok.select("repo_id", F.col("update_id").alias("key"), F.col("new_oid").alias("left"), F.col("old_oid").alias("right"))
+    found = walks.walk(commits, walks.pair_seeds(pairs), "left").select("repo_id", F.col("key").alias("update_id"), "oid")
+    return found.join(u.select("repo_id", "update_id", "full_name"), ["repo_id", "update_id"])
 
 
 def _run_commit_stream(spark: SparkSession, tables_dir: str, out_dir: str, with_files: bool) -> None:
