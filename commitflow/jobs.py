@@ -23,7 +23,6 @@ from commitflow.operators import enrich as en
 from commitflow.operators import graph, lines, refs as refops, rotation, trees
 from commitflow.operators.records import (
     commit_records,
-    file_record_struct,
     json_line,
     local_timestamps as local_timestamps_op,
     record_struct,
@@ -32,6 +31,7 @@ from commitflow.operators.records import (
     validate_repositories as validate_repositories_op,
 )
 from commitflow.plans import extract, ingest, reports
+from commitflow.plans.runs import RunStore
 from commitflow.session import checkpoint_frame, fresh_output_dir
 from commitflow.sources import git_scan
 from commitflow.sources.jsonl import run_stamp, write_jsonl
@@ -271,11 +271,24 @@ def _records_of(t: HistoryTables, selected: DataFrame) -> DataFrame:
     return commit_records(base, repository_names_op(t.repos, t.repo_labels))
 
 
-def snapshot_extract_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full extraction at commit grain: every commit reachable from the requested refs, once."""
+def _snapshot_commits(t: HistoryTables, sel: extract.Selection) -> DataFrame:
+    return _records_of(t, sel.commits).select("repo_id", "ref_order", "oid", *COMMIT_RECORD_COLUMNS)
+
+
+def snapshot_extract_commits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full extraction at commit grain: every commit reachable from the requested refs, once.
+
+    Under ``out_dir``: ``events`` (warnings and errors), ``commits`` (the records returned) and
+    ``summary`` (records per repository, counted from what was written).
+    """
     t = _tables(spark, tables_dir)
+    out_dir = out_dir or fresh_output_dir(spark, "snapshot")
     sel = extract.snapshot_selection(t.repos, t.requests, t.refs, t.tags, t.commits)
-    return _records_of(t, sel.commits).select("repo_id", "ref_order", "oid", *COMMIT_RECORD_COLUMNS)
+    extract.selection_events(sel).write.parquet(f"{out_dir}/events")
+    _snapshot_commits(t, sel).write.parquet(f"{out_dir}/commits")
+    records = spark.read.parquet(f"{out_dir}/commits")
+    records.groupBy("repo_id").agg(F.count("*").alias("commits")).write.parquet(f"{out_dir}/summary")
+    return records
 
 
 def since_ref_extract_commits(spark: SparkSession, tables_dir: str, since_ref: str = "origin/main") -> DataFrame:
@@ -296,7 +309,10 @@ def snapshot_diagnostics(spark: SparkSession, tables_dir: str, since_ref: str |
     out_dir = out_dir or fresh_output_dir(spark, "snapshot")
     folder = os.path.join(out_dir, "diagnostics")
     extract.snapshot_events(t.repos, t.requests, t.refs, t.tags, t.commits, since_ref).write.parquet(folder)
-    records = snapshot_extract_commits(spark, tables_dir) if since_ref is None else since_ref_extract_commits(spark, tables_dir, since_ref)
+    if since_ref is None:
+        records = _snapshot_commits(t, extract.snapshot_selection(t.repos, t.requests, t.refs, t.tags, t.commits))
+    else:
+        records = since_ref_extract_commits(spark, tables_dir, since_ref)
     records.write.parquet(os.path.join(out_dir, "commits"))
     return spark.read.parquet(folder)
 
@@ -329,13 +345,35 @@ def ref_major_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos.select("repo_id", "oid", "ref_order", "position")
 
 
-def incremental_extract_commits(spark: SparkSession, tables_dir: str, missing_state: str = "error") -> DataFrame:
-    """Per requested ref, only the commits new since its checkpointed tip."""
-    t = _tables(spark, tables_dir)
-    run = _incremental(t, missing_state)
+RUN_TS = "2027-01-08T00:00:00Z"
+
+
+def _incremental_run(spark: SparkSession, tables_dir: str, out_dir: str | None, missing_state: str, run_ts: str, records) -> str:
+    """Extract what is new since the stored state, store ``records(tables, run)`` and then the new state; return the run's folder.
+
+    The state is that of the last complete run in ``out_dir``, or the ``checkpoints`` table before any.
+    """
+    t, store = _tables(spark, tables_dir), RunStore(spark, out_dir or fresh_output_dir(spark, "incremental"))
+    before = store.state(t.checkpoints)
+    run = extract.incremental_selection(t.repos, t.requests, t.refs, t.tags, t.commits, before, missing_state)
+    after = cp.advance_checkpoints(before, run.resolved, run.succeeded, t.repos, run_ts)
+    return store.write(records(t, run), run.diagnostics, after)
+
+
+def _new_commits(t: HistoryTables, run: extract.IncrementalRun) -> DataFrame:
     return _records_of(t, run.commits).select("repo_id", "ref_order", "oid", *COMMIT_RECORD_COLUMNS)
 
 
+def incremental_extract_commits(
+    spark: SparkSession, tables_dir: str, missing_state: str = "error", out_dir: str | None = None, run_ts: str = RUN_TS
+) -> DataFrame:
+    """Per requested ref, only the commits new since its checkpointed tip; then the state moves on.
+
+    Repeated runs with one ``out_dir`` each start from the state that the last complete one left.
+    """
+    return spark.read.parquet(f"{_incremental_run(spark, tables_dir, out_dir, missing_state, run_ts, _new_commits)}/records")
+
+
 def run_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warnings and errors of an incremental run that falls back to snapshots."""
     t = _tables(spark, tables_dir)
@@ -355,11 +393,9 @@ def scheduled_ingestion(
     return ingest.ingested_commits(spark, out_dir, len(runs))
 
 
-def advance_checkpoints(spark: SparkSession, tables_dir: str, run_ts: str = "2027-01-08T00:00:00Z") -> DataFrame:
-    """State after a successful incremental run: resolved heads replace each repository's state."""
-    t = _tables(spark, tables_dir)
-    run = _incremental(t)
-    return cp.advance_checkpoints(t.checkpoints, run.resolved, run.succeeded, t.repos, run_ts)
+def advance_checkpoints(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """State after a successful incremental run: resolved heads replace each repository's state once its records are stored."""
+    return spark.read.parquet(f"{_incremental_run(spark, tables_dir, out_dir, 'error', run_ts, _new_commits)}/state")
 
 
 # File grain ------------------------------------------------------------------------------
@@ -457,52 +493,60 @@ def _snapshot_files(t: HistoryTables, max_diff_size: int | None = None):
     return sel, counts.join(sel.commits, ["repo_id", "oid"])
 
 
-def snapshot_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full extraction at file grain with line counts."""
+FILE_RECORD_COLUMNS = ["repo_id", "ref_order", "oid", "subject", "committer_ts", "path", "status", "additions", "deletions", "repo_name"]
+
+
+def _file_records(t: HistoryTables, selected: DataFrame, counts: DataFrame) -> DataFrame:
+    rec = _records_of(t, selected.select("repo_id", "oid"))
+    return counts.join(rec.select("repo_id", "oid", "subject", "committer_ts", "repo_name"), ["repo_id", "oid"]).select(*FILE_RECORD_COLUMNS)
+
+
+def snapshot_extract_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full extraction at file grain with line counts; the records are written under ``out_dir``, warnings and errors beside them."""
     t = _tables(spark, tables_dir)
+    out_dir = out_dir or fresh_output_dir(spark, "snapshot-files")
     sel, counts = _snapshot_files(t)
-    rec = _records_of(t, sel.commits.select("repo_id", "oid"))
-    j = counts.join(rec.select("repo_id", "oid", "subject", "committer_ts", "repo_name"), ["repo_id", "oid"])
-    return j.select(
-        "repo_id", "ref_order", "oid", "subject", "committer_ts", "path", "status", "additions", "deletions", "repo_name"
-    )
+    extract.selection_events(sel).write.parquet(f"{out_dir}/events")
+    _file_records(t, sel.commits, counts).write.parquet(f"{out_dir}/files")
+    return spark.read.parquet(f"{out_dir}/files")
 
 
 def incremental_extract_files(
-    spark: SparkSession, tables_dir: str, missing_state: str = "error", max_diff_size: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    missing_state: str = "error",
+    max_diff_size: int | None = None,
+    out_dir: str | None = None,
+    run_ts: str = RUN_TS,
 ) -> DataFrame:
-    """Changed files of the commits new since each ref's checkpoint, with line counts."""
-    t = _tables(spark, tables_dir)
-    run = _incremental(t, missing_state)
-    ch = trees.first_parent_file_changes(run.commits, t.commits, t.tree_entries)
-    counts = lines.line_change_counts(ch, t.blobs, max_diff_size).join(run.commits, ["repo_id", "oid"])
-    rec = _records_of(t, run.commits.select("repo_id", "oid"))
-    j = counts.join(rec.select("repo_id", "oid", "subject", "committer_ts", "repo_name"), ["repo_id", "oid"])
-    return j.select(
-        "repo_id", "ref_order", "oid", "subject", "committer_ts", "path", "status", "additions", "deletions", "repo_name"
-    )
+    """Changed files of the commits new since each ref's checkpoint, with line counts; then the state moves on."""
+
+    def records(t: HistoryTables, run: extract.IncrementalRun) -> DataFrame:
+        selected = checkpoint_frame(run.commits)
+        changes = trees.first_parent_file_changes(selected, t.commits, t.tree_entries)
+        counts = lines.line_change_counts(changes, t.blobs, max_diff_size).join(selected, ["repo_id", "oid"])
+        return _file_records(t, selected, counts)
+
+    return spark.read.parquet(f"{_incremental_run(spark, tables_dir, out_dir, missing_state, run_ts, records)}/records")
 
 
 def run_summary(spark: SparkSession, tables_dir: str, max_diff_size: int = 100000) -> DataFrame:
-    """Per-repository counters of a file-grain snapshot run."""
+    """Per-repository counters of a file-grain snapshot run.
+
+    ``bytes`` is the size of the export: one JSON line of the commit's record for each file row.
+    A line is sized once per commit, however many files the commit changed.
+    """
     t = _tables(spark, tables_dir)
     sel, counts = _snapshot_files(t, max_diff_size)
-    rec = _records_of(t, sel.commits.select("repo_id", "oid"))
-    files = counts.join(rec, ["repo_id", "oid"]).withColumn("_line", json_line(file_record_struct()))
-    per_files = files.groupBy("repo_id").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("additions").isNull()).alias("skipped_diffs"),
-        F.sum(F.octet_length("_line") + 1).alias("bytes"),
+    files = counts.groupBy("repo_id", "oid").agg(F.count("*").alias("records"), F.count_if(F.col("additions").isNull()).alias("skipped_diffs"))
+    sizes = _records_of(t, sel.commits.select("repo_id", "oid")).select("repo_id", "oid", (F.octet_length(json_line(record_struct())) + 1).alias("size"))
+    per_files = sizes.join(files, ["repo_id", "oid"], "left").groupBy("repo_id").agg(
+        F.count("*").alias("commits"), F.sum("records").alias("records"), F.sum("skipped_diffs").alias("skipped_diffs"), F.sum(F.col("records") * F.col("size")).alias("bytes")
     )
-    per_commits = sel.commits.groupBy("repo_id").agg(F.count("*").alias("commits"))
     per_refs = sel.resolved.filter("resolved").groupBy("repo_id").agg(F.count("*").alias("resolved_refs"))
-    j = t.repos.select("repo_id").join(per_refs, "repo_id", "left").join(per_commits, "repo_id", "left").join(per_files, "repo_id", "left")
-    def z(c: str):
-        return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-
-    return j.select(
-        "repo_id", z("resolved_refs"), z("commits"), z("records"), F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("files"), z("skipped_diffs"), z("bytes")
-    )
+    j = t.repos.select("repo_id").join(per_refs, "repo_id", "left").join(per_files, "repo_id", "left").withColumn("files", F.col("records"))
+    counters = ["resolved_refs", "commits", "records", "files", "skipped_diffs", "bytes"]
+    return j.select("repo_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counters))
 
 
 # Enrichment -----------------------------------------------------------------------------

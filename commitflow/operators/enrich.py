@@ -47,7 +47,9 @@ NOTE_PATTERN = (
 # First lines that Git and code hosts give to merge commits.
 MERGE_PATTERN = r"\AMerge (?:pull request|branch|branches|tag|tags|commit|remote-tracking branch|remote-tracking branches) "
 MENTION_PATTERN = r"(?<![\w@])@([A-Za-z0-9_][A-Za-z0-9_-]*)"
-REFERENCE_PATTERN = r"(?m)(?:^|\G)([^\n#]*?)(?:([A-Za-z0-9_.-]+)/([A-Za-z0-9_.-]+))?#([0-9]+)"
+# Each pattern reads a long word once: it has to start where the word does, and gives nothing back.
+REFERENCE_PATTERN = r"(?m)(?:^|\G)([^\n#]*+)#([0-9]++)"
+REPOSITORY_PATTERN = r"(?<![A-Za-z0-9_.-])([A-Za-z0-9_.-]++)/([A-Za-z0-9_.-]++)\z"
 ACTION_PATTERN = r"(?i)\b(close[sd]?|fix(?:e[sd])?|resolve[sd]?)\W*\z"
 
 
@@ -104,23 +106,21 @@ def message_facts(message: Column | str = "message") -> list[Column]:
     )
     header = header_of(m)
     scan = F.concat_ws("\n", header, after_header)
-    raw = F.regexp_extract_all(scan, F.lit(REFERENCE_PATTERN), 0)
-    lead = F.regexp_extract_all(scan, F.lit(REFERENCE_PATTERN), 1)
-    owner = F.regexp_extract_all(scan, F.lit(REFERENCE_PATTERN), 2)
-    repo = F.regexp_extract_all(scan, F.lit(REFERENCE_PATTERN), 3)
-    issue = F.regexp_extract_all(scan, F.lit(REFERENCE_PATTERN), 4)
-    zipped = F.arrays_zip(raw.alias("raw"), lead.alias("lead"), owner.alias("owner"), repo.alias("repository"), issue.alias("issue"))
-    references = F.transform(
-        zipped,
-        lambda x: F.struct(
-            F.regexp_replace(x["raw"], r"\A[\s,;]+|\s+\z", "").alias("raw"),
-            F.nullif(F.lower(F.regexp_extract(x["lead"], ACTION_PATTERN, 1)), F.lit("")).alias("action"),
-            F.nullif(x["owner"], F.lit("")).alias("owner"),
-            F.nullif(x["repository"], F.lit("")).alias("repository"),
+    before = F.regexp_extract_all(scan, F.lit(REFERENCE_PATTERN), 1)
+    issues = F.regexp_extract_all(scan, F.lit(REFERENCE_PATTERN), 2)
+
+    def reference(x: Column) -> Column:
+        lead = F.left(x["before"], F.length(x["before"]) - F.length(F.regexp_extract(x["before"], REPOSITORY_PATTERN, 0)))
+        return F.struct(
+            F.concat(F.regexp_replace(x["before"], r"\A[\s,;]+", ""), F.lit("#"), x["issue"]).alias("raw"),
+            F.nullif(F.lower(F.regexp_extract(lead, ACTION_PATTERN, 1)), F.lit("")).alias("action"),
+            F.nullif(F.regexp_extract(x["before"], REPOSITORY_PATTERN, 1), F.lit("")).alias("owner"),
+            F.nullif(F.regexp_extract(x["before"], REPOSITORY_PATTERN, 2), F.lit("")).alias("repository"),
             F.lit("#").alias("prefix"),
             x["issue"].alias("issue"),
-        ),
-    )
+        )
+
+    references = F.transform(F.arrays_zip(before.alias("before"), issues.alias("issue")), reference)
     mentions = F.regexp_extract_all(m, F.lit(MENTION_PATTERN), 1)
     revert = F.when(
         m.rlike(REVERT_PATTERN),

@@ -85,6 +85,11 @@ def commit_ranges(commits: DataFrame, bounds: DataFrame, block_rows: int = graph
     return request_ranges(commits, bounds, block_rows).groupBy("repo_id", "oid").agg(F.min("ref_order").alias("ref_order"))
 
 
+def selection_events(selection: Selection) -> DataFrame:
+    """Warnings and errors of a selection: failed repositories, and requests that didn't resolve."""
+    return selection.failed.unionByName(_diag(selection.resolved.filter(~F.col("resolved")), "missing_ref", "warning", "ref"))
+
+
 def since_ref_selection(repos, requests, refs, tags, commits, since_ref: str, *, block_rows=graph.DEFAULT_BLOCK_ROWS) -> Selection:
     """Requests bounded by one since-ref, resolved per repository; unresolved since-ref fails."""
     peeled = peel_tags(tags)
@@ -183,10 +188,11 @@ def incremental_selection(
     resolved = all_resolved.join(supported, "repo_id", "left_semi")
     invalid = validate_checkpoints(checkpoints, repos)
     stated = checkpoints.select("repo_id").distinct()
-    bounds = checkpoint_frame(extraction_boundaries(resolved, checkpoints, repos, commits), small=True)
+    # Boundaries of unsupported repositories are only reported on.
+    bounds = checkpoint_frame(extraction_boundaries(all_resolved, checkpoints, repos, commits), small=True)
     stale = checkpoint_frame(repair_stale_boundaries(bounds, commits), small=True)
     bounds = apply_repairs(bounds, stale)
-    plan = bounds.select("repo_id", "ref_order", "head_oid", "exclude_oid")
+    plan = bounds.join(supported, "repo_id", "left_semi").select("repo_id", "ref_order", "head_oid", "exclude_oid")
     no_state = repos.select("repo_id").join(stated, "repo_id", "left_anti")
     if missing_state == "snapshot":
         fresh = (
@@ -196,7 +202,8 @@ def incremental_selection(
         )
         plan = plan.unionByName(fresh)
     plan = checkpoint_frame(plan, small=True)
-    bad = walks.incomplete(commits, plan.select("repo_id", F.col("head_oid").alias("oid"))).select("repo_id").distinct()
+    heads = all_resolved.filter("resolved").select("repo_id", F.col("head_oid").alias("oid"))
+    bad = checkpoint_frame(walks.incomplete(commits, heads).select("repo_id").distinct(), small=True)
     selected = commit_ranges(commits, plan, block_rows).join(bad, "repo_id", "left_anti")
 
     unsupported = validate_repositories(repos).select("repo_id")

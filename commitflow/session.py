@@ -55,6 +55,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern, on whatever file system it names."""
+    hpath, fs = _hadoop_path(spark, pattern)
+    return [found.getPath().toString() for found in fs.globStatus(hpath) or []]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file rather than a folder."""
     hpath, fs = _hadoop_path(spark, path)
