@@ -9,6 +9,8 @@ read.  Each level is checkpointed, so the number of levels only adds short jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,29 +51,31 @@ def tree_index(tree_entries: DataFrame) -> DataFrame:
     return prepared_once(tree_entries, ("tree_index",), build)
 
 
-def diff_trees(pairs: DataFrame, tree_entries: DataFrame) -> DataFrame:
+def diff_trees(pairs: DataFrame, tree_entries: DataFrame | Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Changed blob paths of each ``(repo_id, oid, tree, parent_tree)`` pair.
 
+    ``tree_entries`` is the table of all entries, or a function that returns those of the trees
+    ``(repo_id, tree_oid)`` it is given, for reading only the trees that are compared.
+
     Returns ``(repo_id, oid, path, status, before_oid, after_oid)``.  A blob only in the
     child is added, only in the parent deleted, in both with different oids modified.
     Submodule entries give no rows, nor does a path that is a blob on one side and a
     submodule on the other.  A blob replaced by a directory is a deletion plus additions
     beneath it.  There is no rename detection.
     """
-    entries = tree_index(tree_entries)
+    index = None if callable(tree_entries) else tree_index(tree_entries)
     frontier = pairs.select(
         "repo_id", "oid", F.lit("").alias("prefix"), F.col("tree").alias("ct"), F.col("parent_tree").alias("pt")
     ).filter(F.col("pt").isNull() | (F.col("ct") != F.col("pt")))
     parts: list[DataFrame] = []
-    listed = entries.select(
-        "repo_id", F.col("tree_oid").alias("tree"), "name", "kind", F.col("oid").alias("eoid")
-    )
     while True:
         # Both sides of every pair are stacked and joined with the entries in one pass, then
         # pivoted by entry name: two shuffles of the frontier per level instead of four.
         sides = frontier.select("repo_id", "oid", "prefix", F.col("ct").alias("tree"), F.lit(True).alias("is_child")).unionByName(
             frontier.select("repo_id", "oid", "prefix", F.col("pt").alias("tree"), F.lit(False).alias("is_child"))
         ).filter(F.col("tree").isNotNull())
+        entries = index if index is not None else tree_entries(sides.select("repo_id", F.col("tree").alias("tree_oid")).distinct())
+        listed = entries.select("repo_id", F.col("tree_oid").alias("tree"), "name", "kind", F.col("oid").alias("eoid"))
         pivoted = (
             sides.join(listed, ["repo_id", "tree"])
             .groupBy("repo_id", "oid", "prefix", "name")

@@ -164,3 +164,9 @@ def prepared_once(df: DataFrame, purpose: tuple, build) -> DataFrame:
     _PREPARED[key] = (df, out)
     return out
 
+
+
+def forget_prepared(df: DataFrame) -> None:
+    """Drop what :func:`prepared_once` keeps for ``df``; for frames of one batch of a long-running stream."""
+    for key in [key for key, (given, _) in _PREPARED.items() if given.sameSemantics(df)]:
+        del _PREPARED[key]

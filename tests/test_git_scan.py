@@ -88,7 +88,7 @@ def repo(tmp_path_factory) -> str:
 def scanned(spark, repo, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("scanned"))
     repos = git_scan.repository_list(spark, spark.createDataFrame([(7, repo)], "repo_id long, path string"))
-    git_scan.scan_history(spark, repos, out, shards=3)
+    git_scan.scan_history(spark, repos, out)
     requests = spark.createDataFrame([(7, 0, "main"), (7, 1, "feature")], SCHEMAS["requests"])
     requests.write.parquet(os.path.join(out, "requests.parquet"))
     spark.createDataFrame([], SCHEMAS["checkpoints"]).write.parquet(os.path.join(out, "checkpoints.parquet"))
@@ -172,7 +172,7 @@ def test_blobs_match_cat_file(spark, scanned, repo):
 
 def test_size_limit_keeps_only_the_size(spark, repo):
     repos = spark.createDataFrame([(7, repo)], "repo_id long, path string")
-    rows = git_scan.scan_blobs(repos, shards=2, max_blob_size=5).collect()
+    rows = git_scan.scan_objects(git_scan.list_objects(repos), "blobs", max_blob_size=5).collect()
     assert rows and all((r.content is None) == (r.size > 5) for r in rows)
 
 
