@@ -26,14 +26,14 @@ STOP_WORDS = frozenset(
 )
 RAW = "script|style|noscript|template|svg|textarea|title|iframe|object"
 # Elements that never hold the article, and words in class, id or role that mark such elements.
-ASIDE = frozenset("nav header footer aside form menu dialog select button fieldset".split())
+ASIDE = frozenset("nav header footer aside menu dialog select button".split())
+FORM = frozenset(["form", "fieldset"])
 ASIDE_WORDS = frozenset(
     """ad ads adv advert adverts advertisement advertising banner banners sponsor sponsored promo promotion sidebar sidebars menu
     navigation navbar nav breadcrumb breadcrumbs footer cookie cookies consent gdpr notice notices alert popup modal newsletter
     subscribe subscription signup login share sharing social related recommended comment comments disqus respondent replies
-    widget widgets pagination pager toolbar masthead contentinfo complementary search hidden""".split()
+    widget widgets pagination pager toolbar masthead contentinfo complementary search""".split()
 )
-LAYOUT_WORDS = frozenset("has no with without layout wrapper main page content".split())
 # Words that labels of such elements add, as in related-posts; with any other word a label may come from a heading.
 ASIDE_PARTS = frozenset(
     """area article articles bar block body bottom box button buttons container content entries form icons inner item items left link links list
@@ -53,36 +53,55 @@ _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_MARK = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _marked_aside(name: str, attributes: str, inside: bool) -> bool:
-    """Whether class, id or role say that an element isn't part of the article.
+READERS = frozenset("comment comments disqus replies respondent".split())
 
-    Ids are often made from headings.  So those of headings say nothing, those of sections only
-    if they name comments or related pages, and an id, or any label ``inside`` the article, counts
-    only if all its words are usual in such labels.
+
+def _attributes(tag: str) -> dict[str, str]:
+    """Attributes of an opening tag by lower-case name; of repeated ones the first."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), value.strip("\"'").lower())
+    return found
+
+
+def _marked_aside(name: str, given: dict[str, str]) -> str | None:
+    """``aside`` or ``comments`` if class, id or role say that an element isn't part of the article.
+
+    A label counts only as a whole: each of its words has to be usual for such elements, as in
+    ``related-posts``.  One word among others, as in ``overflow-hidden`` or ``search-methods``, says
+    nothing.  Ids are often made from headings, so those of headings are ignored, and those of
+    sections count only if they name comments or related pages.
     """
-    for key, value in _MARK.findall(attributes):
-        key, value = key.lower(), value.strip("\"'").lower()
-        if key == "hidden" or key == "aria-hidden" and value == "true":
-            return True
+    if "hidden" in given or given.get("aria-hidden") == "true":
+        return "aside"
+    for key in ("class", "id", "role"):
         if key == "id" and name in HEADINGS:
             continue
-        for label in value.split():
+        for label in given.get(key, "").split():
             words = set(re.split(r"[-_:]+|\d+", label)) - {""}
-            if (inside or key == "id") and not words <= ASIDE_WORDS | ASIDE_PARTS:
+            if label == "hidden":
+                return "aside"
+            if not words & ASIDE_WORDS or not words <= ASIDE_WORDS | ASIDE_PARTS:
                 continue
-            if key == "id" and name == "section" and not words & {"comment", "comments", "disqus", "replies", "respondent", "related"}:
+            if words & READERS:
+                return "comments"
+            if key == "id" and name == "section" and "related" not in words:
                 continue
-            if words & ASIDE_WORDS and not words & LAYOUT_WORDS:
-                return name not in ARTICLE or bool(words & {"comment", "comments", "related", "ad", "promo", "sponsored"})
-    return False
+            if name not in ARTICLE or words & {"related", "ad", "promo", "sponsored"}:
+                return "aside"
+    return None
 
 
 def blocks(html: str) -> list[tuple[str, int, str]]:
-    """``(text, characters inside links, place)`` of each block in page order; place is article, aside or body."""
+    """``(text, characters inside links, place)`` of each block in page order; place is where it stands.
+
+    Places are ``article``, ``body``, ``form``, ``inset`` (an article inside an aside, as a teaser or
+    behind a menu that was never closed), ``aside`` and ``comments``.
+    """
     found: list[tuple[str, int, str]] = []
     stack: list[tuple[str, str]] = [("", "body")]  # open elements, with the place of what they hold
     parts: list[str] = []
@@ -104,9 +123,10 @@ def blocks(html: str) -> list[tuple[str, int, str]]:
         if not name:
             continue
         closing = token[2] == "/"
-        if name == "a":
-            in_link = max(0, in_link - 1) if closing else 1
-        marks = bool(token[4]) and name not in VOID and name not in ("html", "body") and not closing and _marked_aside(name, token[4], stack[-1][1] == "article")
+        given = _attributes(token[4]) if token[4] and not closing else {}
+        if name == "a":  # an anchor that only names a place is no link
+            in_link = int(not closing and ("href" in given or not given.keys() & {"name", "id"}))
+        marks = _marked_aside(name, given) if given and name not in VOID and name not in ("html", "body") else None
         if name not in BLOCK and not marks and not (closing and any(name == n for n, _ in stack[1:])):
             continue
         if name in BLOCK or marks:
@@ -122,12 +142,15 @@ def blocks(html: str) -> list[tuple[str, int, str]]:
         if stack[-1][0] in CLOSES.get(name, ()) or name in BLOCK and stack[-1][0] == "p":
             stack.pop()
         place = stack[-1][1]
-        if marks:
-            place = "comments"
-        elif name in ASIDE:
-            place = place if place == "comments" else "aside"
-        elif name in ARTICLE and place != "comments":
-            place = "article"  # even inside a menu or header that was never closed
+        if place != "comments":
+            if marks:
+                place = marks
+            elif name in ASIDE:
+                place = "aside"
+            elif name in FORM and place != "aside":
+                place = "form" if place in ("body", "form") else "aside"
+            elif name in ARTICLE:
+                place = "inset" if place in ("aside", "inset") else "article"
         stack.append((name, place))
     parts.append(html[at:])
     end_block()
@@ -143,30 +166,42 @@ def main_text(html: str | None, short: int = 70, dense: float = 0.2, links: floa
     are stop words is in.  If the long blocks of a page hold less than half as many stop words,
     its language isn't among those listed, and all that aren't mostly links are in.  Second pass:
     a block that is still open takes the label of the nearest decided block; of two equally
-    near, or if no block is in, it is in.  When a page marks its
-    article, only text in the mark counts, and links in it say nothing about their neighbours.
+    near, or if no block is in, it is in.  When a page marks its article, all text in the
+    mark counts, lists of links too.  A page whose only long text stands in a form, or in an
+    article inside an aside, has its article there.
     """
     page = blocks(html or "")
-    marked = any(place == "article" for *_, place in page)
-    page = [b for b in page if b[2] == ("article" if marked else "body")]
+    places = {place for *_, place in page}
+    if "article" in places:
+        return " ".join(text for text, _, place in page if place == "article")
+    first = ""
+    for place in ("body", "form", "inset"):
+        text, sure = _prose([b for b in page if b[2] == place], short, dense, links)
+        if sure:
+            return text
+        first = first or text
+    return first
+
+
+def _prose(page: list[tuple[str, int, str]], short: int, dense: float, links: float) -> tuple[str, bool]:
+    """The text of the blocks that are in, and whether any was in by itself."""
     linky = [False, *(linked > links * len(text) for text, linked, _ in page), False]
     counts = [(len(words), sum(w in STOP_WORDS for w in words)) for words in (_WORD.findall(text.lower()) if len(text) > short else [] for text, *_ in page)]
     prose = [c for c, link in zip(counts, linky[1:], strict=False) if not link]
     foreign = 2 * sum(stops for _, stops in prose) < dense * sum(words for words, _ in prose)
     label: list[bool | None] = []
-    for k, (text, *_) in enumerate(page, 1):
+    for k, (words, stops) in enumerate(counts, 1):
         if linky[k] and (linky[k - 1] or linky[k + 1]):
             label.append(False)
-            continue
-        words, stops = counts[k - 1]
-        label.append(True if words and (stops >= dense * words or foreign and not linky[k]) else None)
+        else:
+            label.append(True if words and (stops >= dense * words or foreign and not linky[k]) else None)
     inside = np.array([k for k, x in enumerate(label) if x], int)
-    outside = np.array([k for k, x in enumerate(label) if x is False and not marked and inside.size], int)
+    outside = np.array([k for k, x in enumerate(label) if x is False and inside.size], int)
     for k, x in enumerate(label):
         if x is None:
             far = len(page)
             label[k] = np.abs(inside - k).min(initial=far) <= np.abs(outside - k).min(initial=far)
-    return " ".join(text for (text, *_), keep in zip(page, label, strict=True) if keep)
+    return " ".join(text for (text, *_), keep in zip(page, label, strict=True) if keep), bool(inside.size)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -37,6 +37,14 @@ MENU = "<ul><li><a>One</a></li><li><a>Two</a></li></ul>"
         (f"{MENU}<p>{RUSSIAN}</p><p>Да.</p><p>{RUSSIAN}</p>", f"{RUSSIAN} Да. {RUSSIAN}"),
         (f"{MENU}<h1>Rain</h1><p>It rained.</p><p>We left.</p>", "Rain It rained. We left."),
         (f"<article><p>{LONG}</p><section id='related-work'><h2 id='search-methods'>Search</h2><p>{LONG}</p></section><div id='social-impact'>So.</div></article>", f"{LONG} Search {LONG} So."),
+        (f"<div class='overflow-hidden'><article><p>{LONG}</p></article></div>", LONG),
+        (f"<div class='flex md:hidden'><article><p>{LONG}</p></article></div>", LONG),
+        (f"<div style='overflow:hidden' data-id='share'><article><p>{LONG}</p></article></div>", LONG),
+        (f"<div class='site-search-enabled'><p>{LONG}</p><p>Yes.</p></div>", f"{LONG} Yes."),
+        (f"<body><form action='/'><nav><a href='/'>Home</a></nav><h1>Rain</h1><p>{LONG}</p></form><p>&copy; us</p></body>", f"Rain {LONG}"),
+        (f"<a name='top'><h1>Rain</h1><p>{LONG}</p><p>{LONG}</p>", f"Rain {LONG} {LONG}"),
+        (f"<article><p>{LONG}</p><ul><li><a href='/a'>Boats, 1990</a></li><li><a href='/b'>Mills, 1991</a></li></ul></article>", f"{LONG} Boats, 1990 Mills, 1991"),
+        (f"<p>{LONG}</p><aside><article><p>Teaser: {LONG}</p></article></aside>", LONG),
         (f"<p>{LONG}</p><section id='sharing-and-login'><h2 id='sharing'>Sharing</h2><p>{LONG}</p></section>", f"{LONG} Sharing {LONG}"),
         (f"<article><p>{LONG}</p><div class='related-posts'>{LONG}</div><section id='comments'>{LONG}</section><div id='share-buttons'>Share</div></article>", LONG),
     ],
