@@ -34,7 +34,7 @@ def features(text: str, window: int = 1 << 20) -> np.ndarray:
     counts = np.zeros(BINS)
     for k in range(0, len(text), window):
         letters = _NO_LETTER.sub(" ", text[k : k + window].lower()).strip()
-        if not letters:
+        if not any(map(str.isalpha, set(letters))):  # signs such as fractions count as word characters
             continue
         code = np.frombuffer(f"  {letters}  ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
         three = code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA6B) + code[2:] * np.uint32(0xC2B2AE35)
