@@ -99,11 +99,11 @@ def _fixed_plans(spark: SparkSession):
 
 
 def checkpoint_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Materialize ``df`` dealt by ``keys``, so that joins and groupings on them never shuffle it again."""
+    """Materialize ``df`` dealt and sorted by ``keys``, so that joins and groupings on them neither shuffle nor sort it again."""
     checkpoint_dir(df.sparkSession)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with _fixed_plans(df.sparkSession):
-        dealt = df.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+        dealt = df.repartition(partitions, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return dealt.checkpoint(eager=True)
         finally:

@@ -116,10 +116,10 @@ def file_case(spark, before: bytes | None, after: bytes | None, limit=None):
 @pytest.mark.parametrize(
     "before,after,expected",
     [
-        (None, b"new1\n", ("added", 1, 0)),
-        (b"line1\nline2\n", b"line1\nline3\nline4\n", ("modified", 2, 1)),
-        (b"x\n", None, ("deleted", 0, 1)),
-        (None, b"Hello\x00World", ("added", None, None)),
+        (None, b"1\n2\n3", ("added", 3, 0)),
+        (b"a\nb\nc\nd\n", b"0\na\nc\nd\ne\nf\n", ("modified", 3, 1)),
+        (b"\n\nz", None, ("deleted", 0, 3)),
+        (b"\x00", b"text\n", ("modified", None, None)),
         (b"a\nb\n", b"b\na\n", ("modified", 1, 1)),
         (b"a", b"a\n", ("modified", 1, 1)),
         (b"a\r\n", b"a\n", ("modified", 1, 1)),
@@ -192,8 +192,9 @@ def test_local_timestamp_ignores_session_zone(spark):
 @pytest.mark.parametrize(
     "message,subject,body",
     [
-        ("fix typo", "fix typo", ""),
-        ("commit msg\n\nbody line\n\n", "commit msg", "body line"),
+        ("  one line  ", "  one line  ", ""),
+        ("\nafter an empty first line", "", "after an empty first line"),
+        ("s\n\n\n1\n\n2\n", "s", "1\n\n2"),
         ("", "", ""),
         ("a\r\n\r\nb\r\n", "a\r", "b"),
         ("s \n   keep  inner ﻿\n", "s ", "keep  inner"),
@@ -208,8 +209,8 @@ def test_message_split(spark, message, subject, body):
 @pytest.mark.parametrize(
     "url,path,expected",
     [
-        ("https://github.com/org/my-repo.git", "/x/y", "my-repo"),
-        ("git@github.com:org/another-repo.git", "/x/y", "another-repo"),
+        ("ssh://git@forge.example.com:2222/a/b/tool.git", "/srv/1", "tool"),
+        ("git@forge.example.com:lib.v2.git", "/srv/1", "lib.v2"),
         (None, "/src/tool.git", "tool.git"),
         ("https://h/org/name/", "/src/dir", "dir"),
         ("", "/src/dir", "dir"),
