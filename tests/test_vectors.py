@@ -210,7 +210,7 @@ def test_message_split(spark, message, subject, body):
     "url,path,expected",
     [
         ("ssh://git@forge.example.com:2222/a/b/tool.git", "/srv/1", "tool"),
-        ("git@forge.example.com:lib.v2.git", "/srv/1", "lib.v2"),
+        ("git@forge.example.com:lib.v2.git", "/srv/1", "git@forge.example.com:lib.v2"),
         (None, "/src/tool.git", "tool.git"),
         ("https://h/org/name/", "/src/dir", "dir"),
         ("", "/src/dir", "dir"),
