@@ -1,4 +1,4 @@
-"""Reachability over commit graphs: ancestor closure, ranges, dedup and merge bases.
+"""Reachability over commit graphs: ancestor closure and shared-history dedup.
 
 Histories are deep and narrow, so one join per generation would need as many Spark jobs
 as the longest path.  Instead the closure is partition-centric (Tian et al., "From 'Think
@@ -248,22 +248,3 @@ def missing_parents(commits: DataFrame) -> DataFrame:
     named = edges.select("repo_id", "oid", F.explode("parents").alias("missing_oid"))
     known = edges.select("repo_id", F.col("oid").alias("missing_oid"))
     return named.join(known, ["repo_id", "missing_oid"], "left_anti")
-
-
-def lowest_common_ancestors(common: DataFrame, commits: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Smallest lowest common ancestor per group.
-
-    ``common`` holds ``group_cols + [repo_id, oid]``: the common ancestors of each group,
-    a set closed under taking parents.  The lowest ones are those that are not a parent of
-    another common ancestor (every proper ancestor of a member is a parent of some member).
-    Returns ``group_cols + [repo_id, merge_base]``.
-    """
-    keys = list(dict.fromkeys(["repo_id", *group_cols]))
-    edges = commit_edges(commits).select("repo_id", "oid", "parents")
-    parent_of_common = (
-        common.join(edges, ["repo_id", "oid"])
-        .select(*keys, F.explode("parents").alias("oid"))
-        .distinct()
-    )
-    lowest = common.join(parent_of_common, [*keys, "oid"], "left_anti")
-    return lowest.groupBy(*keys).agg(F.min("oid").alias("merge_base"))

@@ -127,23 +127,6 @@ def record_struct(prefix: str = "") -> Column:
     )
 
 
-def file_record_struct() -> Column:
-    """The record at file grain: the commit fields plus ``file``."""
-    r = record_struct()
-    return F.struct(
-        F.col("oid"),
-        F.col("subject"),
-        F.col("body"),
-        r.getField("author").alias("author"),
-        r.getField("committer").alias("committer"),
-        F.col("parents"),
-        r.getField("repository").alias("repository"),
-        F.struct(
-            F.col("path"), F.col("status"), F.col("additions").cast("long"), F.col("deletions").cast("long")
-        ).alias("file"),
-    )
-
-
 def json_line(record: Column) -> Column:
     """Compact JSON in field order with explicit nulls."""
     return F.to_json(record, {"ignoreNullFields": "false"})
