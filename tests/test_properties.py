@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import tracemalloc
 
 from hypothesis import HealthCheck, given, settings
@@ -87,6 +88,28 @@ def test_line_diff_counts_match_dynamic_programming(before, after):
     assert lines.line_diff_counts(before, after) == (len(b) - lcs, len(a) - lcs)
 
 
+items = st.lists(st.integers(min_value=0, max_value=4), max_size=30)
+
+
+@settings(max_examples=300, deadline=None)
+@given(a=items, b=items, steps=st.integers(min_value=0, max_value=60))
+def test_every_search_for_common_lines_finds_as_many(a, b, steps):
+    expected = lcs_table(a, b)
+    assert lines.lcs_length(a, b) == lines._lcs_by_paths(a, b, 10_000) == expected
+    assert lines._lcs_by_paths(a, b, steps) in (None, expected)
+    assert lines._lcs_by_bits(a, [x for x in b if x in a]) == expected
+
+
+def test_few_changes_in_long_files_are_found_at_once():
+    before = [b"line %d\n" % (k % 5000) for k in range(200_000)]
+    after = list(before)
+    for k in range(10):
+        after[19_000 * k + 7] = b"line 3\n"
+    start = time.monotonic()
+    assert lines.line_diff_counts(b"".join(before), b"".join(after)) == (10, 10)
+    assert time.monotonic() - start < 10
+
+
 def test_line_diff_memory_grows_with_the_lines():
     before = "".join(f"line {k}\n" if k % 9 else "\n" for k in range(40_000))
     after = "first\n" + before.replace("line 7\n", "").replace("line 39999\n", "last\n")
