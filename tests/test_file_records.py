@@ -6,6 +6,7 @@ import pytest
 from helpers import oid, person, table
 
 from commitflow import jobs
+from commitflow.sources.jsonl import write_jsonl
 
 MESSAGES = {"a": "Start", "b": "feat(core): add main\n\nIt prints x.\n", "c": "chore: run the build again", "d": "docs: move the notes"}
 SECOND = 1_700_000_000  # 2023-11-14T22:13:20Z
@@ -125,3 +126,18 @@ def test_each_enricher_fills_its_own_namespace(spark, history):
         "docs: move the notes": ("docs", None, "move the notes"),
     }
     assert {tuple(e["custom-field"]) for e in rows.values()} == {("develop", 1234)}
+
+
+def exported(spark, out, lines) -> None:
+    """Export ``(file_seq, position, line)`` rows of one repository."""
+    rows = spark.createDataFrame([(1, *line) for line in lines], "repo_id long, file_seq int, position long, line string")
+    write_jsonl(rows, str(out), spark.createDataFrame([(1, "one")], "repo_id long, prefix string"), "2024-01-15T09:05:00Z")
+
+
+def test_a_failed_export_leaves_only_what_was_there(spark, tmp_path):
+    exported(spark, f"file://{tmp_path}", [(2, 3, "c")])  # a path with a scheme, as on a cluster
+    assert [f.name for f in tmp_path.rglob("*.*")] == ["one-20240115T090500Z-000002.jsonl"]
+    with pytest.raises(Exception, match="exist"):
+        exported(spark, tmp_path, [(1, 1, "x"), (2, 2, "y"), (3, 3, "z")])
+    assert {f.name: f.read_text() for f in tmp_path.rglob("*") if f.is_file()} == {"one-20240115T090500Z-000002.jsonl": "c\n"}
+    assert [f.name for f in tmp_path.iterdir()] == ["1"]
