@@ -260,6 +260,22 @@ def test_notices_of_further_and_unknown_families(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == expected | {(300, 0, "mit"), (300, 1, "all-rights-reserved")}
 
 
+def test_the_classifier_names_the_family_and_a_template_confirms_it(spark):
+    # Each also holds the whole of the short notice "Released under the MIT License".
+    mixed = {
+        "parts you may not use except in compliance with the apache license version 2.0 are released under the mit license": "apache",
+        "gnu lesser general public license mozilla public license released under the mit license eclipse public license v1 0 which accompanies this distribution": "unknown",
+    }
+    elsewhere = {
+        "Alle Rechte vorbehalten.": "all-rights-reserved", "ВСЕ ПРАВА ЗАЩИЩЕНЫ": "all-rights-reserved", "Tous droits réservés": "all-rights-reserved",
+        "Veröffentlicht unter der Mühlen-Lizenz.": "unknown", "Er hat eine Lizenz zum Fahren.": None,
+    }
+    texts = mixed | elsewhere
+    docs = frame(spark, [*prose(8), *((200 + k, text) for k, text in enumerate(texts))])
+    found = licenses.license_notices(docs, licenses.train_license_model(docs)).collect()
+    assert {(r.doc_id, r.family) for r in found} == {(200 + k, family) for k, family in enumerate(texts.values()) if family}
+
+
 def test_empty_tables(spark, out_root):
     none = frame(spark, [])
     assert simhash.simhash_groups(none).count() == 0
