@@ -76,7 +76,9 @@ def exact_top_k(
     triangle inequality can't rule out against that score.  Queries travel in blocks.  What
     the driver sees is a count per ring (``pivots`` x ``rings`` rows) and the pivots.
     Vectors of unequal length compare as if zeros followed the shorter one.  Equal scores go
-    to the smaller ``vec_id``.  An empty table gives no rows.
+    to the smaller ``vec_id``.  Where several rows have a query's ``vec_id``, the one of the smallest
+    vector asks, and none of them is a candidate; other repeated rows are candidates each.  An
+    empty table gives no rows.
     """
     facts = vectors.agg(F.max(F.size("q")), F.max(F.aggregate("q", F.lit(0.0), lambda s, x: s + x.cast("double") * x)), F.count("*")).first()
     result = "query_id long, rank int, vec_id long, score long"
@@ -143,8 +145,10 @@ def exact_top_k(
                 asked, rows = (batch.column(c).slice(row, 1).flatten() for c in (0, 1))
                 q_ids, ids = (x.field("vec_id").to_numpy() for x in (asked, rows))
                 scores = _products(matrix(asked.field("q"), width, np.int64), matrix(rows.field("q"), width, np.int64))
-                i, j = _top(ids, scores, k + 1)  # one more, as the query itself may be among them
-                other = q_ids[i] != ids[j]
+                own = q_ids[:, None] == ids
+                scores[own] = 1 - (1 << 63)  # below all others
+                i, j = _top(ids, scores, k)
+                other = ~own[i, j]
                 i, j = i[other], j[other]
                 yield pa.record_batch([pa.array(q_ids[i]), pa.array(ids[j]), pa.array(scores[i, j])], ["query_id", "vec_id", "score"])
 
@@ -158,6 +162,7 @@ def exact_top_k(
     packs = checkpoint_frame(packed(filed, "ring", pack).select("ring", "rows"))
     query_type = "array<struct<vec_id:bigint,q:array<bigint>,floor:bigint>>"
     asked = filed.join(queries.select("vec_id").distinct(), "vec_id", "left_semi")
+    asked = asked.groupBy("vec_id").agg(F.min(F.struct("q", "ring")).alias("one")).select("vec_id", "one.*")
     asked = asked.select("vec_id", "q", F.floor(F.col("ring") / rings).alias("pivot"))  # queries of a block need like rings
 
     unbounded = asked.withColumn("floor", F.lit(None).cast("long"))

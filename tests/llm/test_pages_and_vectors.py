@@ -155,6 +155,10 @@ def test_top_scores_equal_brute_force(spark, scale):
         scores = sorted((-sum(x * y for x, y in zip(whole[a], whole[b], strict=False)), b) for b in whole if b != a)
         expected += [(a, n, b, -s) for n, (s, b) in enumerate(scores[:5], 1)]
     assert sorted(tuple(r) for r in found) == expected
+    first = vectors.where("vec_id = 20")
+    again = vectors.union(first.crossJoin(spark.range(40)).select("vec_id", "q")).union(first.selectExpr("vec_id", "transform(q, x -> x + 1000000000)"))
+    found = vector_search.exact_top_k(again, first, k=5, pivots=6, rings=5, pack=40, query_block=7).collect()
+    assert sorted(tuple(r) for r in found) == [row for row in expected if row[0] == 20]  # rows of a query's id ask once, and don't find each other
     few = vectors.where("vec_id in (10, 11, 12)")
     assert vector_search.exact_top_k(few, few, k=5).count() == 6
     assert vector_search.exact_top_k(vectors.limit(0), vectors, k=5).count() == 0
