@@ -7,7 +7,9 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,8 +156,8 @@ def prepared_once(df: DataFrame, purpose: tuple, build) -> DataFrame:
     spark = df.sparkSession
     try:
         files = _file_versions(spark, df.inputFiles())
-    except Exception:
-        files = ()
+    except (Py4JError, PySparkException):  # without versions, a stored result might be out of date
+        return build(df)
     key = (spark.sparkContext.applicationId, purpose, df.semanticHash(), files)
     hit = _PREPARED.get(key)
     if hit is not None and hit[0].sameSemantics(df):
@@ -165,7 +167,6 @@ def prepared_once(df: DataFrame, purpose: tuple, build) -> DataFrame:
     return out
 
 
-
 def forget_prepared(df: DataFrame) -> None:
     """Drop what :func:`prepared_once` keeps for ``df``; for frames of one batch of a long-running stream."""
     for key in [key for key, (given, _) in _PREPARED.items() if given.sameSemantics(df)]:

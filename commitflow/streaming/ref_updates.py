@@ -7,8 +7,9 @@ but the smallest update id credited to a commit.  No event-time watermark is use
 because one would drop late pushes.
 
 Each micro-batch runs in ``foreachBatch``: it closes the batch's updates over the commit
-graph and appends the result under a folder named by the batch id, so a replayed batch
-overwrites its own output and adds nothing.  Progress lives in the stream's checkpoint
+graph and appends the records of the commits found, and warnings about updates that can't be followed,
+under folders named by the batch id, so a replayed batch overwrites its own output and adds
+nothing.  Progress lives in the stream's checkpoint
 folder, so a stopped job resumes where it left off.  Final tables fold the appended
 batches: each commit keeps its smallest update id.
 """
@@ -101,18 +102,40 @@ def new_commits_of_updates(updates: DataFrame, commits: DataFrame) -> DataFrame:
     return found.join(u.select("repo_id", "update_id", "full_name"), ["repo_id", "update_id"])
 
 
+def update_warnings(updates: DataFrame, commits: DataFrame) -> DataFrame:
+    """``(update_id, repo_id, full_name, code)`` of updates that can't be followed from their old to their new tip.
+
+    ``deleted_ref`` and ``missing_tip`` (the new tip isn't in ``commits``) add no commits;
+    ``missing_old_tip`` adds the whole history of the new one.
+    """
+    tips = updates.select("repo_id", F.explode(F.array("old_oid", "new_oid")).alias("oid")).distinct()
+    known = commits.select("repo_id", "oid").join(tips, ["repo_id", "oid"], "left_semi").distinct()
+    new, old = (known.select("repo_id", F.col("oid").alias(side), F.lit(True).alias(f"has_{side}")) for side in ("new_oid", "old_oid"))
+    code = (
+        F.when(F.col("new_oid") == ZERO_OID, "deleted_ref")
+        .when(F.col("has_new_oid").isNull(), "missing_tip")
+        .when((F.col("old_oid") != ZERO_OID) & F.col("has_old_oid").isNull(), "missing_old_tip")
+    )
+    judged = updates.join(new, ["repo_id", "new_oid"], "left").join(old, ["repo_id", "old_oid"], "left").withColumn("code", code)
+    return judged.where("code IS NOT NULL").select("update_id", "repo_id", "full_name", "code")
+
+
 def _run_commit_stream(spark: SparkSession, tables_dir: str, out_dir: str, with_files: bool) -> None:
     t = HistoryTables(spark, tables_dir)
     commits_log = os.path.join(out_dir, "commits")
     files_log = os.path.join(out_dir, "files")
+    names = repository_names(t.repos, t.repo_labels)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         updates = batch.dropDuplicates(["update_id"])
-        found = new_commits_of_updates(updates, t.commits)
-        found.write.mode("overwrite").parquet(os.path.join(commits_log, f"batch={batch_id:012d}"))
+        part = f"batch={batch_id:012d}"
+        update_warnings(updates, t.commits).write.mode("overwrite").parquet(os.path.join(out_dir, "warnings", part))
+        found = _first_credit(new_commits_of_updates(updates, t.commits).withColumnRenamed("update_id", "first_update_id"))
+        new_commits = t.commits.join(found, ["repo_id", "oid"])
+        commit_records(new_commits, names).write.mode("overwrite").parquet(os.path.join(commits_log, part))
         if not with_files:
             return
-        fresh = found.select("repo_id", "oid").distinct()
+        fresh = spark.read.parquet(os.path.join(commits_log, part)).select("repo_id", "oid")
         if path_exists(spark, files_log):
             done = spark.read.parquet(files_log).filter(F.col("batch") < batch_id).select("repo_id", "oid").distinct()
             fresh = fresh.join(done, ["repo_id", "oid"], "left_anti")
@@ -120,7 +143,7 @@ def _run_commit_stream(spark: SparkSession, tables_dir: str, out_dir: str, with_
         counted = lines.line_change_counts(changes, t.blobs).select(
             "repo_id", "oid", "path", "status", "additions", "deletions"
         )
-        counted.write.mode("overwrite").parquet(os.path.join(files_log, f"batch={batch_id:012d}"))
+        counted.write.mode("overwrite").parquet(os.path.join(files_log, part))
 
     q = (
         read_updates_stream(spark, tables_dir)
@@ -132,21 +155,19 @@ def _run_commit_stream(spark: SparkSession, tables_dir: str, out_dir: str, with_
     q.awaitTermination()
 
 
-def _first_credit(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(os.path.join(out_dir, "commits"))
-    return log.groupBy("repo_id", "oid").agg(
-        F.min("update_id").alias("first_update_id"), F.min_by("full_name", "update_id").alias("full_name")
+def _first_credit(found: DataFrame, *record: str) -> DataFrame:
+    """Each commit once, under the smallest update id that brought it, with the ``record`` fields asked for."""
+    kept = [F.first(c).alias(c) for c in record]  # the same in every copy
+    return found.groupBy("repo_id", "oid").agg(
+        F.min_by("full_name", "first_update_id").alias("full_name"), F.min("first_update_id").alias("first_update_id"), *kept
     )
 
 
 def stream_commits_from_ref_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Commits each push newly makes reachable, appended per micro-batch."""
+    """Records of the commits each push newly makes reachable, appended per micro-batch with warnings beside them."""
     out_dir = _stream_folder(spark, out_dir, "ref-commits")
     _run_commit_stream(spark, tables_dir, out_dir, with_files=False)
-    t = HistoryTables(spark, tables_dir)
-    credit = _first_credit(spark, out_dir)
-    rec = commit_records(t.commits.join(credit.select("repo_id", "oid"), ["repo_id", "oid"], "left_semi"), repository_names(t.repos, t.repo_labels))
-    return credit.join(rec.select("repo_id", "oid", "subject", "committer_ts"), ["repo_id", "oid"]).select(
+    return _first_credit(spark.read.parquet(os.path.join(out_dir, "commits")), "subject", "committer_ts").select(
         "repo_id", "oid", "first_update_id", "full_name", "subject", "committer_ts"
     )
 
@@ -155,7 +176,7 @@ def stream_files_from_ref_updates(spark: SparkSession, tables_dir: str, out_dir:
     """Changed files of the commits each push newly makes reachable, appended per micro-batch."""
     out_dir = _stream_folder(spark, out_dir, "ref-files")
     _run_commit_stream(spark, tables_dir, out_dir, with_files=True)
-    credit = _first_credit(spark, out_dir)
+    credit = _first_credit(spark.read.parquet(os.path.join(out_dir, "commits")))
     files = spark.read.parquet(os.path.join(out_dir, "files")).drop("batch").dropDuplicates(["repo_id", "oid", "path"])
     return files.join(credit.select("repo_id", "oid", "first_update_id"), ["repo_id", "oid"]).select(
         "repo_id", "oid", "path", "first_update_id", "status", "additions", "deletions"

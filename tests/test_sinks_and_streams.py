@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -15,7 +16,7 @@ from commitflow import jobs
 from commitflow.streaming import ref_updates as stream_jobs
 from commitflow.streaming import ref_updates_sql as qs
 
-from helpers import HISTORY_TABLES, rows_of
+from helpers import HISTORY_TABLES, commits_df, oid, rows_of, table
 
 
 def test_export_round_trip(spark, data_root, out_root):
@@ -129,6 +130,16 @@ def test_stream_resumes_without_loss_or_repeats(spark, split_log, out_root):
     assert rows_of(again) == rows_of(commits)
 
 
+def test_updates_that_cannot_be_followed_give_warnings(spark):
+    zero, when = "0" * 40, datetime(2024, 1, 1)
+    moves = [(zero, "a"), ("a", "b"), ("a", zero), ("b", "lost"), ("lost", "b"), ("lost", "gone")]
+    rows = [(n, 1, f"refs/heads/{n}", *(x if x == zero else oid(x) for x in move), when, when) for n, move in enumerate(moves)]
+    found = stream_jobs.update_warnings(table(spark, "ref_updates", rows), commits_df(spark, {"a": [], "b": ["a"]})).collect()
+    assert sorted((r.update_id, r.full_name, r.code) for r in found) == [
+        (2, "refs/heads/2", "deleted_ref"), (3, "refs/heads/3", "missing_tip"), (4, "refs/heads/4", "missing_old_tip"), (5, "refs/heads/5", "missing_tip"),
+    ]
+
+
 def test_file_stream_matches_batch_file_changes(spark, data_root, out_root):
     tables = os.path.join(data_root, "sf0.001")
     files = stream_jobs.stream_files_from_ref_updates(spark, tables, out_dir=os.path.join(out_root, "stream-files")).toPandas()
