@@ -162,3 +162,13 @@ def test_top_scores_equal_brute_force(spark, scale):
     few = vectors.where("vec_id in (10, 11, 12)")
     assert vector_search.exact_top_k(few, few, k=5).count() == 6
     assert vector_search.exact_top_k(vectors.limit(0), vectors, k=5).count() == 0
+
+
+def test_vectors_are_never_sent_through_the_driver(spark, capsys):
+    rng = np.random.default_rng(5)
+    vectors = spark.createDataFrame([(k, rng.integers(-9, 9, 4).tolist()) for k in range(60)], "vec_id long, q array<long>")
+    found = vector_search.exact_top_k(vectors, vectors.where("vec_id % 10 = 0"), k=5, pivots=6, rings=5)
+    found.collect()
+    found.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [ring" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
