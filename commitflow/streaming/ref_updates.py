@@ -28,15 +28,15 @@ from commitflow.session import fresh_output_dir, is_file, path_exists
 from commitflow.sources.tables import SCHEMAS, HistoryTables, table_path
 
 
-def read_updates_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_updates_stream(spark: SparkSession, tables_dir: str, batch_bytes: int = 1 << 28) -> DataFrame:
     """The push log as a streaming DataFrame with its declared schema.
 
-    New Parquet files dropped into ``ref_updates.parquet/`` are picked up as they arrive,
-    ``files_per_batch`` at a time.  A log stored as a single file is read through its
+    New Parquet files dropped into ``ref_updates.parquet/`` are picked up as they arrive, about
+    ``batch_bytes`` of them at a time, so that a log of many small files takes few batches.  A log stored as a single file is read through its
     folder with a file-name filter, as a one-file stream.
     """
     path = table_path(tables_dir, "ref_updates")
-    reader = spark.readStream.schema(SCHEMAS["ref_updates"]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS["ref_updates"]).option("maxBytesPerTrigger", batch_bytes)
     if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -61,7 +61,7 @@ def _stream_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def current_ref_tips_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current tip of every ref, maintained as streaming state over the push log."""
+    """Current tip of every ref, maintained as streaming state over the push log.  A batch stores the refs that it changed."""
     out_dir = _stream_folder(spark, out_dir, "ref-tips")
     updates = read_updates_stream(spark, tables_dir).dropDuplicates(["update_id"])
     tips = current_tips(updates)
@@ -71,20 +71,16 @@ def current_ref_tips_stream(spark: SparkSession, tables_dir: str, out_dir: str |
         batch.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id:012d}"))
 
     q = (
-        tips.writeStream.outputMode("complete")
+        tips.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    state = spark.read.parquet(table)
-    last = state.agg(F.max("batch")).first()[0]
-    return (
-        state.filter(F.col("batch") == last)
-        .filter(F.col("tip_oid") != ZERO_OID)
-        .select("repo_id", "full_name", "tip_oid", "pushed_at", "updates")
-    )
+    last = F.max_by(F.struct("tip_oid", "pushed_at", "updates"), "batch").alias("last")
+    state = spark.read.parquet(table).groupBy("repo_id", "full_name").agg(last)
+    return state.select("repo_id", "full_name", "last.*").filter(F.col("tip_oid") != ZERO_OID)
 
 
 def new_commits_of_updates(updates: DataFrame, commits: DataFrame) -> DataFrame:

@@ -130,6 +130,22 @@ def test_stream_resumes_without_loss_or_repeats(spark, split_log, out_root):
     assert rows_of(again) == rows_of(commits)
 
 
+def test_a_log_of_many_small_files_takes_one_batch(spark, tmp_path):
+    when = [datetime(2024, 1, day) for day in range(1, 7)]
+    for n in range(6):
+        row = (n, 1, f"refs/heads/{n % 2}", oid("a"), oid(str(n)), when[n], when[n])
+        table(spark, "ref_updates", [row]).coalesce(1).write.mode("append").parquet(str(tmp_path / "ref_updates.parquet"))
+    out = tmp_path / "tips"
+    tips = {(r.full_name, r.tip_oid, r.updates) for r in stream_jobs.current_ref_tips_stream(spark, str(tmp_path), str(out)).collect()}
+    assert tips == {("refs/heads/0", oid("4"), 3), ("refs/heads/1", oid("5"), 3)}
+    assert len([d for d in os.listdir(out / "tips") if d.startswith("batch=") and any((out / "tips" / d).glob("part-*"))]) == 1
+    # A later push stores only the ref that it moved.
+    table(spark, "ref_updates", [(9, 1, "refs/heads/0", oid("4"), oid("9"), when[5], when[5])]).write.mode("append").parquet(str(tmp_path / "ref_updates.parquet"))
+    again = {(r.full_name, r.tip_oid, r.updates) for r in stream_jobs.current_ref_tips_stream(spark, str(tmp_path), str(out)).collect()}
+    assert again == {("refs/heads/0", oid("9"), 4), ("refs/heads/1", oid("5"), 3)}
+    assert spark.read.parquet(str(out / "tips")).count() == 3
+
+
 def test_updates_that_cannot_be_followed_give_warnings(spark):
     zero, when = "0" * 40, datetime(2024, 1, 1)
     moves = [(zero, "a"), ("a", "b"), ("a", zero), ("b", "lost"), ("lost", "b"), ("lost", "gone")]
