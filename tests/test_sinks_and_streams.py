@@ -146,6 +146,19 @@ def test_a_log_of_many_small_files_takes_one_batch(spark, tmp_path):
     assert spark.read.parquet(str(out / "tips")).count() == 3
 
 
+def test_commits_of_many_small_push_files_are_stored_in_one_batch(spark, tmp_path):
+    zero, when = "0" * 40, datetime(2024, 1, 1)
+    commits_df(spark, {"a": [], "b": ["a"], "c": ["b"]}).write.parquet(str(tmp_path / "commits.parquet"))
+    table(spark, "repos", [(1, "/made/up", None, "sha1")]).write.parquet(str(tmp_path / "repos.parquet"))
+    table(spark, "repo_labels", []).write.parquet(str(tmp_path / "repo_labels.parquet"))
+    for n, (old, new) in enumerate([(zero, oid("a")), (oid("a"), oid("b")), (oid("b"), oid("c"))]):
+        row = (n, 1, "refs/heads/main", old, new, when, when)
+        table(spark, "ref_updates", [row]).coalesce(1).write.mode("append").parquet(str(tmp_path / "ref_updates.parquet"))
+    found = stream_jobs.stream_commits_from_ref_updates(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {(r.oid, r.first_update_id) for r in found} == {(oid("a"), 0), (oid("b"), 1), (oid("c"), 2)}
+    assert len([d for d in os.listdir(tmp_path / "out" / "commits") if d.startswith("batch=")]) == 1
+
+
 def test_updates_that_cannot_be_followed_give_warnings(spark):
     zero, when = "0" * 40, datetime(2024, 1, 1)
     moves = [(zero, "a"), ("a", "b"), ("a", zero), ("b", "lost"), ("lost", "b"), ("lost", "gone")]
