@@ -6,6 +6,7 @@ import pytest
 from helpers import oid, person, table
 
 from commitflow import jobs
+from commitflow.operators import trees
 from commitflow.sources.jsonl import write_jsonl
 
 MESSAGES = {"a": "Start", "b": "feat(core): add main\n\nIt prints x.\n", "c": "chore: run the build again", "d": "docs: move the notes"}
@@ -141,3 +142,12 @@ def test_a_failed_export_leaves_only_what_was_there(spark, tmp_path):
         exported(spark, tmp_path, [(1, 1, "x"), (2, 2, "y"), (3, 3, "z")])
     assert {f.name: f.read_text() for f in tmp_path.rglob("*") if f.is_file()} == {"one-20240115T090500Z-000002.jsonl": "c\n"}
     assert [f.name for f in tmp_path.iterdir()] == ["1"]
+
+
+def test_the_tree_index_holds_each_tree_once(spark):
+    rows = [(1, oid("t"), "a b", "blob", oid("x")), (1, oid("t"), "c", "tree", oid("u")), (1, oid("u"), "d", "blob", oid("y")), (2, oid("t"), "e", "commit", oid("z"))]
+    entries = table(spark, "tree_entries", rows * 2)
+    assert {(r.repo_id, r.tree_oid): len(r.entries) for r in trees.tree_index(entries).collect()} == {(1, oid("t")): 2, (1, oid("u")): 1, (2, oid("t")): 1}
+    roots = spark.createDataFrame([(1, oid("t")), (2, oid("t"))], "repo_id long, tree string")
+    found = trees.flatten_trees(roots, entries).collect()
+    assert sorted((r.path, r.kind, r.oid) for r in found) == [("a b", "blob", oid("x")), ("c/d", "blob", oid("y")), ("e", "commit", oid("z"))]
