@@ -276,6 +276,15 @@ def test_the_classifier_names_the_family_and_a_template_confirms_it(spark):
     assert {(r.doc_id, r.family) for r in found} == {(200 + k, family) for k, family in enumerate(texts.values()) if family}
 
 
+def test_every_ordinary_line_trains_the_license_model(spark):
+    # Made-up lines.  Those of equal word pairs count as one example of their weight.
+    texts = ["in the mill of the river\nof the river, in the mill", "the river\n\nin the mill we sat", "Released under the MIT License."] * 300
+    known = ["in the", "of the"]
+    found = licenses._ordinary_lines(frame(spark, list(enumerate(texts))), known).collect()
+    assert {tuple(r.pairs): r.fitted + r.kept for r in found} == {("in the", "of the"): 600, (): 300, ("in the",): 300}
+    assert all(r.fitted and r.kept for r in found)
+
+
 def test_empty_tables(spark, out_root):
     none = frame(spark, [])
     assert simhash.simhash_groups(none).count() == 0
