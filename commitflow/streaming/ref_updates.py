@@ -135,7 +135,7 @@ def _run_commit_stream(spark: SparkSession, tables_dir: str, out_dir: str, with_
         if path_exists(spark, files_log):
             done = spark.read.parquet(files_log).filter(F.col("batch") < batch_id).select("repo_id", "oid").distinct()
             fresh = fresh.join(done, ["repo_id", "oid"], "left_anti")
-        changes = trees.first_parent_file_changes(fresh, t.commits, t.tree_entries)
+        changes = trees.first_parent_file_changes(fresh, t.commits, t.raw("tree_entries"))
         counted = lines.line_change_counts(changes, t.blobs).select(
             "repo_id", "oid", "path", "status", "additions", "deletions"
         )
