@@ -15,6 +15,7 @@ from commitflow.functions.columns import offset_text, utc_date, utc_month
 from commitflow.operators import graph, walks
 from commitflow.operators.components import connected_components
 from commitflow.operators.enrich import conventional_fields
+from commitflow.operators.history_counts import compare_histories
 from commitflow.session import checkpoint_frame
 
 
@@ -203,11 +204,7 @@ def merge_base_of_branches(refs: DataFrame, commits: DataFrame) -> DataFrame:
     tip_keys = branches.select("repo_id", "tip_oid").distinct().withColumn("key", F.dense_rank().over(w).cast("long"))
     keyed = branches.join(tip_keys, ["repo_id", "tip_oid"])
     pairs = tip_keys.join(main.select("repo_id", F.col("tip_oid").alias("right")), "repo_id").withColumnRenamed("tip_oid", "left")
-    found = walks.walk(commits, walks.pair_seeds(pairs), "both").groupBy("repo_id", "key").agg(
-        F.min(F.when(F.col("found") == "base", F.col("oid"))).alias("merge_base"),
-        F.count_if(F.col("found") == "left").alias("ahead"),
-        F.count_if(F.col("found") == "right").alias("behind"),
-    )
+    found = compare_histories(commits, pairs).withColumnRenamed("base", "merge_base")
     out = keyed.join(found, ["repo_id", "key"], "left")
     return out.select("repo_id", "branch", "merge_base", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("ahead", "behind")))
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from helpers import person
 
-from commitflow.operators import walks
+from commitflow.operators import history_counts, walks
 from commitflow.sources.tables import SCHEMAS
 
 
@@ -76,3 +76,31 @@ def test_a_walk_with_three_new_commits_visits_about_three():
     front = pd.DataFrame({"oid": ["c99999", "c99996"], "tips": ["1", "2"], "below": False, "n_tips": 2, "held": False})
     found = walks._descend_one("left", front, age, parents, False)
     assert [row[0] for row in found] == ["c99999", "c99998", "c99997"] and parents.visits <= 4
+
+
+@pytest.mark.parametrize("sizes", [{}, {"block_rows": 40, "slice_rows": 17}])
+def test_compared_histories_equal_set_differences(spark, monkeypatch, sizes):
+    monkeypatch.setattr(history_counts, "PAIRS_AT_ONCE", 16)
+    parents = random_history(150, seed=6)
+    commits = spark.createDataFrame([(1, oid, "t", "", person(), person(), above) for oid, above in parents.items()], SCHEMAS["commits"])
+    r, names = random.Random(2), sorted(parents)
+    pairs = [(1, key, r.choice([*names, None]), r.choice([*names, None, "gone"])) for key in range(1, 41)]
+    found = history_counts.compare_histories(commits, spark.createDataFrame(pairs, "repo_id long, key long, left string, right string"), **sizes)
+    expected = set()
+    for _, key, a, b in pairs:
+        left, right = history_of(parents, a), history_of(parents, b)
+        n_parents = [len(parents[oid]) for oid in left - right]
+        counts = len(n_parents), sum(n > 1 for n in n_parents), n_parents.count(0), len(right - left)
+        if left or right:
+            expected.add((1, key, *counts, min(lowest(parents, left & right), default=None)))
+    assert {tuple(row) for row in found.collect()} == expected
+
+
+def test_counting_histories_makes_a_row_per_tip_not_per_commit():
+    import pandas as pd
+
+    line = [f"c{i:04d}" for i in range(2000)]
+    edges = pd.DataFrame({"slice": 0, "oid": line, "parents": [[], *([oid] for oid in line[:-1])], "generation": range(1, 2001)})
+    tips = pd.DataFrame({"repo_id": 1, "part": 0, "oid": line[-50:], "left": [f"{1 << i:x}" for i in range(50)], "right": "0", "below": "0"})
+    found = history_counts._count_slice(edges, tips)
+    assert found["ahead"].tolist() == list(range(1951, 2001))
