@@ -177,17 +177,10 @@ def reachable_counts_per_ref(tips: DataFrame, commits: DataFrame, **kw) -> DataF
     w = Window.partitionBy("repo_id").orderBy("tip_oid")
     tip_keys = tips.select("repo_id", "tip_oid").distinct().withColumn("key", F.dense_rank().over(w).cast("long"))
     keyed = tips.join(tip_keys, ["repo_id", "tip_oid"])
-    reach = graph.reachable(commits, tip_keys.select("repo_id", "key", F.col("tip_oid").alias("oid")), **kw)
-    facts = commits.select("repo_id", "oid", F.size("parents").alias("_np")).dropDuplicates(["repo_id", "oid"])
-    miss = graph.missing_parents(commits).select("repo_id", "oid").distinct().withColumn("_miss", F.lit(True))
-    j = reach.join(facts, ["repo_id", "oid"]).join(miss, ["repo_id", "oid"], "left")
-    g = j.groupBy("repo_id", "key").agg(
-        F.count("*").alias("commits"),
-        F.count_if(F.col("_np") >= 2).alias("merges"),
-        F.count_if(F.col("_np") == 0).alias("roots"),
-        F.coalesce(F.max("_miss"), F.lit(False)).alias("incomplete"),
-    )
-    return keyed.join(g, ["repo_id", "key"]).select("repo_id", "full_name", "commits", "merges", "roots", "incomplete")
+    counts = compare_histories(commits, tip_keys.select("repo_id", "key", F.col("tip_oid").alias("left"), F.lit(None).cast("string").alias("right")), **kw)
+    broken = walks.incomplete(commits, tip_keys.select("repo_id", "key", F.col("tip_oid").alias("oid")), **kw).select("repo_id", "key", "missing_oid")
+    found = keyed.join(counts.withColumnRenamed("ahead", "commits"), ["repo_id", "key"]).join(broken, ["repo_id", "key"], "left")
+    return found.select("repo_id", "full_name", "commits", "merges", "roots", F.col("missing_oid").isNotNull().alias("incomplete"))
 
 
 def merge_base_of_branches(refs: DataFrame, commits: DataFrame) -> DataFrame:
