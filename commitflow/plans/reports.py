@@ -212,7 +212,7 @@ def time_between_releases(release_tips: DataFrame, commits: DataFrame) -> DataFr
     r = r.withColumn("key", F.row_number().over(w).cast("long"))
     r = r.withColumn("previous", F.lag("full_name").over(w)).withColumn("_prev_epoch", F.lag("epoch").over(w))
     pairs = r.select("repo_id", "key", F.col("commit_oid").alias("left"), F.lag("commit_oid").over(w).alias("right"))
-    new = walks.walk(commits, walks.pair_seeds(pairs), "left").groupBy("repo_id", "key").agg(F.count("*").alias("commits"))
+    new = compare_histories(commits, pairs).select("repo_id", "key", F.col("ahead").alias("commits"))
     return r.join(new, ["repo_id", "key"], "left").select(
         "repo_id",
         "full_name",
