@@ -4,8 +4,10 @@ import json
 
 import pytest
 from helpers import oid, person, table
+from pyspark.sql import functions as F
 
 from commitflow import jobs
+from commitflow.functions.columns import packed_oid, unpacked_oid
 from commitflow.operators import trees
 from commitflow.sources.jsonl import write_jsonl
 
@@ -151,3 +153,12 @@ def test_the_tree_index_holds_each_tree_once(spark):
     roots = spark.createDataFrame([(1, oid("t")), (2, oid("t"))], "repo_id long, tree string")
     found = trees.flatten_trees(roots, entries).collect()
     assert sorted((r.path, r.kind, r.oid) for r in found) == [("a b", "blob", oid("x")), ("c/d", "blob", oid("y")), ("e", "commit", oid("z"))]
+
+
+def test_entries_hold_their_ids_as_bytes(spark):
+    entries = table(spark, "tree_entries", [(1, oid("t"), "näme", "blob", oid("x")), (1, oid("u"), "", "commit", "short")])
+    sizes = trees.tree_index(entries).select("tree_oid", F.octet_length(F.col("entries")[0])).collect()
+    assert dict(map(tuple, sizes)) == {oid("t"): len("näme".encode()) + len("blob") + 2 + 20, oid("u"): len("commit") + 2 + 21 + len("short")}
+    ids = [oid("x"), "AB" * 20, "short", "", "0" * 40, None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string")
+    assert [r[0] for r in rows.select(unpacked_oid(packed_oid("id"))).collect()] == ids
