@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from commitflow import jobs
 from commitflow.functions.columns import packed_oid, unpacked_oid
-from commitflow.operators import trees
+from commitflow.operators import lines, trees
 from commitflow.sources.jsonl import write_jsonl
 
 MESSAGES = {"a": "Start", "b": "feat(core): add main\n\nIt prints x.\n", "c": "chore: run the build again", "d": "docs: move the notes"}
@@ -162,3 +162,13 @@ def test_entries_hold_their_ids_as_bytes(spark):
     ids = [oid("x"), "AB" * 20, "short", "", "0" * 40, None]
     rows = spark.createDataFrame([(i,) for i in ids], "id string")
     assert [r[0] for r in rows.select(unpacked_oid(packed_oid("id"))).collect()] == ids
+
+
+def test_line_hashes_tell_lines_apart_as_their_texts_do(spark):
+    contents = [b"", b"\n", b"a", b"a\n", b"a\r\nb\n\nb", b"\xff\n\xfe\n\xe2\x82\n\xef\xbf\xbd\n", b"\xf0\x9f\x98\nx\xed\xa0\x80", b"\xef\xbb\xbfa\nb"]  # some are no valid text
+    rows = spark.createDataFrame([(n, bytearray(c)) for n, c in enumerate(contents)], "n int, content binary")
+    hashes = [r[0] for r in rows.orderBy("n").select(lines.line_hashes("content")).collect()]
+    texts = [lines.split_lines(c) for c in contents]
+    assert [len(h) for h in hashes] == [len(t) for t in texts]
+    pairs = {(h, t) for hs, ts in zip(hashes, texts, strict=True) for h, t in zip(hs, ts, strict=True)}
+    assert len(pairs) == len({h for h, _ in pairs}) == len({t for _, t in pairs})
