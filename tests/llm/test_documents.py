@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from commitflow.llm import bpe, language, licenses, mixing, queries, simhash, token_counts
@@ -303,3 +304,14 @@ def test_digests_of_the_round_trip(spark, data_root):
         ids = library.encode(texts[r.doc_id], add_special_tokens=False).ids
         digests = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), texts[r.doc_id])]
         assert [r.n_tokens, r.ids_sha256, r.decoded_sha256] == [len(ids), *digests]
+
+
+def test_every_word_of_a_notice_is_found_by_its_parts(spark):
+    words = """license LICENCE licença licenza Lizenz Лицензия Copyright SPDX permission Permitted redistribute warranty liable proprietary prohibited
+        public_domain RIGHTS_RESERVED alle_Rechte_vorbehalten droits_réservés DERECHOS_RESERVADOS direitos_reservados diritti_riservati rechten_voorbehouden
+        prawa_zastrzeżone HAKLARI_SAKLIDIR hakları_saklıdır Права_защищены LİCENSE lıcense permi\u017fsion \u212a""".replace("_", " ").split("\n")
+    texts = [t for line in words for t in [line.strip(), *line.split()]] + ["an ordinary line", "reliable", ""]
+    rows = spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string")
+    found = rows.select("text", licenses._has_cue(F.col("text")), F.col("text").rlike(licenses.CUE)).collect()
+    assert [r[1] for r in found] == [r[2] for r in found]
+    assert {r[0] for r in found if r[1]} >= {"LİCENSE", "lıcense", "permi\u017fsion", "Лицензия", "Lizenz"}
