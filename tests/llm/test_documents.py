@@ -286,6 +286,12 @@ def test_every_ordinary_line_trains_the_license_model(spark):
     assert all(r.fitted and r.kept for r in found)
 
 
+def test_words_of_a_line_are_split_once_for_the_license_model(spark):
+    lines = licenses._ordinary_lines(frame(spark, [(1, "in the mill")]), ["in the"])
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"[^\p{L}\p{N}]+") == 1
+
+
 def test_empty_tables(spark, out_root):
     none = frame(spark, [])
     assert simhash.simhash_groups(none).count() == 0
