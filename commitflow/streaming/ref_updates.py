@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitflow.functions.columns import ZERO_OID
-from commitflow.operators import lines, trees, walks
+from commitflow.operators import graph, lines, trees, walks
 from commitflow.operators.records import commit_records, repository_names
-from commitflow.session import fresh_output_dir, is_file, path_exists
+from commitflow.session import checkpoint_frame, fresh_output_dir, is_file, path_exists
 from commitflow.sources.tables import SCHEMAS, HistoryTables, table_path
 
 
@@ -98,6 +98,23 @@ def new_commits_of_updates(updates: DataFrame, commits: DataFrame) -> DataFrame:
     return found.join(u.select("repo_id", "update_id", "full_name"), ["repo_id", "update_id"])
 
 
+def first_credits(updates: DataFrame, commits: DataFrame) -> DataFrame:
+    """``(repo_id, oid, first_update_id, full_name)``: commits the updates newly make reachable, each under the smallest such update.
+
+    An update without a known old tip brings the whole history of its new one.  New branches of a
+    repository share most of their histories, so all of these are closed in one pass that visits a commit once.
+    """
+    u = updates.select("repo_id", "update_id", "full_name", "old_oid", "new_oid").where("update_id IS NOT NULL")
+    left = u.select("repo_id", F.col("old_oid").alias("oid")).distinct()
+    known = checkpoint_frame(commits.select("repo_id", "oid").join(left, ["repo_id", "oid"], "left_semi").distinct(), small=True)
+    known = known.withColumnRenamed("oid", "old_oid")
+    whole = u.join(known, ["repo_id", "old_oid"], "left_anti").select("repo_id", F.col("update_id").alias("label"), F.col("new_oid").alias("oid"))
+    brought = graph.first_reaching(commits, whole).withColumnRenamed("label", "update_id")
+    moved = new_commits_of_updates(u.join(known, ["repo_id", "old_oid"], "left_semi"), commits)
+    found = brought.unionByName(moved.select("repo_id", "oid", "update_id")).groupBy("repo_id", "oid").agg(F.min("update_id").alias("first_update_id"))
+    return found.join(u.select("repo_id", F.col("update_id").alias("first_update_id"), "full_name"), ["repo_id", "first_update_id"])
+
+
 def update_warnings(updates: DataFrame, commits: DataFrame) -> DataFrame:
     """``(update_id, repo_id, full_name, code)`` of updates that can't be followed from their old to their new tip.
 
@@ -126,8 +143,7 @@ def _run_commit_stream(spark: SparkSession, tables_dir: str, out_dir: str, with_
         updates = batch.dropDuplicates(["update_id"])
         part = f"batch={batch_id:012d}"
         update_warnings(updates, t.commits).write.mode("overwrite").parquet(os.path.join(out_dir, "warnings", part))
-        found = _first_credit(new_commits_of_updates(updates, t.commits).withColumnRenamed("update_id", "first_update_id"))
-        new_commits = t.commits.join(found, ["repo_id", "oid"])
+        new_commits = t.commits.join(first_credits(updates, t.commits), ["repo_id", "oid"])
         commit_records(new_commits, names).write.mode("overwrite").parquet(os.path.join(commits_log, part))
         if not with_files:
             return

@@ -159,6 +159,28 @@ def test_commits_of_many_small_push_files_are_stored_in_one_batch(spark, tmp_pat
     assert len([d for d in os.listdir(tmp_path / "out" / "commits") if d.startswith("batch=")]) == 1
 
 
+def test_new_branches_are_credited_without_a_walk_for_each(spark, tmp_path, monkeypatch):
+    zero, when = "0" * 40, datetime(2024, 1, 1)
+    commits_df(spark, {"a": [], "b": ["a"], "c": ["b"], "d": ["b"]}).write.parquet(str(tmp_path / "commits.parquet"))
+    table(spark, "repos", [(1, "/made/up", None, "sha1")]).write.parquet(str(tmp_path / "repos.parquet"))
+    table(spark, "repo_labels", []).write.parquet(str(tmp_path / "repo_labels.parquet"))
+    moves = [(zero, oid("b")), (oid("lost"), oid("c")), (oid("b"), oid("d")), (zero, oid("d")), (oid("a"), zero)]
+    rows = [(n + 5, 1, f"refs/heads/{n}", old, new, when, when) for n, (old, new) in enumerate(moves)]
+    table(spark, "ref_updates", rows).write.parquet(str(tmp_path / "ref_updates.parquet"))
+    walked, walk = [], stream_jobs.new_commits_of_updates
+
+    def noted(updates, commits):
+        walked.extend(r.update_id for r in updates.collect())
+        return walk(updates, commits)
+
+    monkeypatch.setattr(stream_jobs, "new_commits_of_updates", noted)
+    found = stream_jobs.stream_commits_from_ref_updates(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {(r.oid, r.first_update_id, r.full_name) for r in found} == {
+        (oid("a"), 5, "refs/heads/0"), (oid("b"), 5, "refs/heads/0"), (oid("c"), 6, "refs/heads/1"), (oid("d"), 7, "refs/heads/2"),
+    }
+    assert sorted(walked) == [7, 9]
+
+
 def test_updates_that_cannot_be_followed_give_warnings(spark):
     zero, when = "0" * 40, datetime(2024, 1, 1)
     moves = [(zero, "a"), ("a", "b"), ("a", zero), ("b", "lost"), ("lost", "b"), ("lost", "gone")]
