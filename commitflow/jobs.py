scheduled_ingestion: look the history up once for all runs

Symptom: Each scheduled run read the commits table about four times, though all runs of a call ask the same of it.
Evidence: At sf0.1, 12 runs over 14,950 commits read 853,799 rows and shuffled 58 MB. Most of that was the search for missing parents and for pushed tips.
Fix: Missing parents and the pushed tips that exist are found once per call and shared by its runs. A run now reads the table only for the records it adds.
Effect: at 1 GB of input CPU 2794 -> 2757 s, shuffle 9.33 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 111 -> 110 MB; at 6 GB of input CPU 10190 -> 9639 s, shuffle 58.89 -> 31.52 GB, spill 0.00 -> 0.00 GB, read 24.65 -> 13.03 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 3049 -> 3109 s, shuffle 9.32 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 111 -> 110 MB.

@@ -388,8 +388,7 @@ def scheduled_ingestion(
     out_dir = out_dir or fresh_output_dir(spark, "ingestion")
     runs = ingest.yearly() if runs is None else runs
     updates = checkpoint_frame(t.ref_updates)
-    for number, instant in enumerate(runs, 1):
-        ingest.ingest_run(updates, t.commits, out_dir, number, instant)
+    ingest.ingest_runs(updates, t.commits, out_dir, runs)
     return ingest.ingested_commits(spark, out_dir, len(runs))
 
 

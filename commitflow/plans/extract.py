@@ -45,9 +45,13 @@ def resolved_requests(repos, requests, refs, tags, commits, peeled=None) -> Data
     return resolve_refs(req, refs, tags, commits, peeled)
 
 
-def incomplete_repositories(selected: DataFrame, commits: DataFrame) -> DataFrame:
-    """Repositories whose selected history names a parent absent from ``commits``."""
-    miss = graph.missing_parents(commits).select("repo_id", "oid").distinct()
+def incomplete_repositories(selected: DataFrame, commits: DataFrame, missing: DataFrame | None = None) -> DataFrame:
+    """Repositories whose selected history names a parent absent from ``commits``.
+
+    ``missing`` is the result of :func:`graph.missing_parents`, for callers that ask more than once.
+    """
+    missing = graph.missing_parents(commits) if missing is None else missing
+    miss = missing.select("repo_id", "oid").distinct()
     return selected.select("repo_id", "oid").join(miss, ["repo_id", "oid"]).select("repo_id").distinct()
 
 

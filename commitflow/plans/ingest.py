@@ -37,17 +37,31 @@ def _stored(spark: SparkSession, folder: str, kind: str, run: int, schema: str)
     return spark.read.schema(f"{schema}, run int").parquet(f"{folder}/{kind}").where(F.col("run") < run)
 
 
-def ingest_run(updates: DataFrame, commits: DataFrame, folder: str, run: int, instant: datetime) -> None:
-    """Bring the dataset in ``folder`` up to ``instant``; a run that is complete already does nothing.
+def ingest_runs(updates: DataFrame, commits: DataFrame, folder: str, runs: list[datetime]) -> None:
+    """Bring the dataset in ``folder`` up to each instant of ``runs`` in turn; runs that are complete already do nothing.
 
     Tips that aren't in ``commits`` are passed over with a warning.  A repository whose tips
     reach a commit that is missing gets no commits, keeps its former state and is reported.
     """
     spark = commits.sparkSession
-    if path_exists(spark, f"{folder}/state/run={run}/_SUCCESS"):
+    due = [(run, instant) for run, instant in enumerate(runs, 1) if not path_exists(spark, f"{folder}/state/run={run}/_SUCCESS")]
+    if not due:
         return
+    # All runs ask the same of the history: which pushed tips it holds, and where parents are missing.
+    pushed = updates.select("repo_id", F.col("new_oid").alias("oid"))
+    held = checkpoint_frame(commits.select("repo_id", "oid").join(pushed, ["repo_id", "oid"], "left_semi"))
+    missing = checkpoint_frame(graph.missing_parents(commits))
+    for run, instant in due:
+        _ingest_run(updates, commits, held, missing, folder, run, instant)
+
+
+def _ingest_run(
+    updates: DataFrame, commits: DataFrame, held: DataFrame, missing: DataFrame, folder: str, run: int, instant: datetime
+) -> None:
+    """One run; ``held`` has the pushed tips that are in ``commits``, ``missing`` the parents that aren't."""
+    spark = commits.sparkSession
     before = _stored(spark, folder, "state", run, TIPS).where(F.col("run") == run - 1).drop("run")
-    known = commits.select("repo_id", F.col("oid").alias("tip_oid"))
+    known = held.select("repo_id", F.col("oid").alias("tip_oid"))
     tips = checkpoint_frame(branch_tips(updates, instant), small=True)
     present = checkpoint_frame(tips.join(known, ["repo_id", "tip_oid"], "left_semi").select("repo_id", "full_name", "tip_oid"), small=True)
 
@@ -55,7 +69,7 @@ def ingest_run(updates: DataFrame, commits: DataFrame, folder: str, run: int, in
     moved = present.join(before.select("repo_id", "tip_oid"), ["repo_id", "tip_oid"], "left_anti")
     seeds = moved.select("repo_id", F.lit(0).alias("key"), F.col("tip_oid").alias("oid"), F.lit(0).alias("value")).distinct()
     reached = graph.closure(commits, seeds, track="label").select("repo_id", "oid")
-    failed = checkpoint_frame(incomplete_repositories(reached, commits).select("repo_id").distinct(), small=True)
+    failed = checkpoint_frame(incomplete_repositories(reached, commits, missing).select("repo_id").distinct(), small=True)
     stored = _stored(spark, folder, "commits", run, INGESTED).select("repo_id", "oid")
     new = reached.join(failed, "repo_id", "left_anti").join(stored, ["repo_id", "oid"], "left_anti")
     added = commits.join(new, ["repo_id", "oid"], "left_semi")
